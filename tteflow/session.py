@@ -12,10 +12,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
+_SHIPPED: set[int] = set()
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -73,4 +75,32 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per context).
+
+    Operators that run pandas code on executors refer to functions of this
+    package; the package is zipped and added with ``addPyFile``, as one would
+    pass ``--py-files`` to ``spark-submit``.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="tteflow-pyfiles-")
+    target = os.path.join(out_dir, "tteflow.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            if "__pycache__" in folder:
+                continue
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    arc = os.path.join("tteflow", os.path.relpath(full, pkg_dir))
+                    zf.write(full, arc)
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
