@@ -184,3 +184,19 @@ def mcf_bootstrap_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Bootstrap standard error and 68% limits of the mean cumulative function."""
     ivals = _study(spark, folder).recurrent_intervals()
     return curves.mean_cumulative_bootstrap(ivals, "cohort", "scrssn", replicates=200, level=0.68)
+
+
+def failure_at_horizons(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent of each phenotype dead or admitted for heart failure by 1, 5 and 10 years.
+
+    Composite Kaplan-Meier curve read at the horizons, shown as percent failed
+    with 95% limits.
+    """
+    curve = composite_km(_study(spark, folder))
+    at = curves.curve_at_times(curve, COMPOSITE_HORIZONS)
+    return at.select(
+        "cohort", "horizon", "n_risk",
+        ((1 - F.col("estimate")) * 100).alias("pct_failed"),
+        ((1 - F.col("conf_high")) * 100).alias("pct_low"),
+        ((1 - F.col("conf_low")) * 100).alias("pct_high"),
+    )
