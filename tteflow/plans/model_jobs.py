@@ -229,3 +229,34 @@ def cause_specific_mi_cox(spark: SparkSession, folder: str) -> DataFrame:
     base = study.endpoints_full().withColumn("mi_event", (F.col("compete_event") == 1).cast("int"))
     df, terms = with_terms(base, ["cohort"])
     return cox_table(fit_cox(df, "compete_years", "mi_event", terms), spark)
+
+
+def finegray_table(study: Study) -> DataFrame:
+    from tteflow.operators.finegray import finegray_rows
+
+    comp = study.endpoints_full()
+    return finegray_rows(comp, "scrssn", "compete_years", "compete_event", keep=["cohort"])
+
+
+def finegray_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Competing-risks endpoint expanded to weighted intervals; writes the table."""
+    from tteflow.plans.stage_jobs import write_stage
+
+    rows = finegray_table(_study(spark, folder))
+    return write_stage(rows, "finegray_weights").select(
+        "scrssn", "cohort", "fgstart", "fgstop", "fgstatus", "fgwt"
+    )
+
+
+def finegray_subdistribution_hr(spark: SparkSession, folder: str) -> DataFrame:
+    """Subdistribution hazard ratios of infarction admission by phenotype (Fine-Gray)."""
+    study = _study(spark, folder)
+    rows = finegray_table(study)
+    df, terms = with_terms(rows, ["cohort"])
+    fit = fit_cox(df, "fgstop", "fgstatus", terms, start="fgstart", weight="fgwt", cluster="scrssn")
+    subjects = rows.agg(F.countDistinct("scrssn").alias("n")).collect()[0]["n"]
+    tab = fit.table(spark, robust=True)
+    return tab.select(
+        "term", "coef", "exp_coef", "se", "se_robust", "z", "p", "conf_low", "conf_high",
+        F.lit(int(subjects)).cast("bigint").alias("n"), F.col("events").cast("bigint").alias("events"),
+    )
