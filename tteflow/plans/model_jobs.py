@@ -260,3 +260,16 @@ def finegray_subdistribution_hr(spark: SparkSession, folder: str) -> DataFrame:
         "term", "coef", "exp_coef", "se", "se_robust", "z", "p", "conf_low", "conf_high",
         F.lit(int(subjects)).cast("bigint").alias("n"), F.col("events").cast("bigint").alias("events"),
     )
+
+
+def cox_concordance(spark: SparkSession, folder: str) -> DataFrame:
+    """Harrell's concordance of the adjusted composite model's risk score."""
+    from tteflow.operators.concordance import concordance
+    from tteflow.operators.cox import linear_predictor
+
+    study = _study(spark, folder)
+    df, terms = with_terms(composite_subjects(study), ["cohort"] + ADJUSTMENT)
+    fit = fit_cox(df, "comp_years", "event", terms)
+    rows = df.dropna(subset=["comp_years", "event", *terms])
+    scored = linear_predictor(fit, rows, terms)
+    return concordance(scored, "comp_years", "event", "lp")
