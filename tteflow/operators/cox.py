@@ -133,7 +133,8 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True).persist()
 
 
-def _efron_rows(pdf: pd.DataFrame, p: int, n_cat: int, gammas: dict, tt_active: bool) -> pd.DataFrame:
+def _efron_rows(pdf: pd.DataFrame, p: int, n_cat: int, gammas: dict, tt_active: bool,
+                zph: bool = False) -> pd.DataFrame:
     """Log likelihood, score and information of one group from its time table."""
     g = pdf["g"].iloc[0]
     pairs = _pairs(p)
@@ -156,6 +157,7 @@ def _efron_rows(pdf: pd.DataFrame, p: int, n_cat: int, gammas: dict, tt_active:
     xec = [f"xev_{j}" for j in range(p)]
     S = grid(["s0"] + s1c + s2c)
     E = grid(["e0"] + e1c + e2c)
+    at_risk = np.flip(np.cumsum(np.flip(grid(["n0"])[:, :, 0].sum(axis=1))))
     D = grid(["d", "wev", "etaev"] + xec)
     # risk sets: reverse running sums over time, per category
     S = np.flip(np.cumsum(np.flip(S, axis=0), axis=0), axis=0)
@@ -163,6 +165,7 @@ def _efron_rows(pdf: pd.DataFrame, p: int, n_cat: int, gammas: dict, tt_active:
     ev = d_tot > 0
     S, E, D, tv = S[ev], E[ev], D[ev], times[ev]
     d_tot = d_tot[ev]
+    at_risk = at_risk[ev]
     L = n_cat - 1 if tt_active else 0
     P = p + L
     gam = np.array([0.0] + [gammas.get((g, l), 0.0) for l in range(1, n_cat)]) if tt_active else np.zeros(n_cat)
@@ -219,8 +222,19 @@ def _efron_rows(pdf: pd.DataFrame, p: int, n_cat: int, gammas: dict, tt_active:
     )
     info = meanw[:, None, None] * (S2 * a0[:, None, None] - E2 * a1[:, None, None] - outer)
     Imat = info.sum(axis=0)
+    ug, ibg, igg = [], [], []
+    if zph:
+        # score test of x * g(t), g = 1 - KM(t-), from the per-time score and information
+        resid = xev - meanw[:, None] * (S1 * a0[:, None] - E1 * a1[:, None])
+        km_after = np.cumprod(1.0 - d_tot / at_risk)
+        km_before = np.concatenate([[1.0], km_after[:-1]])
+        gt = 1.0 - km_before
+        ug = (gt[:, None] * resid).sum(axis=0).tolist()
+        ibg = (gt[:, None, None] * info).sum(axis=0).reshape(-1).tolist()
+        igg = ((gt * gt)[:, None, None] * info).sum(axis=0).reshape(-1).tolist()
     return pd.DataFrame({
         "g": [g], "loglik": [loglik], "u": [U.tolist()], "imat": [Imat.reshape(-1).tolist()],
+        "ug": [ug], "ibg": [ibg], "igg": [igg],
     })
 
 
@@ -303,7 +317,7 @@ class _Design:
         """Aggregate expressions of the moment sums, built once per design."""
         if getattr(self, "_cols", None) is None:
             p = self.p
-            s_exprs = ["sum(r) AS s0"] + [f"sum(r * x{j}) AS s1_{j}" for j in range(p)]
+            s_exprs = ["sum(CAST(1 AS DOUBLE)) AS n0", "sum(r) AS s0"] + [f"sum(r * x{j}) AS s1_{j}" for j in range(p)]
             s_exprs += [f"sum(r * x{j} * x{k}) AS s2_{j}_{k}" for j, k in _pairs(p)]
             e_exprs = ["sum(ev * r) AS e0"] + [f"sum(ev * r * x{j}) AS e1_{j}" for j in range(p)]
             e_exprs += [f"sum(ev * r * x{j} * x{k}) AS e2_{j}_{k}" for j, k in _pairs(p)]
@@ -326,24 +340,29 @@ class _Design:
         entries = base.withColumnRenamed("tstart", "t").groupBy("g", "c", "t").agg(*entry_cols)
         return exits.unionByName(entries, allowMissingColumns=True).fillna(0.0)
 
-    def evaluate(self, betas: dict[str, np.ndarray], gammas: dict) -> dict[str, tuple]:
+    def evaluate(self, betas: dict[str, np.ndarray], gammas: dict, zph: bool = False) -> dict[str, tuple]:
         p, n_cat, tt_active = self.p, self.n_cat, bool(self.tt)
         mom = self.moments(betas)
+        arr = T.ArrayType(T.DoubleType())
         out_schema = T.StructType([
             T.StructField("g", T.StringType()), T.StructField("loglik", T.DoubleType()),
-            T.StructField("u", T.ArrayType(T.DoubleType())),
-            T.StructField("imat", T.ArrayType(T.DoubleType())),
+            T.StructField("u", arr), T.StructField("imat", arr),
+            T.StructField("ug", arr), T.StructField("ibg", arr), T.StructField("igg", arr),
         ])
 
         def step(pdf: pd.DataFrame) -> pd.DataFrame:
-            return _efron_rows(pdf, p, n_cat, gammas, tt_active)
+            return _efron_rows(pdf, p, n_cat, gammas, tt_active, zph)
 
         res = mom.groupBy("g").applyInPandas(step, schema=out_schema).collect()
         P = p + (n_cat - 1 if tt_active else 0)
-        return {
-            r["g"]: (r["loglik"], np.array(r["u"], dtype=float), np.array(r["imat"], dtype=float).reshape(P, P))
-            for r in res
-        }
+        out = {}
+        for r in res:
+            item = (r["loglik"], np.array(r["u"], dtype=float), np.array(r["imat"], dtype=float).reshape(P, P))
+            if zph:
+                item = item + (np.array(r["ug"], dtype=float), np.array(r["ibg"], dtype=float).reshape(P, P),
+                               np.array(r["igg"], dtype=float).reshape(P, P))
+            out[r["g"]] = item
+        return out
 
 
 def _non_aliased(cross: np.ndarray, tol: float = 1e-9) -> np.ndarray:
@@ -593,3 +612,32 @@ def linear_predictor(fit: CoxFit, df: DataFrame, terms: Sequence[str]) -> DataFr
         if coef[j] != 0.0:
             expr = expr + F.col(t).cast("double") * float(coef[j])
     return df.withColumn("lp", expr)
+
+
+def ph_test(fit: CoxFit, sets: dict[str, list[str]]) -> list[tuple]:
+    """Score tests of proportional hazards at the fitted coefficients.
+
+    For each named set of terms, the statistic for adding ``x g(t)`` with
+    ``g(t) = 1 - KM(t-)``: ``U' V^-1 U`` with ``V = I_gg - I_gb I_bb^-1 I_bg``, all
+    from one more pass at the estimate.  Returns ``(group, name, chisq, df)``
+    rows; the set ``GLOBAL`` should list every term.
+    """
+    design = fit.design
+    p = design.p
+    betas = {g: np.nan_to_num(f.coef[:p]) for g, f in fit.groups.items()}
+    res = design.evaluate(betas, {}, zph=True)
+    out = []
+    for g, (lik, u, imat, ug, ibg, igg) in res.items():
+        act = np.where(fit.groups[g].active[:p])[0]
+        names = fit.groups[g].names
+        ibb = imat[np.ix_(act, act)]
+        for set_name, terms in sets.items():
+            idx = [names.index(t) for t in terms if t in names and fit.groups[g].active[names.index(t)]]
+            if not idx:
+                out.append((g, set_name, None, 0))
+                continue
+            cross = ibg[np.ix_(act, idx)]
+            v = igg[np.ix_(idx, idx)] - cross.T @ np.linalg.pinv(ibb) @ cross
+            stat = float(ug[idx] @ np.linalg.pinv(v) @ ug[idx])
+            out.append((g, set_name, stat, len(idx)))
+    return out

@@ -273,3 +273,33 @@ def cox_concordance(spark: SparkSession, folder: str) -> DataFrame:
     rows = df.dropna(subset=["comp_years", "event", *terms])
     scored = linear_predictor(fit, rows, terms)
     return concordance(scored, "comp_years", "event", "lp")
+
+
+def _term_sets(terms: list[str], variables: list[str]) -> dict[str, list[str]]:
+    sets = {}
+    for v in variables:
+        if v in CATEGORICAL:
+            sets[v] = [f"{v}{lvl}" for lvl in CATEGORICAL[v][1]]
+        else:
+            sets[v] = [v]
+    sets["GLOBAL"] = list(terms)
+    return sets
+
+
+def ph_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Proportional-hazards score tests per variable and globally for the adjusted models."""
+    from tteflow.functions.stats import chisq_sf
+    from tteflow.operators.cox import ph_test as zph
+
+    study = _study(spark, folder)
+    variables = ["cohort"] + ADJUSTMENT
+    rows = []
+    mort, terms = with_terms(imputed_subjects(study), variables)
+    comp, _ = with_terms(composite_subjects(study), variables)
+    for model, df, time, event in (("mortality", mort, "fupyears", "died"),
+                                   ("composite", comp, "comp_years", "event")):
+        fit = fit_cox(df, time, event, terms)
+        for _, name, stat, dof in zph(fit, _term_sets(terms, variables)):
+            p = chisq_sf(stat, dof) if stat is not None and dof > 0 else None
+            rows.append((model, name, stat, int(dof), p))
+    return spark.createDataFrame(rows, "model string, term string, chisq double, df int, p double")
