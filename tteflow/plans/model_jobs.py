@@ -9,6 +9,7 @@ of one fit.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -303,3 +304,59 @@ def ph_test(spark: SparkSession, folder: str) -> DataFrame:
             p = chisq_sf(stat, dof) if stat is not None and dof > 0 else None
             rows.append((model, name, stat, int(dof), p))
     return spark.createDataFrame(rows, "model string, term string, chisq double, df int, p double")
+
+
+SPLINE_VARIABLES = ["age", "bmi", "cr"]
+FLEX_OTHER = ["pvd", "smoking", "diabetes", "priorstroke", "prior_mi", "priorpci", "anemia",
+              "race_mod", "afib", "copd"]
+
+
+def spline_subjects(study: Study) -> DataFrame:
+    return study.subjects_full().fillna(IMPUTE).fillna({"cr": IMPUTE_CR})
+
+
+def with_splines(df: DataFrame, variables: Sequence[str] = SPLINE_VARIABLES, dof: int = 3):
+    """Add natural-spline columns ``<var>_ns1..`` with tertile inner knots and range boundaries."""
+    from tteflow.functions.splines import natural_basis
+
+    probs = [i / dof for i in range(1, dof)]
+    aggs = []
+    for v in variables:
+        aggs += [F.min(v).alias(f"{v}_lo"), F.max(v).alias(f"{v}_hi"), F.percentile(v, probs).alias(f"{v}_q")]
+    st = df.agg(*aggs).collect()[0]
+    names = []
+    cols = {}
+    for v in variables:
+        knots = [st[f"{v}_lo"], *st[f"{v}_q"], st[f"{v}_hi"]]
+        for i, c in enumerate(natural_basis(F.col(v).cast("double"), knots), start=1):
+            cols[f"{v}_ns{i}"] = c
+            names.append(f"{v}_ns{i}")
+    return df.withColumns(cols), names
+
+
+def natural_spline_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Natural cubic spline columns of age, bmi and creatinine for each subject."""
+    study = _study(spark, folder)
+    df, names = with_splines(spline_subjects(study))
+    return df.select("scrssn", *SPLINE_VARIABLES, *names)
+
+
+def flexible_parametric_mortality(spark: SparkSession, folder: str) -> DataFrame:
+    """Royston-Parmar mortality model: spline baseline, spline effects of age, bmi, cr."""
+    from tteflow.operators.parametric import fit_royston_parmar
+
+    study = _study(spark, folder)
+    df, spline_names = with_splines(spline_subjects(study))
+    df, other = with_terms(df, ["cohort"] + FLEX_OTHER)
+    cohort_terms = [t for t in other if t.startswith("cohort")]
+    rest = [t for t in other if not t.startswith("cohort")]
+    terms = cohort_terms + spline_names + rest
+    fit = fit_royston_parmar(df, "fupyears", "died", terms)
+    rows = []
+    offset = fit["n_baseline"]
+    for j, t in enumerate(terms):
+        if t in spline_names:
+            continue
+        k = offset + j
+        rows.append((t, float(fit["coef"][k]), float(math.sqrt(max(fit["cov"][k, k], 0.0))), float(fit["loglik"])))
+    return spark.createDataFrame(rows, "term string, coef double, se double, loglik double")
