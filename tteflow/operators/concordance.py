@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tteflow.session import ship_package
+from tteflow.session import checkpoint_root, ship_package
 
 _CELL = T.StructType([
     T.StructField("b", T.DoubleType()), T.StructField("s", T.DoubleType()),
@@ -126,6 +126,9 @@ def concordance(df: DataFrame, time: str, event: str, score: str, buckets: int |
         F.col(score).cast("double").alias("s"), F.col(time).cast("double").alias("t"),
         (F.col(event) != 0).cast("int").alias("d"),
     ).agg(F.count(F.lit(1)).alias("c"))
+    # the reduced cells feed several passes: cut the lineage once
+    checkpoint_root(spark)
+    cells = cells.checkpoint(eager=True)
     n_cells = cells.count()
     nb = buckets or int(max(1, min(4096, n_cells // 2000)))
     if nb > 1:
@@ -150,6 +153,7 @@ def concordance(df: DataFrame, time: str, event: str, score: str, buckets: int |
     )
     per = within.join(across, ["b", "t", "d"], "left").fillna(0.0, subset=["xconc", "xdisc"])
     per = per.withColumns({"pc": F.col("conc") + F.col("xconc"), "pd": F.col("disc") + F.col("xdisc")})
+    per = per.checkpoint(eager=True)
     # each pair is seen once from each member: halve the per-row sums for the totals
     tot = per.agg(
         (F.sum(F.col("c") * F.col("pc")) / 2).alias("cc"),
