@@ -360,3 +360,39 @@ def flexible_parametric_mortality(spark: SparkSession, folder: str) -> DataFrame
         k = offset + j
         rows.append((t, float(fit["coef"][k]), float(math.sqrt(max(fit["cov"][k, k], 0.0))), float(fit["loglik"])))
     return spark.createDataFrame(rows, "term string, coef double, se double, loglik double")
+
+
+def joint_frailty_model(spark: SparkSession, folder: str, pieces: int = 4) -> DataFrame:
+    """Joint gamma-frailty model of recurrent heart-failure admissions and death.
+
+    Recurrences and death share a subject frailty; baselines are piecewise
+    constant on intervals cut at quantiles of event times; covariates are the
+    phenotype dummies in both hazards.  Reports log hazard ratios, baseline
+    log hazards, the frailty variance and ``alpha``, with standard errors.
+    """
+    from tteflow.operators.frailty import fit_joint_frailty, subject_summaries
+
+    study = _study(spark, folder)
+    ivals, dummies = with_terms(study.recurrent_intervals(), ["cohort"])
+    ivals = ivals.withColumn("died", F.coalesce(F.col("died"), F.lit(0)))
+    probs = [i / pieces for i in range(1, pieces)]
+    ends = ivals.groupBy("scrssn").agg(F.max("tstop").alias("end"), F.max("died").alias("d"))
+    times = ivals.where(F.col("chf") == 1).select(F.col("tstop").alias("t")).unionByName(
+        ends.where(F.col("d") == 1).select(F.col("end").alias("t"))
+    )
+    cuts = times.agg(F.percentile(F.col("t").cast("double"), probs).alias("q")).collect()[0]["q"]
+    cuts = sorted(set(float(c) for c in (cuts or [])))
+    summ = subject_summaries(ivals, "scrssn", "tstart", "tstop", "chf", "died", dummies, cuts)
+    fit = fit_joint_frailty(summ, dummies, len(cuts) + 1)
+    rows = []
+    for i, name in enumerate(fit["names"]):
+        se = math.sqrt(max(fit["cov"][i, i], 0.0))
+        coef = float(fit["coef"][i])
+        process, _, term = name.partition(":")
+        if not term:
+            process, term = ("frailty", name) if name in ("log_theta", "alpha") else (name.split("_")[0], name)
+        rows.append((process, term, coef, se, math.exp(coef) if ":" in name else None, float(fit["loglik"])))
+    theta = math.exp(float(fit["coef"][fit["names"].index("log_theta")]))
+    rows.append(("frailty", "theta", theta, None, None, float(fit["loglik"])))
+    return spark.createDataFrame(rows, "process string, term string, coef double, se double, "
+                                       "hazard_ratio double, loglik double")
