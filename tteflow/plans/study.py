@@ -19,13 +19,7 @@ from pyspark.sql import functions as F
 
 from tteflow.functions import clinical as C
 from tteflow.functions.columns import flag, in_set
-from tteflow.operators.linkage import (
-    classify_by_codes,
-    events_in_window,
-    first_by_key,
-    resolve_keys,
-)
-from tteflow.operators.windows import drop_transfers, number_events
+from tteflow.operators.linkage import classify_by_codes, events_in_window, first_by_key
 from tteflow.sources.extracts import Extracts
 
 # Eligibility steps in order: (step number, name).
@@ -315,11 +309,31 @@ class Study:
     # ---------------------------------------------------------- recurrent events
     @_memo
     def hf_admission_sequence(self) -> DataFrame:
-        """Each subject's heart-failure admissions in order, transfers marked."""
+        """Each subject's heart-failure admissions in order, transfers marked.
+
+        The transfer rule depends only on the sequence of days: a stay is kept
+        when it is the first of its day and that day lies at least the gap
+        after the previous admission day.  The per-subject window therefore
+        runs over distinct days (at most one row per day, however many stays a
+        subject has); stays within a day are numbered by a window on
+        (subject, day).
+        """
         hf = self.classified_admissions().where(F.col("is_hf") == 1).select("scrssn", "inpatientsid", "days")
-        hf = number_events(hf, "scrssn", ["days", "inpatientsid"])
-        hf = drop_transfers(hf, "scrssn", "days", ["days", "inpatientsid"], gap=TRANSFER_GAP_DAYS)
-        return hf.select("scrssn", "inpatientsid", "days", "ordinal", "kept")
+        per_day = hf.groupBy("scrssn", "days").agg(F.count(F.lit(1)).alias("_n"))
+        w = Window.partitionBy("scrssn").orderBy("days")
+        before = F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        prev = F.lag("days").over(w)
+        per_day = per_day.select(
+            "scrssn", "days", before.alias("_before"),
+            (prev.isNull() | ((F.col("days") - prev) >= TRANSFER_GAP_DAYS)).alias("_day_kept"),
+        )
+        within = F.row_number().over(Window.partitionBy("scrssn", "days").orderBy("inpatientsid"))
+        out = hf.join(per_day, ["scrssn", "days"]).withColumn("_within", within)
+        kept = ((F.col("_within") == 1) & F.col("_day_kept")).cast("int")
+        return out.select(
+            "scrssn", "inpatientsid", "days",
+            (F.col("_before") + F.col("_within")).cast("int").alias("ordinal"), kept.alias("kept"),
+        )
 
     @_memo
     def recurrent_intervals(self) -> DataFrame:
