@@ -46,10 +46,6 @@ from tteflow.session import checkpoint_root, ship_package
 Z95 = 1.959963984540054
 
 
-def _q(name: str) -> str:
-    return f"`{name}`"
-
-
 def _pairs(p: int) -> list[tuple[int, int]]:
     return [(j, k) for j in range(p) for k in range(j, p)]
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tteflow.functions.clinical import COHORT_LEVELS, DRUG_CLASSES
 from tteflow.operators import compare, describe
 from tteflow.plans.study import Study
 from tteflow.session import configure, scratch_path
