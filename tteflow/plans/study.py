@@ -9,7 +9,10 @@
     subjects + crosswalk + pharmacy -> discharge medication flags
     heart-failure admissions -> transfers removed -> counting intervals
 
-Every method returns a lazy DataFrame; nothing is collected.
+Every method returns a DataFrame; nothing is collected.  The subject table,
+the classified admissions and the recurrent-event intervals are read by many
+later steps, so they are written once to the checkpoint folder and read back
+(see ``write_stage``); the other stages stay lazy.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from tteflow.functions import clinical as C
 from tteflow.functions.columns import flag, in_set
 from tteflow.operators.linkage import classify_by_codes, events_in_window, first_by_key
+from tteflow.session import write_stage
 from tteflow.sources.extracts import Extracts
 
 # Eligibility steps in order: (step number, name).
@@ -187,7 +191,8 @@ class Study:
             "obese": flag(F.col("bmi") > 30),
             "gfr_cg": C.cockcroft_gault("age", F.col("wtkg"), "cr", "sex"),
         })
-        return first.withColumn("ckd", flag(F.col("gfr_cg") < 60))
+        first = first.withColumn("ckd", flag(F.col("gfr_cg") < 60))
+        return write_stage(self.spark, first, "subjects")
 
     def subjects(self) -> DataFrame:
         return self.subjects_full().select(*SUBJECT_COLUMNS)
@@ -221,10 +226,11 @@ class Study:
     @_memo
     def classified_admissions(self, closed: bool = False) -> DataFrame:
         """Linked admissions with ``is_hf`` and ``is_mi`` by principal diagnosis."""
-        return classify_by_codes(
+        out = classify_by_codes(
             self.linked_admissions(closed), self.x.dx_codes,
             {"ICD9": "principaldiagnosisicd9sid", "ICD10": "principaldiagnosisicd10sid"},
         )
+        return write_stage(self.spark, out, "classified_admissions")
 
     @_memo
     def admission_classes(self) -> DataFrame:
@@ -358,7 +364,8 @@ class Study:
         w = Window.partitionBy("scrssn").orderBy("t")
         out = points.withColumn("tstart", F.coalesce(F.lag("t").over(w), F.lit(0)))
         out = out.join(subj.select("scrssn", "cohort", "died"), "scrssn", "inner")
-        return out.select(
+        out = out.select(
             "scrssn", "cohort", F.col("tstart").cast("int").alias("tstart"),
             F.col("t").cast("int").alias("tstop"), F.col("chf").cast("int").alias("chf"), "died",
         )
+        return write_stage(self.spark, out, "recurrent_intervals")

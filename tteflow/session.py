@@ -14,7 +14,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 _SHIPPED: set[int] = set()
@@ -61,6 +61,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def write_stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    A stage table that several later steps read (the subject table, linked
+    admissions) is computed once: without this, every union or self-join
+    downstream repeats the whole chain of scans and joins above it, and
+    exchange reuse only catches identical subtrees.  The written table also
+    cuts lineage, so a lost executor re-reads the table instead of
+    recomputing the chain, and gives adaptive execution exact sizes.
+    """
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs rely on, where the user has not.
 
