@@ -45,11 +45,14 @@ def chi_square(cells: DataFrame, key: str = "variable", row: str = "level", col:
 
 
 def kruskal_wallis(values: DataFrame, key: str = "variable", value: str = "value",
-                   group: str = "group") -> DataFrame:
-    """Kruskal-Wallis H with tie correction per ``key`` (null values ignored)."""
-    vc = values.where(F.col(value).isNotNull()).groupBy(key, value, group).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
+                   group: str = "group", count: str | None = None) -> DataFrame:
+    """Kruskal-Wallis H with tie correction per ``key`` (null values ignored).
+
+    ``count`` names a column of row counts when ``values`` is already reduced
+    to value counts; otherwise every row counts once.
+    """
+    weight = F.sum(count) if count else F.count(F.lit(1))
+    vc = values.where(F.col(value).isNotNull()).groupBy(key, value, group).agg(weight.alias("_c"))
     per_value = vc.groupBy(key, value).agg(F.sum("_c").alias("_t"))
     w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     ranks = per_value.select(
@@ -73,11 +76,19 @@ def kruskal_wallis(values: DataFrame, key: str = "variable", value: str = "value
 
 
 def one_way_anova(values: DataFrame, key: str = "variable", value: str = "value",
-                  group: str = "group") -> DataFrame:
-    """Equal-variance one-way ANOVA F test per ``key``."""
-    g = values.where(F.col(value).isNotNull()).groupBy(key, group).agg(
-        F.count(value).alias("_n"), F.avg(value).alias("_m"), F.var_samp(value).alias("_v")
-    )
+                  group: str = "group", summarised: bool = False) -> DataFrame:
+    """Equal-variance one-way ANOVA F test per ``key``.
+
+    With ``summarised`` the input already holds one row per (key, group)
+    with columns ``n``, ``mean`` and ``sd``.
+    """
+    if summarised:
+        g = values.select(key, group, F.col("n").alias("_n"), F.col("mean").alias("_m"),
+                          F.pow(F.col("sd"), 2).alias("_v"))
+    else:
+        g = values.where(F.col(value).isNotNull()).groupBy(key, group).agg(
+            F.count(value).alias("_n"), F.avg(value).alias("_m"), F.var_samp(value).alias("_v")
+        )
     tot = g.groupBy(key).agg(
         F.sum("_n").alias("_tot"), (F.sum(F.col("_n") * F.col("_m")) / F.sum("_n")).alias("_gm"),
         F.count(F.lit(1)).alias("_k"),

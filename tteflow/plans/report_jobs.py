@@ -5,12 +5,14 @@ Each public function takes ``(spark, folder)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tteflow.operators import compare, describe
 from tteflow.plans.study import Study
-from tteflow.session import configure, scratch_path
+from tteflow.session import configure, scratch_path, write_stage
 from tteflow.sources.csv_io import write_csv
 from tteflow.sources.extracts import Extracts
 
@@ -41,13 +43,57 @@ def _long(df: DataFrame, names, group: str, as_text: bool) -> DataFrame:
     )
 
 
-def baseline_table(subjects: DataFrame, strata: str = "cohort") -> DataFrame:
-    """Baseline characteristics by stratum with a group-difference p-value per variable."""
-    subjects = subjects.where(F.col(strata).isNotNull())
-    cat = _long(subjects, BASELINE_CATEGORICAL, strata, as_text=True)
-    cells = cat.where(F.col("value").isNotNull()).groupBy("variable", F.col("value").alias("level"), "group").agg(
+def grouped_value_counts(df: DataFrame, text: Sequence[str], numeric: Sequence[str],
+                         group: str) -> DataFrame:
+    """Rows per ``(variable, group, value)`` for many columns in one scan.
+
+    Each row is unpivoted into one entry per variable (``level`` as text for
+    ``text`` columns, ``value`` as a number for ``numeric`` ones) and counted;
+    Spark combines map-side, so the shuffle carries at most one row per
+    distinct value and group per task.  Nulls are counted as a value.  The
+    variable ``n`` counts every row, giving group sizes from the same pass.
+    """
+    parts = [F.struct(F.lit("n").alias("variable"), F.lit(None).cast("string").alias("level"),
+                      F.lit(None).cast("double").alias("value"))]
+    parts += [F.struct(F.lit(n).alias("variable"), F.col(n).cast("string").alias("level"),
+                       F.lit(None).cast("double").alias("value")) for n in text]
+    parts += [F.struct(F.lit(n).alias("variable"), F.lit(None).cast("string").alias("level"),
+                       F.col(n).cast("double").alias("value")) for n in numeric]
+    rows = df.select(F.col(group).alias("group"), F.explode(F.array(*parts)).alias("_v"))
+    return rows.groupBy("_v.variable", "group", "_v.level", "_v.value").agg(
         F.count(F.lit(1)).alias("n")
     )
+
+
+def _weighted_moments(counts: DataFrame) -> DataFrame:
+    """Per (variable, group): n, mean and sample SD of ``value`` weighted by ``n``.
+
+    The SD sums squared deviations from the group mean (two passes over the
+    small count table) rather than raw squares, which keeps precision.
+    """
+    m = counts.groupBy("variable", "group").agg(
+        F.sum("n").alias("_n"), (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mean")
+    )
+    dev = counts.join(m, ["variable", "group"]).groupBy("variable", "group").agg(
+        F.first("_n").alias("n"), F.first("mean").alias("mean"),
+        F.sum(F.col("n") * F.pow(F.col("value") - F.col("mean"), 2)).alias("_ss"),
+    )
+    return dev.select("variable", "group", "n", "mean",
+                      F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1))).alias("sd"))
+
+
+def baseline_table(subjects: DataFrame, strata: str = "cohort") -> DataFrame:
+    """Baseline characteristics by stratum with a group-difference p-value per variable.
+
+    The subject table is scanned once and reduced to value counts, which are
+    written to the checkpoint folder; percentages, quantiles, means and the
+    chi-square, Kruskal-Wallis and ANOVA tests all read that small table.
+    """
+    subjects = subjects.where(F.col(strata).isNotNull())
+    counts = grouped_value_counts(subjects, BASELINE_CATEGORICAL, BASELINE_MEDIAN + BASELINE_MEAN, strata)
+    counts = write_stage(subjects.sparkSession, counts, "baseline_value_counts")
+    cells = counts.where(F.col("variable").isin(*BASELINE_CATEGORICAL) & F.col("level").isNotNull())
+    cells = cells.select("variable", "level", "group", "n")
     denom = cells.groupBy("variable", "group").agg(F.sum("n").alias("_den"))
     chi = compare.chi_square(cells, row="level", col="group")
     cat_rows = cells.join(denom, ["variable", "group"]).join(chi.select("variable", "p"), "variable", "left").select(
@@ -55,30 +101,29 @@ def baseline_table(subjects: DataFrame, strata: str = "cohort") -> DataFrame:
         (F.col("n") * 100.0 / F.col("_den")).alias("pct"),
         *[F.lit(None).cast("double").alias(c) for c in ["mean", "sd", "median", "q1", "q3"]], "p",
     )
-    med = _long(subjects, BASELINE_MEDIAN, strata, as_text=False)
+    med = counts.where(F.col("variable").isin(*BASELINE_MEDIAN) & F.col("value").isNotNull())
+    med = med.select("variable", "group", "value", "n")
     med_stats = med.groupBy("variable", "group").agg(
-        F.count("value").alias("n"), F.percentile("value", [0.25, 0.5, 0.75]).alias("_q")
+        F.sum("n").alias("n"), F.percentile("value", [0.25, 0.5, 0.75], F.col("n")).alias("_q")
     )
-    kw = compare.kruskal_wallis(med)
+    kw = compare.kruskal_wallis(med, count="n")
     med_rows = med_stats.join(kw.select("variable", "p"), "variable", "left").select(
         "variable", F.lit(None).cast("string").alias("level"), F.col("group").alias("cohort"),
         F.col("n").cast("bigint").alias("n"), F.lit(None).cast("double").alias("pct"),
         F.lit(None).cast("double").alias("mean"), F.lit(None).cast("double").alias("sd"),
         F.col("_q")[1].alias("median"), F.col("_q")[0].alias("q1"), F.col("_q")[2].alias("q3"), "p",
     )
-    mean = _long(subjects, BASELINE_MEAN, strata, as_text=False)
-    mean_stats = mean.groupBy("variable", "group").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")
-    )
-    av = compare.one_way_anova(mean)
+    mean = counts.where(F.col("variable").isin(*BASELINE_MEAN) & F.col("value").isNotNull())
+    mean_stats = _weighted_moments(mean.select("variable", "group", "value", "n"))
+    av = compare.one_way_anova(mean_stats, summarised=True)
     mean_rows = mean_stats.join(av.select("variable", "p"), "variable", "left").select(
         "variable", F.lit(None).cast("string").alias("level"), F.col("group").alias("cohort"),
         F.col("n").cast("bigint").alias("n"), F.lit(None).cast("double").alias("pct"), "mean", "sd",
         *[F.lit(None).cast("double").alias(c) for c in ["median", "q1", "q3"]], "p",
     )
-    sizes = subjects.groupBy(F.col(strata).alias("cohort")).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    size_rows = sizes.select(
-        F.lit("n").alias("variable"), F.lit(None).cast("string").alias("level"), "cohort", "n",
+    size_rows = counts.where(F.col("variable") == "n").select(
+        F.lit("n").alias("variable"), F.lit(None).cast("string").alias("level"),
+        F.col("group").alias("cohort"), F.col("n").cast("bigint").alias("n"),
         *[F.lit(None).cast("double").alias(c) for c in ["pct", "mean", "sd", "median", "q1", "q3", "p"]],
     )
     return cat_rows.unionByName(med_rows).unionByName(mean_rows).unionByName(size_rows).select(*BASELINE_COLUMNS)
@@ -87,22 +132,28 @@ def baseline_table(subjects: DataFrame, strata: str = "cohort") -> DataFrame:
 def baseline_characteristics_table(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline table by phenotype; also written as a labelled CSV file."""
     subj = _study(spark, folder).subjects_full()
-    out = baseline_table(subj)
-    path = scratch_path(spark, "baseline_characteristics_table")
+    # Computed once into a stage table; the CSV and the result read it.
+    out = write_stage(spark, baseline_table(subj), "baseline_characteristics_table")
+    path = scratch_path(spark, "baseline_characteristics_table_csv")
     write_csv(out.orderBy("variable", "level", "cohort"), path)
     return out
 
 
 def medication_table(flags: DataFrame) -> DataFrame:
-    """Use of each drug flag by phenotype with Pearson chi-square over (value x phenotype)."""
-    long = _long(flags, MEDICATION_ROWS, "cohort", as_text=False)
-    cells = long.where(F.col("value").isNotNull()).groupBy("variable", F.col("value").alias("level"), "group").agg(
-        F.count(F.lit(1)).alias("n")
+    """Use of each drug flag by phenotype with Pearson chi-square over (value x phenotype).
+
+    One scan reduces the flags to counts per (drug, phenotype, value), written
+    once; the table and the tests read those counts.
+    """
+    counts = grouped_value_counts(flags, [], MEDICATION_ROWS, "cohort").where(F.col("variable") != "n")
+    counts = write_stage(flags.sparkSession, counts, "medication_value_counts")
+    cells = counts.where(F.col("value").isNotNull()).select(
+        "variable", F.col("value").alias("level"), "group", "n"
     )
     chi = compare.chi_square(cells, row="level", col="group")
-    per = long.groupBy("variable", "group").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_total"),
-        F.sum(F.when(F.col("value") == 1, 1).otherwise(0)).cast("bigint").alias("n"),
+    per = counts.groupBy("variable", "group").agg(
+        F.sum("n").cast("bigint").alias("n_total"),
+        F.sum(F.when(F.col("value") == 1, F.col("n")).otherwise(0)).cast("bigint").alias("n"),
     )
     return per.join(chi, "variable", "left").select(
         "variable", F.col("group").alias("cohort"), "n_total", "n",
