@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tteflow.operators.cox import fit_cox
 from tteflow.plans.study import Study
-from tteflow.session import configure
+from tteflow.session import configure, write_stage
 
 # Constants imputed before fitting (column -> value).
 IMPUTE = {"ckd": 0, "obese": 0, "pvd": 0, "anemia": 0, "bmi": 29.4}
@@ -241,8 +241,6 @@ def finegray_table(study: Study) -> DataFrame:
 
 def finegray_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Competing-risks endpoint expanded to weighted intervals; writes the table."""
-    from tteflow.plans.stage_jobs import write_stage
-
     rows = finegray_table(_study(spark, folder))
     return write_stage(rows, "finegray_weights").select(
         "scrssn", "cohort", "fgstart", "fgstop", "fgstatus", "fgwt"
@@ -252,7 +250,8 @@ def finegray_weights(spark: SparkSession, folder: str) -> DataFrame:
 def finegray_subdistribution_hr(spark: SparkSession, folder: str) -> DataFrame:
     """Subdistribution hazard ratios of infarction admission by phenotype (Fine-Gray)."""
     study = _study(spark, folder)
-    rows = finegray_table(study)
+    # Written once: the fit, its robust variance and the subject count read it.
+    rows = write_stage(finegray_table(study), "finegray_rows")
     df, terms = with_terms(rows, ["cohort"])
     fit = fit_cox(df, "fgstop", "fgstatus", terms, start="fgstart", weight="fgwt", cluster="scrssn")
     subjects = rows.agg(F.countDistinct("scrssn").alias("n")).collect()[0]["n"]

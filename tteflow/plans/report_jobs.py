@@ -91,7 +91,7 @@ def baseline_table(subjects: DataFrame, strata: str = "cohort") -> DataFrame:
     """
     subjects = subjects.where(F.col(strata).isNotNull())
     counts = grouped_value_counts(subjects, BASELINE_CATEGORICAL, BASELINE_MEDIAN + BASELINE_MEAN, strata)
-    counts = write_stage(subjects.sparkSession, counts, "baseline_value_counts")
+    counts = write_stage(counts, "baseline_value_counts")
     cells = counts.where(F.col("variable").isin(*BASELINE_CATEGORICAL) & F.col("level").isNotNull())
     cells = cells.select("variable", "level", "group", "n")
     denom = cells.groupBy("variable", "group").agg(F.sum("n").alias("_den"))
@@ -133,7 +133,7 @@ def baseline_characteristics_table(spark: SparkSession, folder: str) -> DataFram
     """Baseline table by phenotype; also written as a labelled CSV file."""
     subj = _study(spark, folder).subjects_full()
     # Computed once into a stage table; the CSV and the result read it.
-    out = write_stage(spark, baseline_table(subj), "baseline_characteristics_table")
+    out = write_stage(baseline_table(subj), "baseline_characteristics_table")
     path = scratch_path(spark, "baseline_characteristics_table_csv")
     write_csv(out.orderBy("variable", "level", "cohort"), path)
     return out
@@ -146,7 +146,7 @@ def medication_table(flags: DataFrame) -> DataFrame:
     once; the table and the tests read those counts.
     """
     counts = grouped_value_counts(flags, [], MEDICATION_ROWS, "cohort").where(F.col("variable") != "n")
-    counts = write_stage(flags.sparkSession, counts, "medication_value_counts")
+    counts = write_stage(counts, "medication_value_counts")
     cells = counts.where(F.col("value").isNotNull()).select(
         "variable", F.col("value").alias("level"), "group", "n"
     )

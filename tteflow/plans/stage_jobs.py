@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tteflow.functions import clinical as C
 from tteflow.operators.windows import ordinal_columns
 from tteflow.plans.study import Study
-from tteflow.session import configure, scratch_path
+from tteflow.session import configure, write_stage
 from tteflow.sources.extracts import Extracts
 
 # Number of heart-failure admissions spread into columns of the wide table.
@@ -26,14 +26,6 @@ def _study(spark: SparkSession, folder: str) -> Study:
     return Study(spark, folder)
 
 
-def write_stage(df: DataFrame, name: str) -> DataFrame:
-    """Write a stage table under the checkpoint folder and read it back."""
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def build_surgical_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Eligible bypass operations with phenotype and follow-up; writes cohort and attrition."""
     study = _study(spark, folder)
@@ -47,8 +39,11 @@ def cohort_attrition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_subject_table(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per subject at the first eligible operation with baseline covariates."""
-    return write_stage(_study(spark, folder).subjects(), "subject_table")
+    """One row per subject at the first eligible operation with baseline covariates.
+
+    The study writes its subject table once; this returns its columns.
+    """
+    return _study(spark, folder).subjects()
 
 
 def link_admissions(spark: SparkSession, folder: str, closed: bool = False) -> DataFrame:
@@ -72,8 +67,11 @@ def medication_exposure_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recurrent_hf_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """Counting-process intervals of heart-failure admissions after removing transfers."""
-    return write_stage(_study(spark, folder).recurrent_intervals(), "recurrent_intervals")
+    """Counting-process intervals of heart-failure admissions after removing transfers.
+
+    The study writes the interval table once; this returns it.
+    """
+    return _study(spark, folder).recurrent_intervals()
 
 
 def admission_diagnosis_class(spark: SparkSession, folder: str) -> DataFrame:

@@ -192,7 +192,7 @@ class Study:
             "gfr_cg": C.cockcroft_gault("age", F.col("wtkg"), "cr", "sex"),
         })
         first = first.withColumn("ckd", flag(F.col("gfr_cg") < 60))
-        return write_stage(self.spark, first, "subjects")
+        return write_stage(first, "subjects")
 
     def subjects(self) -> DataFrame:
         return self.subjects_full().select(*SUBJECT_COLUMNS)
@@ -230,7 +230,7 @@ class Study:
             self.linked_admissions(closed), self.x.dx_codes,
             {"ICD9": "principaldiagnosisicd9sid", "ICD10": "principaldiagnosisicd10sid"},
         )
-        return write_stage(self.spark, out, "classified_admissions")
+        return write_stage(out, "classified_admissions")
 
     @_memo
     def admission_classes(self) -> DataFrame:
@@ -368,4 +368,4 @@ class Study:
             "scrssn", "cohort", F.col("tstart").cast("int").alias("tstart"),
             F.col("t").cast("int").alias("tstop"), F.col("chf").cast("int").alias("chf"), "died",
         )
-        return write_stage(self.spark, out, "recurrent_intervals")
+        return write_stage(out, "recurrent_intervals")
