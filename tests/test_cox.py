@@ -86,3 +86,89 @@ def test_concordance_textbook_and_brute_force(spark):
     for buckets in (1, 5):
         got = concordance(sdf, "time", "event", "s", buckets=buckets).collect()[0]
         assert (got["concordant"], got["discordant"], got["tied"]) == brute_concordance(rows)
+
+
+def _brute_cox(start, stop, event, weight, X, cluster):
+    """Weighted counting-process Cox fit without ties, by direct sums over risk sets.
+
+    Returns coefficients, model-based variance and the clustered sandwich
+    variance from per-row score residuals.
+    """
+    n, p = X.shape
+    beta = np.zeros(p)
+    events = np.where(event == 1)[0]
+    for _ in range(50):
+        r = weight * np.exp(X @ beta)
+        U, info = np.zeros(p), np.zeros((p, p))
+        for i in events:
+            at = (start < stop[i]) & (stop >= stop[i])
+            s0 = r[at].sum()
+            xbar = r[at] @ X[at] / s0
+            s2 = X[at].T @ (r[at][:, None] * X[at]) / s0
+            U += weight[i] * (X[i] - xbar)
+            info += weight[i] * (s2 - np.outer(xbar, xbar))
+        step = np.linalg.solve(info, U)
+        beta += step
+        if np.abs(step).max() < 1e-12:
+            break
+    V = np.linalg.inv(info)
+    risk = np.exp(X @ beta)
+    resid = np.zeros((n, p))
+    for i in events:
+        t = stop[i]
+        at = (start < t) & (stop >= t)
+        s0 = (weight * risk)[at].sum()
+        xbar = (weight * risk)[at] @ X[at] / s0
+        d_lambda = weight[i] / s0
+        resid[i] += weight[i] * (X[i] - xbar)
+        resid[at] -= (weight[at] * risk[at] * d_lambda)[:, None] * (X[at] - xbar)
+    B = np.zeros((p, p))
+    for c in np.unique(cluster):
+        u = resid[cluster == c].sum(axis=0)
+        B += np.outer(u, u)
+    return beta, V, V @ B @ V
+
+
+def test_weighted_entry_time_fit_and_robust_variance_match_brute_force(spark):
+    # Made-up intervals: 40 subjects with one or two rows each, distinct stop
+    # times (no ties), entry times, non-unit weights and a continuous and a
+    # binary term.
+    rng = np.random.default_rng(11)
+    rows = []
+    for s in range(40):
+        x1, x2 = float(rng.normal()), float(rng.integers(0, 2))
+        start = 0.0
+        for piece in range(int(rng.integers(1, 3))):
+            stop = start + float(rng.uniform(0.5, 6.0))
+            ev = int(rng.random() < 0.55)
+            w = float(rng.uniform(0.3, 2.0))
+            rows.append((f"s{s}", start, stop, ev, w, x1, x2))
+            start = stop
+    sdf = spark.createDataFrame(
+        rows, "id string, start double, stop double, event int, w double, x1 double, x2 double"
+    )
+    arr = np.array([r[1:] for r in rows], dtype=float)
+    ids = np.array([r[0] for r in rows])
+    beta, V, Vr = _brute_cox(arr[:, 0], arr[:, 1], arr[:, 2].astype(int), arr[:, 3], arr[:, 4:6], ids)
+    fit = fit_cox(sdf, "stop", "event", ["x1", "x2"], start="start", weight="w", cluster="id")
+    g = fit.groups["all"]
+    assert g.coef == pytest.approx(beta, abs=1e-7)
+    assert np.diag(g.var) == pytest.approx(np.diag(V), rel=1e-6)
+    assert np.diag(g.robust_var) == pytest.approx(np.diag(Vr), rel=1e-6)
+
+
+def test_unit_weight_robust_variance_matches_brute_force(spark):
+    # Made-up single-row subjects with unit weights, grouped into clusters of three.
+    rng = np.random.default_rng(5)
+    rows = [(f"c{i // 3}", 0.0, float(rng.uniform(0.1, 9.0)), int(rng.random() < 0.6), 1.0,
+             float(rng.normal()), float(rng.integers(0, 2))) for i in range(60)]
+    sdf = spark.createDataFrame(
+        rows, "id string, start double, stop double, event int, w double, x1 double, x2 double"
+    )
+    arr = np.array([r[1:] for r in rows], dtype=float)
+    ids = np.array([r[0] for r in rows])
+    beta, V, Vr = _brute_cox(arr[:, 0], arr[:, 1], arr[:, 2].astype(int), arr[:, 3], arr[:, 4:6], ids)
+    fit = fit_cox(sdf, "stop", "event", ["x1", "x2"], cluster="id")
+    g = fit.groups["all"]
+    assert g.coef == pytest.approx(beta, abs=1e-7)
+    assert np.diag(g.robust_var) == pytest.approx(np.diag(Vr), rel=1e-6)

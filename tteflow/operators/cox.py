@@ -581,9 +581,10 @@ def _robust(design: _Design, fit: CoxFit) -> None:
         cum_g = F.col(f"cg_stop_{j}") - F.col(f"g_stop_{j}") - cg_start[j]
         last_h = F.when(ev == 1, F.col("hd_stop")).otherwise(F.col("h_stop"))
         last_g = F.when(ev == 1, F.col(f"gd_stop_{j}")).otherwise(F.col(f"g_stop_{j}"))
+        # ``r = w exp(eta)`` already carries the row weight
         exposure = F.col("r") * (x * (cum_h + last_h) - (cum_g + last_g))
         death = ev * (x - F.col(f"xb_stop_{j}"))
-        resid.append((F.col("w") * (death - exposure)).alias(f"u{j}"))
+        resid.append((F.col("w") * death - exposure).alias(f"u{j}"))
     per_row = rows.select("g", "cl", *resid)
     per_cluster = per_row.groupBy("g", "cl").agg(*[F.sum(f"u{j}").alias(f"u{j}") for j in range(p)])
     meat = per_cluster.groupBy("g").agg(
