@@ -172,3 +172,49 @@ def test_unit_weight_robust_variance_matches_brute_force(spark):
     g = fit.groups["all"]
     assert g.coef == pytest.approx(beta, abs=1e-7)
     assert np.diag(g.robust_var) == pytest.approx(np.diag(Vr), rel=1e-6)
+
+
+def test_ph_score_test_matches_brute_force(spark):
+    from tteflow.operators.cox import ph_test
+
+    # Made-up subjects with distinct times (no ties) and two terms.
+    rng = np.random.default_rng(23)
+    n = 80
+    X = np.column_stack([rng.normal(size=n), rng.integers(0, 2, size=n).astype(float)])
+    time = rng.uniform(0.1, 10.0, size=n) * np.exp(-0.4 * X[:, 0])
+    event = (rng.random(n) < 0.7).astype(int)
+    rows = [(float(time[i]), int(event[i]), float(X[i, 0]), float(X[i, 1])) for i in range(n)]
+    sdf = spark.createDataFrame(rows, "time double, event int, x1 double, x2 double")
+    fit = fit_cox(sdf, "time", "event", ["x1", "x2"])
+    got = {name: stat for _, name, stat, _ in ph_test(fit, {"x1": ["x1"], "x2": ["x2"], "GLOBAL": ["x1", "x2"]})}
+
+    beta, _, _ = _brute_cox(np.zeros(n), time, event, np.ones(n), X, np.arange(n))
+    risk = np.exp(X @ beta)
+    order = np.argsort(time)
+    surv, km_before = 1.0, {}
+    for i in order:
+        km_before[i] = surv
+        if event[i]:
+            surv *= 1.0 - 1.0 / np.sum(time >= time[i])
+    p = X.shape[1]
+    u = np.zeros(p)
+    i_bb, i_bg, i_gg = np.zeros((p, p)), np.zeros((p, p)), np.zeros((p, p))
+    for i in np.where(event == 1)[0]:
+        at = time >= time[i]
+        s0 = risk[at].sum()
+        xbar = risk[at] @ X[at] / s0
+        v = X[at].T @ (risk[at][:, None] * X[at]) / s0 - np.outer(xbar, xbar)
+        g = 1.0 - km_before[i]
+        u += g * (X[i] - xbar)
+        i_bb += v
+        i_bg += g * v
+        i_gg += g * g * v
+
+    def stat(idx):
+        cross = i_bg[:, idx]
+        var = i_gg[np.ix_(idx, idx)] - cross.T @ np.linalg.inv(i_bb) @ cross
+        return float(u[idx] @ np.linalg.inv(var) @ u[idx])
+
+    assert got["x1"] == pytest.approx(stat([0]), rel=1e-6)
+    assert got["x2"] == pytest.approx(stat([1]), rel=1e-6)
+    assert got["GLOBAL"] == pytest.approx(stat([0, 1]), rel=1e-6)
