@@ -40,8 +40,10 @@ def fit_royston_parmar(df: DataFrame, time: str, event: str, terms: Sequence[str
     checkpoint_root(df.sparkSession)
     rows = rows.checkpoint(eager=True).persist()
     probs = [i / baseline_df for i in range(1, baseline_df)]
+    # inner knots at quantiles of log event time; none for one baseline degree of freedom
+    inner = F.percentile("u", probs) if probs else F.array().cast("array<double>")
     st = rows.where(F.col("ev") == 1).agg(
-        F.min("u").alias("lo"), F.max("u").alias("hi"), F.percentile("u", probs).alias("q"),
+        F.min("u").alias("lo"), F.max("u").alias("hi"), inner.alias("q"),
         F.count(F.lit(1)).alias("d"),
     ).collect()[0]
     tot = rows.agg(F.sum(F.exp("u")).alias("tsum"), F.count(F.lit(1)).alias("n"),
