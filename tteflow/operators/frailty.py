@@ -4,8 +4,11 @@ Subject ``i`` has frailty ``u`` (gamma, mean 1, variance ``theta``).  Given
 ``u``, recurrent events follow the hazard ``u r0(t) exp(x'b1)`` and the terminal
 event ``u^alpha h0(t) exp(x'b2)``.  Both baselines are piecewise constant on
 intervals cut at quantiles of the observed event times (calendar time from
-the index date).  The frailty is integrated out per subject by
-Gauss-Laguerre quadrature.
+the index date).  The frailty is integrated out per subject on
+``s = log u``, where the integrand is log-concave: a trapezoid grid placed
+around each subject's mode (see ``log_frailty_integral``) stays accurate
+for large frailty variances, where the gamma density is singular at zero
+and fixed Gauss-Laguerre nodes lose several log-likelihood units.
 
 Spark builds one summary row per subject (event counts and exposure per
 baseline piece, terminal status and piece, covariates) and checkpoints it.
@@ -28,15 +31,70 @@ from pyspark.sql import types as T
 
 from tteflow.session import checkpoint_root, ship_package
 
-NODES = 32
-
-
-def _laguerre(n: int):
-    return np.polynomial.laguerre.laggauss(n)
+NODES = 64
+
+
+def log_frailty_integral(c: np.ndarray, B: np.ndarray, D: np.ndarray, alpha: float) -> np.ndarray:
+    """``log`` of the integral over ``s`` of ``exp(c s - B e^s - D e^(alpha s))`` per subject.
+
+    ``B > 0`` and ``D >= 0`` make the exponent strictly concave in ``s``.  Its
+    mode is found by safeguarded Newton steps; the integral is a trapezoid
+    sum on a per-subject grid from 14 to 10 Laplace widths around the mode
+    (the right tail falls double-exponentially), plus the left tail in
+    closed form, where the exponent is linear in ``s`` (a small ``c`` makes
+    that tail long and heavy).
+    """
+    # a trial alpha < 0 can make c <= 0; the exponent stays concave, only the start moves
+    s = np.log(np.maximum(c, 1e-3) / B)
+    for _ in range(60):
+        e1, ea = np.exp(s), np.exp(alpha * s)
+        g = c - B * e1 - alpha * D * ea
+        h = -(B * e1 + alpha * alpha * D * ea)
+        step = np.clip(-g / h, -4.0, 4.0)
+        s = s + step
+        if np.max(np.abs(step)) < 1e-12:
+            break
+    sigma = 1.0 / np.sqrt(B * np.exp(s) + alpha * alpha * D * np.exp(alpha * s))
+    lo = s - 14.0 * sigma
+    hi = s + 10.0 * sigma
+    t = np.linspace(0.0, 1.0, NODES)
+    x = lo[:, None] + (hi - lo)[:, None] * t[None, :]
+    fx = c[:, None] * x - B[:, None] * np.exp(x) - D[:, None] * np.exp(alpha * x)
+    wts = np.ones(NODES)
+    wts[0] = wts[-1] = 0.5
+    h = (hi - lo) / (NODES - 1)
+    # left of ``lo`` the exponent is linear to within e^-14 of its terms: close the tail exactly
+    slope = c - B * np.exp(lo) - alpha * D * np.exp(alpha * lo)
+    tail = fx[:, 0] - np.log(np.maximum(slope, 1e-300))
+    top = np.maximum(fx.max(axis=1), tail)
+    body = np.exp(fx - top[:, None]) @ wts * h
+    return top + np.log(body + np.exp(tail - top))
 
 
-def _lgamma(a: np.ndarray) -> np.ndarray:
-    return np.vectorize(math.lgamma)(a)
+def _loglik_many(pdf: pd.DataFrame, thetas: np.ndarray, k: int, p: int) -> np.ndarray:
+    """Log likelihood of the subjects in ``pdf`` at each row of ``thetas``."""
+    n = pdf["n_rec"].to_numpy(float)
+    dead = pdf["dead"].to_numpy(float)
+    E = pdf[[f"e{j}" for j in range(k)]].to_numpy(float)
+    C = pdf[[f"c{j}" for j in range(k)]].to_numpy(float)
+    X = pdf[[f"x{j}" for j in range(p)]].to_numpy(float)
+    dp = pdf["dpiece"].to_numpy(int)
+    out = np.zeros(len(thetas))
+    for m, th in enumerate(thetas):
+        loglam, logmu = th[:k], th[k:2 * k]
+        b1, b2 = th[2 * k:2 * k + p], th[2 * k + p:2 * k + 2 * p]
+        theta = math.exp(th[-2])
+        alpha = th[-1]
+        a = 1.0 / theta
+        eta1, eta2 = X @ b1, X @ b2
+        R = np.exp(eta1) * (E @ np.exp(loglam))
+        D = np.exp(eta2) * (E @ np.exp(logmu))
+        const = C @ loglam + n * eta1 + dead * (logmu[dp] + eta2)
+        # gamma(a, scale theta) density of u times the conditional likelihood, with
+        # u = e^s: exponent (n + alpha dead + a) s - (R + a) e^s - D e^(alpha s)
+        integral = log_frailty_integral(n + alpha * dead + a, R + a, D, alpha)
+        out[m] = float(np.sum(const + integral - a * math.log(theta) - math.lgamma(a)))
+    return out
 
 
 def subject_summaries(intervals: DataFrame, id_col: str, start: str, stop: str, event: str,
@@ -60,39 +118,6 @@ def subject_summaries(intervals: DataFrame, id_col: str, start: str, stop: str,
     return out.withColumn("dpiece", piece)
 
 
-def _loglik_many(pdf: pd.DataFrame, thetas: np.ndarray, k: int, p: int) -> np.ndarray:
-    """Log likelihood of the subjects in ``pdf`` at each row of ``thetas``."""
-    v, w = _laguerre(NODES)
-    n = pdf["n_rec"].to_numpy(float)
-    dead = pdf["dead"].to_numpy(float)
-    E = pdf[[f"e{j}" for j in range(k)]].to_numpy(float)
-    C = pdf[[f"c{j}" for j in range(k)]].to_numpy(float)
-    X = pdf[[f"x{j}" for j in range(p)]].to_numpy(float)
-    dp = pdf["dpiece"].to_numpy(int)
-    out = np.zeros(len(thetas))
-    for m, th in enumerate(thetas):
-        loglam, logmu = th[:k], th[k:2 * k]
-        b1, b2 = th[2 * k:2 * k + p], th[2 * k + p:2 * k + 2 * p]
-        theta = math.exp(th[-2])
-        alpha = th[-1]
-        a = 1.0 / theta
-        eta1, eta2 = X @ b1, X @ b2
-        R = np.exp(eta1) * (E @ np.exp(loglam))
-        D = np.exp(eta2) * (E @ np.exp(logmu))
-        const = C @ loglam + n * eta1 + dead * (logmu[dp] + eta2)
-        u = theta * v[None, :]                       # nodes in frailty scale
-        logu = np.log(u)
-        powr = n[:, None] + alpha * dead[:, None]
-        # integrand on the e^{-v} Laguerre weight: q(u) g(u) theta e^{v}
-        log_int = (powr * logu - u * R[:, None] - np.exp(alpha * logu) * D[:, None]
-                   + (a - 1) * logu - a * math.log(theta) - math.lgamma(a) + math.log(theta))
-        log_int = log_int + np.log(w)[None, :]
-        top = log_int.max(axis=1, keepdims=True)
-        ll = const + top[:, 0] + np.log(np.exp(log_int - top).sum(axis=1))
-        out[m] = ll.sum()
-    return out
-
-
 def fit_joint_frailty(summaries: DataFrame, covariates: Sequence[str], k: int,
                       max_iter: int = 30, h: float = 1e-4, tol: float = 1e-7) -> dict:
     """Maximise the joint likelihood; returns estimates, covariance and log likelihood."""
