@@ -96,15 +96,17 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per context).
+    """Make this package importable in Python workers of a local session.
 
     Operators that run pandas code on executors refer to functions of this
-    package; the package is zipped and added with ``addPyFile``, as one would
-    pass ``--py-files`` to ``spark-submit``.
+    package.  A local session (tests, a laptop) gets the package zipped and
+    added with ``addPyFile`` once per context.  A cluster session ships
+    nothing from the driver's disk: pass the package with ``--py-files`` (or
+    ``spark.submit.pyFiles``) or install it in the executors' environment.
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
-    if key in _SHIPPED:
+    if key in _SHIPPED or not _is_local(spark):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="tteflow-pyfiles-")
