@@ -40,3 +40,20 @@ def test_study_sequence_matches_window_rule(spark, sf001):
     assert sorted(tuple(r) for r in seq.collect()) == sorted(
         tuple(r) for r in ref.select("scrssn", "inpatientsid", "days", "ordinal", "kept").collect()
     )
+
+
+def test_split_row_number_matches_window_with_hot_key(spark):
+    from pyspark.sql import Window
+
+    from tteflow.operators.windows import split_row_number
+
+    # Made-up rows: one key holds most rows, spread over many range partitions.
+    rows = [("hot", 3, i) for i in range(2000)] + [(f"k{j}", j % 4, j) for j in range(300)]
+    rows += [("hot", 4, 5), ("k1", 1, 9999)]
+    df = spark.createDataFrame(rows, "scrssn string, days int, inpatientsid long")
+    got = split_row_number(df, ["scrssn", "days"], ["inpatientsid"], "n", partitions=16)
+    w = Window.partitionBy("scrssn", "days").orderBy("inpatientsid")
+    ref = df.withColumn("n", F.row_number().over(w))
+    assert sorted(tuple(r) for r in got.select("scrssn", "days", "inpatientsid", "n").collect()) == sorted(
+        tuple(r) for r in ref.collect()
+    )

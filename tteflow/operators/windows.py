@@ -1,8 +1,9 @@
 """Per-key ordering operators: ordinals, transfer filtering, wide layout.
 
-These run as windows partitioned by the subject key, so each subject's rows
-are sorted within one task.  Spark's window operator spills a large key to
-disk rather than holding it in memory.
+Most run as windows partitioned by the subject key, so each subject's rows
+are sorted within one task (Spark's window operator spills a large key to
+disk).  ``split_row_number`` numbers rows without that limit: a key holding
+a large share of all rows is spread over several tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tteflow.session import write_stage
+
 
 def number_events(df: DataFrame, key: str, order: Sequence[str], name: str = "ordinal") -> DataFrame:
     """Number each key's rows 1, 2, ... in ``order`` (add a row key to break ties)."""
@@ -45,3 +48,30 @@ def ordinal_columns(df: DataFrame, key: str, ordinal: str, value: str, k: int,
         for i in range(1, k + 1)
     ]
     return df.groupBy(key).agg(*aggs)
+
+
+def split_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str,
+                     partitions: int | None = None) -> DataFrame:
+    """Number each key's rows 1, 2, ... in ``order``, splitting large keys over tasks.
+
+    Rows are range-partitioned on ``keys + order``: Spark samples the bounds,
+    so a key with very many rows spans several partitions.  Rows are numbered
+    within (partition, key), and each number is shifted by the rows of the
+    same key in earlier partitions.  That offset table has one row per
+    (partition, key), so its window per key holds at most one row per
+    partition.  The numbered rows are written once before both uses, so the
+    partition ids cannot differ between them.  ``order`` must make rows
+    unique within a key and should not be null.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_lrn", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order))
+    )
+    local = write_stage(local, "split_row_number")
+    counts = local.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", *keys, F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off"))
+    out = local.join(offsets, ["_pid", *keys])
+    return out.withColumn(name, (F.col("_lrn") + F.col("_off")).cast("int")).drop("_pid", "_lrn", "_off")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tteflow.functions import clinical as C
 from tteflow.functions.columns import flag, in_set
 from tteflow.operators.linkage import classify_by_codes, events_in_window, first_by_key
+from tteflow.operators.windows import split_row_number
 from tteflow.session import write_stage
 from tteflow.sources.extracts import Extracts
 
@@ -321,8 +322,8 @@ class Study:
         when it is the first of its day and that day lies at least the gap
         after the previous admission day.  The per-subject window therefore
         runs over distinct days (at most one row per day, however many stays a
-        subject has); stays within a day are numbered by a window on
-        (subject, day).
+        subject has); stays within a day are numbered by ``split_row_number``,
+        which spreads a (subject, day) with very many stays over several tasks.
         """
         hf = self.classified_admissions().where(F.col("is_hf") == 1).select("scrssn", "inpatientsid", "days")
         per_day = hf.groupBy("scrssn", "days").agg(F.count(F.lit(1)).alias("_n"))
@@ -333,8 +334,8 @@ class Study:
             "scrssn", "days", before.alias("_before"),
             (prev.isNull() | ((F.col("days") - prev) >= TRANSFER_GAP_DAYS)).alias("_day_kept"),
         )
-        within = F.row_number().over(Window.partitionBy("scrssn", "days").orderBy("inpatientsid"))
-        out = hf.join(per_day, ["scrssn", "days"]).withColumn("_within", within)
+        hf = split_row_number(hf, ["scrssn", "days"], ["inpatientsid"], "_within")
+        out = hf.join(per_day, ["scrssn", "days"])
         kept = ((F.col("_within") == 1) & F.col("_day_kept")).cast("int")
         return out.select(
             "scrssn", "inpatientsid", "days",

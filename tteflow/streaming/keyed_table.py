@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _DONE = "_SUCCESS"
@@ -75,7 +75,11 @@ def last_write_wins(batches: DataFrame, keys: Sequence[str], order: str) -> Data
     """The result of upserting batches in ``order``: per key, the row of the last batch.
 
     Equivalent to applying ``KeyedTable.upsert`` batch by batch, done as one
-    window over the keys.
+    aggregation over the keys: the maximum of a struct led by ``order`` (a
+    null order counts as latest), which Spark combines map-side, so a key
+    with very many copies never lands whole in one task.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_first())
-    return batches.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    rest = [c for c in batches.columns if c not in keys]
+    latest = F.max(F.struct(F.col(order).isNull().alias("_null"), *[F.col(c) for c in [order] + [r for r in rest if r != order]]))
+    out = batches.groupBy(*keys).agg(latest.alias("_last"))
+    return out.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in rest]).select(*batches.columns)
