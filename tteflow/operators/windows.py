@@ -61,7 +61,8 @@ def split_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], n
     (partition, key), so its window per key holds at most one row per
     partition.  The numbered rows are written once before both uses, so the
     partition ids cannot differ between them.  ``order`` must make rows
-    unique within a key and should not be null.
+    unique within a key and should not be null.  Without ``keys`` the whole
+    table is numbered.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -74,4 +75,4 @@ def split_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], n
     earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *keys, F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off"))
     out = local.join(offsets, ["_pid", *keys])
-    return out.withColumn(name, (F.col("_lrn") + F.col("_off")).cast("int")).drop("_pid", "_lrn", "_off")
+    return out.withColumn(name, F.col("_lrn") + F.col("_off")).drop("_pid", "_lrn", "_off")
