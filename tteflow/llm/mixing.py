@@ -40,7 +40,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: int)
     named = sizes.withColumns({
         "_none": F.col("source").isNull(), "_name": F.coalesce(F.col("source"), F.lit(""))})
     ranked = split_row_number(named, [], ["_none", "_name"], "_rank")
-    turn = F.pmod(F.col("_rank") - 1, F.lit(len(weights))) + 1
+    turn = F.pmod(F.col("_rank") - 1, F.lit(len(weights))).cast("int") + 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), turn)
     table = write_stage(ranked.select("source", "source_size", weight.alias("_weight")), "source_weights")
     limit = F.col("source_size") * float(max_epochs)
