@@ -108,7 +108,7 @@ def train(texts: list[str], toxic: np.ndarray, most_features: int = 1024, steps:
         odds = weights[-1] + np.bincount(sentence, weights[feature], len(document))
         none = -np.bincount(document, np.logaddexp(0.0, odds), len(texts))  # log P(no sentence is toxic)
         none = np.minimum(none, -1e-12)
-        pull = np.where(toxic == 1, 1.0 / np.expm1(-none), -1.0)
+        pull = np.where(toxic == 1, 1.0 / np.expm1(np.minimum(-none, 700.0)), -1.0)
         slope = -pull[document] * np.exp(-np.logaddexp(0.0, -odds)) / len(texts)
         gradient = np.append(np.bincount(feature, slope[sentence], len(names)), slope.sum())
         gradient[:-1] += 1e-6 * weights[:-1]
