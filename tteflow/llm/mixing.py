@@ -99,7 +99,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs:
     """
     sized = write_stage(_sized(docs).select("doc_id", "source", "_size", "_key"), "mix_sizes")
     sizes = sized.groupBy("source").agg(F.sum("_size").alias("source_size"))
-    cuts = _cuts(sized, source_targets(sizes, weights, max_epochs))
+    cuts = write_stage(_cuts(sized, source_targets(sizes, weights, max_epochs)), "mix_cuts")
     size, key = F.col("_size"), F.col("_key")
     last = F.when(key < F.col("_cut"), size).when(
         key == F.col("_cut"), F.round(size * F.col("_share")).cast("long")).otherwise(F.lit(0))
