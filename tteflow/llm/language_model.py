@@ -29,12 +29,12 @@ from tteflow.session import write_stage
 #: Ends every text.  No word is equal to it, as it is white space.
 END = b"\n"
 #: A word is frequent with more than 1 / FREQUENT of all tokens, so there are fewer than FREQUENT.
-FREQUENT = 1 << 18
+FREQUENT = 1 << 20
 #: The most frequent words have counts for their followers, kept above 1 / PAIRS of all tokens.
 CORE, PAIRS = 8192, 1 << 21
 #: Context buckets by powers of four of the context's count; bucket 0 is for all other contexts.
 BUCKETS = 24
-CHUNK = 2_000_000
+CHUNK = 500_000
 
 
 @dataclass
@@ -103,11 +103,12 @@ def _count_pairs(docs: DataFrame, ids: dict[bytes, int]) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            codes = [np.zeros(0, np.int64)]
             for _, _, words, before, _ in _chunks(batch["text"], shared.value):
                 follower = _core(words)
-                code = (_core(before) * (CORE + 1) + follower)[follower > 0]
-                pairs, n = np.unique(code, return_counts=True)
-                yield pd.DataFrame({"pair": pairs, "n": n})
+                codes.append((_core(before) * (CORE + 1) + follower)[follower > 0])
+            pairs, n = np.unique(np.concatenate(codes), return_counts=True)
+            yield pd.DataFrame({"pair": pairs, "n": n})
 
     found = docs.select("text").mapInPandas(run, "pair long, n long")
     return found.groupBy("pair").agg(F.sum("n").alias("n"))
@@ -136,14 +137,14 @@ def _rare_words(docs: DataFrame, counts: DataFrame, tables) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = tables.value
         for batch in batches:
-            keys = batch[["doc_id", "row", "held_out", "tuning"]]
+            keys = batch[["doc_id", "row", "tuning"]]
             for docs_of, words, ids, before, lengths in _chunks(batch["text"], known.ids):
                 at = np.flatnonzero(ids < 0)
                 hashes = np.fromiter((xxhash.xxh64_intdigest(words[i]) for i in at.tolist()), np.uint64, len(at))
                 rows = keys.iloc[np.repeat(docs_of, lengths)[at]].reset_index(drop=True)
                 yield rows.assign(word=hashes.view(np.int64), bucket=known.buckets[_core(before[at])])
 
-    shape = "doc_id long, row long, held_out boolean, tuning boolean, word long, bucket int"
+    shape = "doc_id long, row int, tuning boolean, word long, bucket int"
     found = docs.mapInPandas(run, shape)
 
     def hashed(words: pd.Series) -> pd.Series:
@@ -209,7 +210,7 @@ def score_texts(docs: DataFrame, held_out: Column, tuning: Column) -> DataFrame:
     token is unknown.
     """
     rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("row"),
+        F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("row"),
         held_out.alias("held_out"), (tuning & ~held_out).alias("tuning"), "text")
     training = rows.where(~F.col("held_out"))
     counts = write_stage(count_words(training), "word_counts")
@@ -237,7 +238,7 @@ def score_texts(docs: DataFrame, held_out: Column, tuning: Column) -> DataFrame:
                 yield keys.iloc[docs_of].assign(
                     n_tokens=lengths, n_known=sums[0].astype(np.int64), base_score=sums[1], score=sums[2])
 
-    shape = ("doc_id long, row long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    shape = "doc_id long, row int, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     frequent = write_stage(rows.mapInPandas(run, shape), "text_scores")
     lam = F.array(*[F.array(*[F.lit(float(x)) for x in w[1:]]) for w in weights])[F.col("bucket")]
     share = F.col("n") / F.lit(float(max(1, known.tokens)))
