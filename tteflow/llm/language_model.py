@@ -87,12 +87,15 @@ def count_words(docs: DataFrame) -> DataFrame:
     """Number of times ``n`` that each ``word`` occurs in all texts, ends included."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = Counter()
         for batch in batches:
-            counts = Counter()
+            counts[END] += len(batch)
             for text in batch["text"]:
                 counts.update(text_bytes(text).lower().split())
-            counts[END] = len(batch)
-            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                if len(counts) > CHUNK // 2:
+                    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                    counts = Counter()
+        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
     found = docs.select("text").mapInPandas(run, "word binary, n long")
     return found.groupBy("word").agg(F.sum("n").alias("n"))
@@ -103,12 +106,11 @@ def _count_pairs(docs: DataFrame, ids: dict[bytes, int]) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            codes = [np.zeros(0, np.int64)]
             for _, _, words, before, _ in _chunks(batch["text"], shared.value):
                 follower = _core(words)
-                codes.append((_core(before) * (CORE + 1) + follower)[follower > 0])
-            pairs, n = np.unique(np.concatenate(codes), return_counts=True)
-            yield pd.DataFrame({"pair": pairs, "n": n})
+                code = (_core(before) * (CORE + 1) + follower)[follower > 0]
+                pairs, n = np.unique(code, return_counts=True)
+                yield pd.DataFrame({"pair": pairs, "n": n})
 
     found = docs.select("text").mapInPandas(run, "pair long, n long")
     return found.groupBy("pair").agg(F.sum("n").alias("n"))
