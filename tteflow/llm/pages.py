@@ -258,9 +258,10 @@ def train(pages: list[str], seed: int = 7) -> BoostedTrees:
 
 def fit(pages: DataFrame, sample: int = 300, longest: int = 1 << 15) -> BoostedTrees:
     """Train on the ``sample`` pages with the smallest hashed ids and at most ``longest`` bytes."""
-    usable = pages.where(F.octet_length("html") <= longest)
-    rows = usable.orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(sample).collect()
-    return train([r["html"] for r in rows])
+    usable = pages.where((F.octet_length("html") <= longest) & F.col("page_id").isNotNull())
+    chosen = usable.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(sample)
+    rows = usable.select("page_id", "html").join(F.broadcast(chosen), "page_id").collect()
+    return train([r["html"] for r in sorted(rows)])
 
 
 def main_text(pages: list[str | None], trees: BoostedTrees) -> list[str]:

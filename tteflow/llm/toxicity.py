@@ -122,14 +122,14 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 8000, longest: int = 1
     """Train on a bounded sample of labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; nulls are ignored, and of
-    several labels the largest counts).  The sample holds the ``sample``
-    documents with the smallest hashed ids; texts over ``longest`` bytes are
-    not learned from.
+    several labels the largest counts).  The sample holds the ``sample`` labelled
+    ids with the smallest hashes; texts over ``longest`` bytes are not learned
+    from.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = docs.select("doc_id", "text").where(F.octet_length("text") <= longest)
-    chosen = texts.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample)
-    rows = chosen.select("text", "toxic").toPandas()
+    rows = texts.join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["doc_id", "text"])
     return train(rows["text"].tolist(), rows["toxic"].to_numpy())
 
 
