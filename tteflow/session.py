@@ -78,12 +78,14 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs rely on, where the user has not.
 
     Adaptive execution re-plans joins from runtime sizes (broadcasting only
-    sides measured below the threshold) and splits skewed partitions.
+    sides measured below the threshold) and splits skewed partitions.  Small
+    Arrow batches keep long texts from filling the memory of Python workers.
     """
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
