@@ -31,6 +31,7 @@ constant) terms reported with null coefficients.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass, field
 from collections.abc import Sequence
 
@@ -398,7 +399,8 @@ def fit_cox(df: DataFrame, time: str, event: str, terms: Sequence[str], start: s
     L = len(design.tt)
     P = p + L
     names = list(terms) + [f"{t}:t" for t in design.tt]
-    active = {g: np.concatenate([design.active[g], np.ones(L, dtype=bool)]) for g in design.groups}
+    timed = [list(terms).index(t) for t in design.tt]
+    active = {g: np.concatenate([design.active[g], design.active[g][timed]]) for g in design.groups}
     for g in design.groups:
         if design.events[g] <= 0:
             active[g][:] = False
@@ -447,6 +449,9 @@ def fit_cox(df: DataFrame, time: str, event: str, terms: Sequence[str], start: s
             st["new"] = st["beta"] + _solve(imat, u, active[g])
             if st["iter"] >= max_iter:
                 break
+    for g in design.groups:
+        if not state[g]["done"]:
+            warnings.warn(f"Cox fit of group {g!r} did not converge in {max_iter} steps", stacklevel=2)
     fit = CoxFit(terms=list(terms), tt_terms=[f"{t}:t" for t in design.tt], by=by)
     for g in design.groups:
         st = state[g]

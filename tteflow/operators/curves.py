@@ -203,15 +203,15 @@ def aalen_johansen(df: DataFrame, time: str, status: str, group: str,
         F.coalesce(F.max(zero.cast("int")).over(prev), F.lit(0)).alias("_z0"),
         F.sum(log_term).over(asc).alias("_la"),
         F.max(zero.cast("int")).over(asc).alias("_z1"),
-        F.sum(F.when(zero, F.lit(None)).otherwise(d / (n * (n - d)))).over(asc).alias("_sa"),
-        F.max(zero.cast("int")).over(asc).alias("_bad"),
+        F.sum(F.when(zero, F.lit(0.0)).otherwise(d / (n * (n - d)))).over(asc).alias("_sa"),
     )
     s_prev = F.when(F.col("_z0") == 1, F.lit(0.0)).otherwise(F.exp("_lp"))
     steps = steps.withColumn("_sp", s_prev).withColumn(
         "surv", F.when(F.col("_z1") == 1, F.lit(0.0)).otherwise(F.exp("_la"))
     )
     # a_u = d/(n(n-d)); for cause k: b_u = S(u-) d_k / n^2, c_u = S(u-)^2 d_k (n-d_k) / n^3.
-    a = F.when(zero, F.lit(None)).otherwise(d / (n * (n - d)))
+    # When everyone at risk has an event, a_u only meets a difference of zero and drops out.
+    a = F.when(zero, F.lit(0.0)).otherwise(d / (n * (n - d)))
     for k in causes:
         dk = F.col(f"d{k}")
         steps = steps.withColumn(f"cif{k}", F.sum(F.col("_sp") * dk / n).over(asc))
@@ -232,7 +232,7 @@ def aalen_johansen(df: DataFrame, time: str, status: str, group: str,
             ck * ck * F.col("_sa") - 2 * ck * F.col(f"_ca{k}") + F.col(f"_cca{k}")
             - 2 * ck * F.col(f"_b{k}") + 2 * F.col(f"_cb{k}") + F.col(f"_c{k}")
         )
-        var = F.when(F.col("_bad") == 0, F.greatest(var, F.lit(0.0)))
+        var = F.greatest(var, F.lit(0.0))
         steps = steps.withColumn(f"var{k}", var)
         lg = F.log1p(-ck)
         se_g = F.sqrt(F.col(f"var{k}")) / ((1 - ck) * (-lg))

@@ -43,18 +43,17 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 def contingency(df: DataFrame, a: str, b: str) -> DataFrame:
     """Counts for every pair of non-null levels of ``a`` and ``b``, zero cells included.
 
-    Spark's pivot spreads the levels of ``b`` into columns (nulls become 0),
-    then the table is unpivoted back; no product of key sets is formed.
+    A level counts even when it occurs only beside nulls of the other column.
+    Pairs are counted first; the levels of ``b``, gathered in one row, then
+    give every level of ``a`` its missing cells.
     """
-    rows = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(
-        F.col(a).cast("string").alias("a"), F.col(b).cast("string").alias("b")
-    )
-    wide = rows.groupBy("a").pivot("b").count().fillna(0)
-    levels = [c for c in wide.columns if c != "a"]
-    if not levels:
-        return rows.groupBy("a", "b").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    cells = F.array(*[F.struct(F.lit(lv).alias("b"), F.col(f"`{lv}`").cast("bigint").alias("n")) for lv in levels])
-    return wide.select("a", F.explode(cells).alias("_c")).select("a", "_c.b", "_c.n")
+    rows = df.select(F.col(a).cast("string").alias("a"), F.col(b).cast("string").alias("b"))
+    pairs = rows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    levels = pairs.agg(F.collect_set("b").alias("_levels"), F.lit(1).alias("_one"))
+    cells = pairs.where("a is not null").select("a", F.lit(1).alias("_one")).distinct().join(levels, "_one")
+    cells = cells.select("a", F.explode("_levels").alias("b"))
+    return cells.join(pairs, ["a", "b"], "left").select(
+        "a", "b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:

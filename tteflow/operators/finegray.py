@@ -72,7 +72,9 @@ def finegray_rows(df: DataFrame, id_col: str, time: str, status: str, keep: list
         (F.col("_s") == cause).cast("int").alias("fgstatus"), F.lit(1.0).alias("fgwt"),
     )
     dead = base.where(F.col("_s") == competing).join(
-        curve.select(F.col("t").alias("_t"), F.col("k").alias("_k0"), F.col("g_before").alias("_gT")),
+        # A censoring at T itself already lowers the weight right after T.
+        curve.select(F.col("t").alias("_t"), (F.col("k") - (F.col("cens") > 0).cast("int")).alias("_k0"),
+                     F.col("g_before").alias("_gT")),
         "_t",
     )
     # Two scalars: the number of censoring times and the largest observed time.
@@ -83,7 +85,7 @@ def finegray_rows(df: DataFrame, id_col: str, time: str, status: str, keep: list
     idx = F.explode(F.sequence(F.col("_k0"), F.greatest(F.col("_k0"), F.coalesce(F.col("_m"), F.col("_k0")))))
     exp = dead.select(id_col, *keep, "_t", "_k0", "_gT", "_tmax", idx.alias("_j"))
     exp = exp.join(F.broadcast(cens_idx), "_j", "left")
-    # first piece (0, first censoring after T]; later pieces start at a censoring time
+    # first piece (0, first censoring from T on]; later pieces start at a censoring time
     first = F.col("_j") == F.col("_k0")
     nxt_idx = cens_idx.select(F.col("_j").alias("_jn"), F.col("_cj").alias("_cfirst"))
     exp = exp.join(F.broadcast(nxt_idx), exp["_k0"] + 1 == nxt_idx["_jn"], "left")

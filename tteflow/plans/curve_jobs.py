@@ -59,14 +59,14 @@ def km_mortality_operations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survival_at_times(spark: SparkSession, folder: str) -> DataFrame:
-    """Mortality and composite curves read at yearly horizons per phenotype."""
+    """Mortality and composite curves read at yearly horizons, per phenotype and pooled."""
     study = _study(spark, folder)
     parts = []
     for name, curve, hz in (
         ("mortality", mortality_km(study), MORTALITY_HORIZONS),
         ("composite", composite_km(study), COMPOSITE_HORIZONS),
     ):
-        at = curves.curve_at_times(curve.where(F.col("cohort") != "all"), hz)
+        at = curves.curve_at_times(curve, hz)
         parts.append(at.withColumn("endpoint", F.lit(name)))
     out = parts[0].unionByName(parts[1])
     return out.select("endpoint", "cohort", "horizon", "n_risk", "estimate", "std_error",

@@ -35,11 +35,12 @@ def nan_to_null(col: Column) -> Column:
     return F.nanvl(col, F.lit(None).cast("double"))
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, keep_others: bool = False) -> DataFrame:
     """Project ``df`` onto ``schema``: cast each declared column, NaN to null.
 
-    Columns missing from the input are an error; extra columns are dropped so
-    the scan reads only declared columns.
+    Columns missing from the input are an error.  Other columns are dropped, so
+    the scan reads only declared ones, unless ``keep_others`` carries them
+    through with the type they have.
     """
     df = lower_names(df)
     present = set(df.columns)
@@ -47,7 +48,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     if missing:
         raise ValueError(f"input lacks declared columns {missing}")
     cols = []
-    for field in schema.fields:
+    others = [f for f in df.schema.fields if f.name not in schema.names] if keep_others else []
+    for field in [*schema.fields, *others]:
         c = F.col(field.name)
         source_type = df.schema[field.name].dataType
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
@@ -62,10 +64,10 @@ def extract_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read extract ``name`` from ``folder`` with its declared schema."""
+def read_extract(spark: SparkSession, folder: str, name: str, keep_others: bool = False) -> DataFrame:
+    """Read extract ``name`` from ``folder`` with its declared schema (see ``conform``)."""
     schema = EXTRACTS[name]
-    return conform(spark.read.parquet(extract_path(folder, name)), schema)
+    return conform(spark.read.parquet(extract_path(folder, name)), schema, keep_others)
 
 
 class Extracts:
