@@ -34,7 +34,9 @@ FREQUENT = 1 << 20
 CORE, PAIRS = 8192, 1 << 21
 #: Context buckets by powers of four of the context's count; bucket 0 is for all other contexts.
 BUCKETS = 24
-CHUNK = 500_000
+CHUNK = 200_000
+#: Distinct words a task counts before it passes them on.
+HELD_WORDS = 250_000
 
 
 @dataclass
@@ -92,7 +94,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             counts[END] += len(batch)
             for text in batch["text"]:
                 counts.update(text_bytes(text).lower().split())
-                if len(counts) > CHUNK // 2:
+                if len(counts) > HELD_WORDS:
                     yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
                     counts = Counter()
         yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
