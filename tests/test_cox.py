@@ -7,8 +7,9 @@ import itertools
 import numpy as np
 import pytest
 
-from tteflow.operators.concordance import concordance
-from tteflow.operators.cox import fit_cox
+from tteflow.operators.concordance import concordance, concordance_by_group
+from tteflow.operators.cox import _tie_sums, fit_cox, ph_test, standardised_risks
+from tteflow.plans.model_jobs import split_episodes
 
 # Remission weeks of the classic 21-patient treated arm; negative means censored.
 TREATED = [6, 6, 6, -6, 7, -9, 10, -10, -11, 13, 16, -17, -19, -20, 22, 23, -25, -32, -32, -34, -35]
@@ -83,9 +84,48 @@ def test_concordance_textbook_and_brute_force(spark):
     rng = np.random.default_rng(7)
     rows = [(float(rng.integers(1, 30)), int(rng.integers(0, 2)), float(rng.integers(0, 12))) for _ in range(150)]
     sdf = spark.createDataFrame(rows, "time double, event int, s double")
-    for buckets in (1, 5):
-        got = concordance(sdf, "time", "event", "s", buckets=buckets).collect()[0]
-        assert (got["concordant"], got["discordant"], got["tied"]) == brute_concordance(rows)
+    got = concordance(sdf, "time", "event", "s").collect()[0]
+    assert (got["concordant"], got["discordant"], got["tied"]) == brute_concordance(rows)
+
+
+def test_concordance_of_split_follow_up(spark):
+    df = leukaemia(spark).withColumnRenamed("x", "lp")
+    parts = split_episodes(df, "time", "event", 10.0, keep=["lp"])
+    got = {r["period"]: r for r in concordance_by_group(parts, "tstop", "event", "lp", "period").collect()}
+    assert [got["1"][c] for c in ("concordant", "discordant", "tied")] == [253, 56, 256]
+    assert [got["2"][c] for c in ("concordant", "discordant", "tied")] == [82, 8, 58]
+    assert got["1"]["se"] == pytest.approx(0.051275, abs=1e-6)
+    assert got["2"]["se"] == pytest.approx(0.055871, abs=1e-6)
+
+
+def test_tie_sums_equal_direct_sums():
+    for tied, ratio in ((1, 1.0), (3, 2.5), (33, 1.0), (500, 1.0), (5000, 1.2)):
+        e0 = 0.37 * tied
+        share = np.arange(tied) / tied
+        left = e0 * ratio - share * e0
+        want = [np.log(left).sum(), (1 / left).sum(), (share / left).sum(), (left ** -2).sum(),
+                (share * left ** -2).sum(), (share ** 2 * left ** -2).sum()]
+        got = [v[0] for v in _tie_sums(np.array([e0 * ratio]), np.array([e0]), np.array([tied]))]
+        assert got == pytest.approx(want, rel=1e-10, abs=1e-12)
+
+
+def test_clustered_variance_with_ties(spark):
+    g = fit_cox(leukaemia(spark), "time", "event", ["x"], cluster="id").groups["all"]
+    assert np.sqrt(g.robust_var[0, 0]) == pytest.approx(0.377366, abs=1e-6)
+
+
+def test_ph_test_by_time_scale(spark):
+    fit = fit_cox(leukaemia(spark), "time", "event", ["x"])
+    for transform, chisq in (("km", 0.022863), ("identity", 0.000197)):
+        (_, _, stat, df), = ph_test(fit, {"x": ["x"]}, transform)
+        assert (stat, df) == (pytest.approx(chisq, abs=1e-6), 1)
+
+
+def test_risk_if_all_had_one_treatment(spark):
+    fit = fit_cox(leukaemia(spark), "time", "event", ["x"])
+    got = {r["level"]: r for r in standardised_risks(fit, {"treated": None, "placebo": "x"}, [10.0]).collect()}
+    assert got["treated"]["risk_pct"] == pytest.approx(19.7382, abs=1e-4)
+    assert got["placebo"]["risk_pct"] == pytest.approx(65.3238, abs=1e-4)
 
 
 def _brute_cox(start, stop, event, weight, X, cluster):
@@ -175,8 +215,6 @@ def test_unit_weight_robust_variance_matches_brute_force(spark):
 
 
 def test_ph_score_test_matches_brute_force(spark):
-    from tteflow.operators.cox import ph_test
-
     # Made-up subjects with distinct times (no ties) and two terms.
     rng = np.random.default_rng(23)
     n = 80

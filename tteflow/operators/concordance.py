@@ -5,171 +5,104 @@ censoring at the same time; two events at one time are not comparable.  It
 is concordant when the shorter time has the higher score, discordant when
 lower, tied when equal.
 
-Plan:
-
-1. rows reduce to counts per ``(score, time, event)`` cell;
-2. scores are cut into buckets at approximate quantiles (MLlib
-   ``Bucketizer``, a JVM binary search);
-3. pairs across buckets are decided by bucket order alone: a grouped pandas
-   step over the reduced ``(bucket, time)`` grid counts them with 2-D prefix
-   sums, bounded by buckets x distinct times;
-4. pairs inside a bucket are counted exactly per bucket, on that bucket's
-   cells only.
-
-Each cell also receives the number of concordant, discordant and tied pairs
-its rows take part in, which gives the infinitesimal-jackknife variance
-``sum_k ((A_k - C B_k) / P)^2`` with ``A_k`` the concordant plus half the tied
-pairs of row ``k``, ``B_k`` its comparable pairs and ``P`` all comparable pairs.
+Scores are replaced by their ranks.  Two different ranks share their leading
+binary digits down to the first one in which they differ, so every pair of
+rows meets at exactly one level, in the node of its shared digits, with the
+digit telling which score is higher.  Rows reduce to counts per (level, node,
+time), running sums over time count each row's partners, and no window holds
+more than the distinct times of one node.  The work grows as n log n.
+
+The infinitesimal-jackknife variance is ``sum_k ((A_k - C B_k) / P)^2`` with
+``A_k`` the concordant plus half the tied pairs of row ``k``, ``B_k`` its
+comparable pairs, ``P`` all comparable pairs and ``C`` the concordance.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tteflow.session import checkpoint_root, ship_package
+from tteflow.operators.windows import split_row_number
+from tteflow.session import write_stage
 
-_CELL = T.StructType([
-    T.StructField("b", T.DoubleType()), T.StructField("s", T.DoubleType()),
-    T.StructField("t", T.DoubleType()), T.StructField("d", T.IntegerType()),
-    T.StructField("c", T.LongType()),
-    T.StructField("conc", T.DoubleType()), T.StructField("disc", T.DoubleType()),
-    T.StructField("tied", T.DoubleType()),
-])
 
+def _partners(cells: DataFrame) -> DataFrame:
+    """Add ``conc``, ``disc`` and ``tied`` pairs of one row to every cell.
 
-def _pair_counts(s, t, d, c, s2, t2, d2, c2):
-    """For cells (s,t,d,c) as the earlier event against cells (s2,t2,d2,c2) as later rows.
+    ``cells`` has ``g``, ``rank`` (from 1), ``t``, ``d`` (1 for events) and ``c`` rows.
+    """
+    top = cells.agg(F.max("rank").alias("top")).collect()[0]["top"] or 1
+    # At level 0 rows of equal rank meet; at level k those that first differ in digit k.
+    levels = F.explode(F.sequence(F.lit(0), F.lit(int(top).bit_length()))).alias("level")
+    spread = cells.select("g", "rank", "t", "d", "c", levels).selectExpr(
+        "*", "shiftright(rank, level) AS node",
+        "CASE WHEN level = 0 THEN 0 ELSE shiftright(rank, level - 1) & 1 END AS high")
+    node = ["g", "level", "node"]
+    counts = spread.groupBy(*node, "t").agg(*[
+        F.sum(F.when((F.col("high") == side) & wanted, F.col("c")).otherwise(0)).alias(f"{name}{side}")
+        for side in (0, 1) for name, wanted in (("n", F.lit(True)), ("e", F.col("d") == 1))])
+    whole = Window.partitionBy(*node)
+    so_far = whole.orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    partners = counts.select(*node, "t", "e0", "e1", *[
+        column for side in (0, 1) for column in (
+            # Rows that outlast an event at t: later ones and those censored at t.
+            (F.sum(f"n{side}").over(whole) - F.sum(f"n{side}").over(so_far)
+             + F.col(f"n{side}") - F.col(f"e{side}")).alias(f"later{side}"),
+            (F.sum(f"e{side}").over(so_far) - F.col(f"e{side}")).alias(f"before{side}"))])
+    met = spread.join(partners, [*node, "t"])
+
+    def beaten(side: int):
+        """Partners on ``side`` that outlast this row's event, and events there that this row outlasts."""
+        is_event = F.col("d") == 1
+        return (F.when(is_event, F.col(f"later{side}")).otherwise(0),
+                F.col(f"before{side}") + F.when(is_event, 0).otherwise(F.col(f"e{side}")))
+
+    (low_after, low_before), (high_after, high_before) = beaten(0), beaten(1)
+    apart, high = F.col("level") > 0, F.col("high") == 1
+    return met.groupBy("g", "rank", "t", "d").agg(
+        F.first("c").alias("c"),
+        F.sum(F.when(apart, F.when(high, low_after).otherwise(high_before))).alias("conc"),
+        F.sum(F.when(apart, F.when(high, low_before).otherwise(high_after))).alias("disc"),
+        F.sum(F.when(~apart, low_after + low_before)).alias("tied"),
+    )
+
+
+def concordance_by_group(df: DataFrame, time: str, event: str, score: str, group: str) -> DataFrame:
+    """Concordance within every ``group``, whose rows are never paired with those of another.
 
-    Returns per first-set cell: later rows with lower, higher, equal score
-    (counts per single row of the cell), and per second-set cell the number of
-    earlier events with higher, lower, equal score.
+    Returns ``group``, ``n`` rows, ``events``, the ``concordant``, ``discordant`` and
+    ``tied`` pairs, ``concordance`` and its jackknife ``se``, both null without
+    comparable pairs.  Rows with a null are left out.
     """
-    later = (t2[None, :] > t[:, None]) | ((t2[None, :] == t[:, None]) & (d2[None, :] == 0))
-    later &= (d[:, None] == 1)
-    low = later & (s2[None, :] < s[:, None])
-    high = later & (s2[None, :] > s[:, None])
-    eq = later & (s2[None, :] == s[:, None])
-    w2 = c2[None, :].astype(float)
-    w1 = c[:, None].astype(float)
-    as_first = (np.sum(low * w2, axis=1), np.sum(high * w2, axis=1), np.sum(eq * w2, axis=1))
-    as_second = (np.sum(low * w1, axis=0), np.sum(high * w1, axis=0), np.sum(eq * w1, axis=0))
-    return as_first, as_second
-
-
-def _within_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-    s = pdf["s"].to_numpy(float)
-    t = pdf["t"].to_numpy(float)
-    d = pdf["d"].to_numpy(int)
-    c = pdf["c"].to_numpy(np.int64)
-    conc = np.zeros(len(s)); disc = np.zeros(len(s)); tied = np.zeros(len(s))
-    step = 2048
-    for lo in range(0, len(s), step):
-        sl = slice(lo, lo + step)
-        (f_low, f_high, f_eq), (g_low, g_high, g_eq) = _pair_counts(s[sl], t[sl], d[sl], c[sl], s, t, d, c)
-        # as the earlier event: later lower score is concordant
-        conc[sl] += f_low
-        disc[sl] += f_high
-        tied[sl] += f_eq
-        # as the later row: an earlier event with higher score is concordant
-        conc += g_low
-        disc += g_high
-        tied += g_eq
-    out = pdf[["b", "s", "t", "d", "c"]].copy()
-    out["conc"], out["disc"], out["tied"] = conc, disc, tied
-    return out
-
-
-def _across_buckets(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per (bucket, time, event) cell: pair counts against other buckets."""
-    b = pdf["b"].to_numpy().astype(int)
-    times = np.sort(pdf["t"].unique())
-    ti = np.searchsorted(times, pdf["t"].to_numpy())
-    nb, nt = b.max() + 1, len(times)
-    n_all = np.zeros((nb, nt)); n_cen = np.zeros((nb, nt)); n_ev = np.zeros((nb, nt))
-    cnt = pdf["c"].to_numpy(float)
-    ev = pdf["d"].to_numpy() == 1
-    np.add.at(n_all, (b, ti), cnt)
-    np.add.at(n_cen, (b[~ev], ti[~ev]), cnt[~ev])
-    np.add.at(n_ev, (b[ev], ti[ev]), cnt[ev])
-    # rows strictly after each time, per bucket
-    after = np.flip(np.cumsum(np.flip(n_all, axis=1), axis=1), axis=1) - n_all
-    later = after + n_cen                      # later partners of an event at t
-    below = np.cumsum(later, axis=0) - later   # in lower buckets
-    above = later.sum(axis=0)[None, :] - np.cumsum(later, axis=0)
-    # events strictly before each time, per bucket, and events at the time
-    ev_before = np.cumsum(n_ev, axis=1) - n_ev
-    ev_b_above = ev_before.sum(axis=0)[None, :] - np.cumsum(ev_before, axis=0)
-    ev_b_below = np.cumsum(ev_before, axis=0) - ev_before
-    ev_at_above = n_ev.sum(axis=0)[None, :] - np.cumsum(n_ev, axis=0)
-    ev_at_below = np.cumsum(n_ev, axis=0) - n_ev
-    conc = np.where(ev, below[b, ti], 0.0)
-    disc = np.where(ev, above[b, ti], 0.0)
-    # as the later row: earlier events in higher buckets are concordant
-    conc = conc + ev_b_above[b, ti] + np.where(~ev, ev_at_above[b, ti], 0.0)
-    disc = disc + ev_b_below[b, ti] + np.where(~ev, ev_at_below[b, ti], 0.0)
-    out = pdf[["b", "t", "d"]].copy()
-    out["xconc"], out["xdisc"] = conc, disc
-    return out
-
-
-def concordance(df: DataFrame, time: str, event: str, score: str, buckets: int | None = None) -> DataFrame:
-    """One row: concordant, discordant, tied pairs, concordance and its jackknife SE."""
-    spark = df.sparkSession
-    ship_package(spark)
-    rows = df.where(F.col(time).isNotNull() & F.col(event).isNotNull() & F.col(score).isNotNull())
-    cells = rows.groupBy(
-        F.col(score).cast("double").alias("s"), F.col(time).cast("double").alias("t"),
-        (F.col(event) != 0).cast("int").alias("d"),
-    ).agg(F.count(F.lit(1)).alias("c"))
-    # the reduced cells feed several passes: cut the lineage once
-    checkpoint_root(spark)
-    cells = cells.checkpoint(eager=True)
-    n_cells = cells.count()
-    nb = buckets or int(max(1, min(4096, n_cells // 2000)))
-    if nb > 1:
-        probs = [i / nb for i in range(1, nb)]
-        cuts = cells.agg(F.percentile_approx("s", probs, 10000).alias("q")).collect()[0]["q"]
-        splits = [-float("inf")] + sorted(set(float(x) for x in cuts)) + [float("inf")]
-    else:
-        splits = [-float("inf"), float("inf")]
-    if len(splits) > 2:
-        bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="b").transform(cells)
-    else:
-        bucketed = cells.withColumn("b", F.lit(0.0))
-    within = bucketed.groupBy("b").applyInPandas(_within_bucket, schema=_CELL)
-    grid = bucketed.groupBy("b", "t", "d").agg(F.sum("c").alias("c")).withColumn("_one", F.lit(1))
-    across_schema = T.StructType([
-        T.StructField("b", T.DoubleType()), T.StructField("t", T.DoubleType()),
-        T.StructField("d", T.IntegerType()), T.StructField("xconc", T.DoubleType()),
-        T.StructField("xdisc", T.DoubleType()),
-    ])
-    across = grid.groupBy("_one").applyInPandas(
-        lambda p: _across_buckets(p), schema=across_schema
+    rows = df.select(
+        F.col(group).cast("string").alias("g"), (F.col(score).cast("double") + 0.0).alias("s"),
+        F.col(time).cast("double").alias("t"), (F.col(event) != 0).cast("int").alias("d"),
+    ).dropna()
+    cells = write_stage(rows.groupBy("g", "s", "t", "d").agg(F.count(F.lit(1)).alias("c")), "concordance_cells")
+    ranks = split_row_number(cells.select("g", "s").distinct(), ["g"], ["s"], "rank")
+    ranked = write_stage(cells.join(ranks, ["g", "s"]).select("g", F.col("rank").cast("long").alias("rank"),
+                                                               "t", "d", "c"), "concordance_ranks")
+    agree = F.col("conc") + F.col("tied") / 2
+    pairs = (F.col("conc") + F.col("disc") + F.col("tied")).cast("double")
+    # Every pair is seen from both of its rows.
+    sums = _partners(ranked).groupBy("g").agg(
+        F.sum("c").alias("n"), F.sum(F.col("c") * F.col("d")).alias("events"),
+        *[(F.sum(F.col("c") * F.col(name)) / 2).cast("bigint").alias(full)
+          for name, full in (("conc", "concordant"), ("disc", "discordant"), ("tied", "tied"))],
+        F.sum(F.col("c") * agree * agree).alias("_aa"), F.sum(F.col("c") * agree * pairs).alias("_ab"),
+        F.sum(F.col("c") * pairs * pairs).alias("_bb"),
     )
-    per = within.join(across, ["b", "t", "d"], "left").fillna(0.0, subset=["xconc", "xdisc"])
-    per = per.withColumns({"pc": F.col("conc") + F.col("xconc"), "pd": F.col("disc") + F.col("xdisc")})
-    per = per.checkpoint(eager=True)
-    # each pair is seen once from each member: halve the per-row sums for the totals
-    tot = per.agg(
-        (F.sum(F.col("c") * F.col("pc")) / 2).alias("cc"),
-        (F.sum(F.col("c") * F.col("pd")) / 2).alias("dd"),
-        (F.sum(F.col("c") * F.col("tied")) / 2).alias("tt"),
-    ).collect()[0]
-    cc, dd, tt = float(tot["cc"] or 0), float(tot["dd"] or 0), float(tot["tt"] or 0)
-    pairs = cc + dd + tt
-    cstat = (cc + tt / 2) / pairs if pairs > 0 else None
-    if cstat is None:
-        se = None
-    else:
-        infl = (F.col("pc") + F.col("tied") / 2 - cstat * (F.col("pc") + F.col("pd") + F.col("tied"))) / pairs
-        var = per.agg(F.sum(F.col("c") * infl * infl).alias("v")).collect()[0]["v"]
-        se = float(np.sqrt(var)) if var is not None else None
-    return spark.createDataFrame(
-        [(int(round(cc)), int(round(dd)), int(round(tt)), cstat, se)],
-        "concordant bigint, discordant bigint, tied bigint, concordance double, se double",
+    total = F.col("concordant") + F.col("discordant") + F.col("tied")
+    index = F.when(total > 0, (F.col("concordant") + F.col("tied") / 2) / total)
+    sums = sums.withColumn("_total", total).withColumn("concordance", index)
+    spread = F.col("_aa") - 2 * F.col("concordance") * F.col("_ab") + F.col("concordance") ** 2 * F.col("_bb")
+    return sums.select(
+        F.col("g").alias(group), "n", "events", "concordant", "discordant", "tied", "concordance",
+        (F.sqrt(F.greatest(spread, F.lit(0.0))) / F.col("_total")).alias("se"),
     )
+
+
+def concordance(df: DataFrame, time: str, event: str, score: str) -> DataFrame:
+    """One row: concordant, discordant, tied pairs, concordance and its jackknife SE."""
+    found = concordance_by_group(df.withColumn("_all", F.lit("all")), time, event, score, "_all")
+    return found.select("concordant", "discordant", "tied", "concordance", "se")

@@ -130,8 +130,50 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True).persist()
 
 
+#: Terms of a tie that are added one by one; the others follow from a closed form.
+TIE_TERMS = 32
+
+
+def _tie_sums(s0: np.ndarray, e0: np.ndarray, d: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Efron's sums over the ``d`` tied events of each time, in arrays of one entry per time.
+
+    With ``f = k/d`` and ``A = s0 - f e0`` for ``k = 0..d-1``, returns the sums of
+    ``log A``, ``1/A``, ``f/A``, ``1/A^2``, ``f/A^2`` and ``f^2/A^2``.  As
+    ``A = (e0/d) (a - k)`` with ``a = d s0/e0``, they reduce to sums of ``log m``,
+    ``1/m`` and ``1/m^2`` over ``m = a, a-1, ..., a-d+1``.  The smallest ``TIE_TERMS``
+    values are added directly, the rest by the Euler-Maclaurin formula.
+    """
+    d = d.astype(float)
+    unit = e0 / d
+    a = s0 / unit
+    many = np.maximum(d - TIE_TERMS, 0.0)
+    logs, ones, squares = np.zeros_like(a), np.zeros_like(a), np.zeros_like(a)
+    for j in range(TIE_TERMS):
+        m = a - many - j
+        m = np.where(many + j < d, np.maximum(m, 1e-300), np.inf)
+        inside = np.isfinite(m)
+        logs += np.log(m, where=inside, out=np.zeros_like(m))
+        ones += 1.0 / m
+        squares += 1.0 / (m * m)
+    i = np.where(many > 0)[0]
+    if i.size:
+        top, span = a[i], many[i] - 1.0
+        low = top - span
+        grow = np.log1p(span / low)
+        logs[i] += (top * grow - span + span * np.log(low) + (np.log(top) + np.log(low)) / 2
+                    + (1 / top - 1 / low) / 12 - (top ** -3 - low ** -3) / 360)
+        ones[i] += (grow + (1 / top + 1 / low) / 2 - (top ** -2 - low ** -2) / 12
+                    + (top ** -4 - low ** -4) / 120)
+        squares[i] += (span / (top * low) + (top ** -2 + low ** -2) / 2
+                       - (top ** -3 - low ** -3) / 6 + (top ** -5 - low ** -5) / 30)
+    return (
+        logs + d * np.log(unit), ones / unit, (a * ones - d) / e0, squares / unit ** 2,
+        (a * squares - ones) * d / e0 ** 2, (a * a * squares - 2 * a * ones + d) / e0 ** 2,
+    )
+
+
 def _efron_rows(pdf: pd.DataFrame, p: int, n_cat: int, gammas: dict, tt_active: bool,
-                zph: bool = False) -> pd.DataFrame:
+                zph: str | None = None) -> pd.DataFrame:
     """Log likelihood, score and information of one group from its time table."""
     g = pdf["g"].iloc[0]
     pairs = _pairs(p)
@@ -196,19 +238,7 @@ def _efron_rows(pdf: pd.DataFrame, p: int, n_cat: int, gammas: dict, tt_active:
     for l in range(1, L + 1):
         xev[:, p + l - 1] = D[:, l, 1] * tv
         etaev = etaev + gam[l] * tv * D[:, l, 1]
-    dcount = np.rint(d_tot).astype(np.int64)
-    idx = np.repeat(np.arange(m), dcount)
-    starts = np.repeat(np.cumsum(dcount) - dcount, dcount)
-    k = np.arange(idx.size) - starts
-    frac = k / dcount[idx]
-    A0 = S0[idx] - frac * E0[idx]
-    inv = 1.0 / A0
-    sum_log = np.bincount(idx, np.log(A0), minlength=m)
-    a0 = np.bincount(idx, inv, minlength=m)
-    a1 = np.bincount(idx, frac * inv, minlength=m)
-    b0 = np.bincount(idx, inv * inv, minlength=m)
-    b1 = np.bincount(idx, frac * inv * inv, minlength=m)
-    b2 = np.bincount(idx, frac * frac * inv * inv, minlength=m)
+    sum_log, a0, a1, b0, b1, b2 = _tie_sums(S0, E0, np.rint(d_tot))
     meanw = wev / d_tot
     loglik = float(np.sum(etaev - meanw * sum_log))
     U = np.sum(xev - meanw[:, None] * (S1 * a0[:, None] - E1 * a1[:, None]), axis=0)
@@ -221,11 +251,13 @@ def _efron_rows(pdf: pd.DataFrame, p: int, n_cat: int, gammas: dict, tt_active:
     Imat = info.sum(axis=0)
     ug, ibg, igg = [], [], []
     if zph:
-        # score test of x * g(t), g = 1 - KM(t-), from the per-time score and information
+        # score test of x * g(t) from the per-time score and information
         resid = xev - meanw[:, None] * (S1 * a0[:, None] - E1 * a1[:, None])
-        km_after = np.cumprod(1.0 - d_tot / at_risk)
-        km_before = np.concatenate([[1.0], km_after[:-1]])
-        gt = 1.0 - km_before
+        if zph == "km":
+            km_after = np.cumprod(1.0 - d_tot / at_risk)
+            gt = 1.0 - np.concatenate([[1.0], km_after[:-1]])
+        else:
+            gt = tv
         ug = (gt[:, None] * resid).sum(axis=0).tolist()
         ibg = (gt[:, None, None] * info).sum(axis=0).reshape(-1).tolist()
         igg = ((gt * gt)[:, None, None] * info).sum(axis=0).reshape(-1).tolist()
@@ -337,7 +369,7 @@ class _Design:
         entries = base.withColumnRenamed("tstart", "t").groupBy("g", "c", "t").agg(*entry_cols)
         return exits.unionByName(entries, allowMissingColumns=True).fillna(0.0)
 
-    def evaluate(self, betas: dict[str, np.ndarray], gammas: dict, zph: bool = False) -> dict[str, tuple]:
+    def evaluate(self, betas: dict[str, np.ndarray], gammas: dict, zph: str | None = None) -> dict[str, tuple]:
         p, n_cat, tt_active = self.p, self.n_cat, bool(self.tt)
         mom = self.moments(betas)
         arr = T.ArrayType(T.DoubleType())
@@ -527,16 +559,8 @@ def _robust(design: _Design, fit: CoxFit) -> None:
         G = np.zeros((m, p)); Gd = np.zeros((m, p)); XB = np.zeros((m, p))
         ev = d > 0
         if ev.any():
-            idx = np.repeat(np.arange(m), d)
-            starts = np.repeat(np.cumsum(d) - d, d)
-            k = np.arange(idx.size) - starts
-            frac = k / d[idx]
-            inv = 1.0 / (s0[idx] - frac * e0[idx])
-            a0 = np.bincount(idx, inv, minlength=m)
-            a1 = np.bincount(idx, frac * inv, minlength=m)
-            b0 = np.bincount(idx, inv * inv, minlength=m)
-            b1 = np.bincount(idx, frac * inv * inv, minlength=m)
-            b2 = np.bincount(idx, frac * frac * inv * inv, minlength=m)
+            a0, a1, b0, b1, b2 = (np.zeros(m) for _ in range(5))
+            _, a0[ev], a1[ev], b0[ev], b1[ev], b2[ev] = _tie_sums(s0[ev], e0[ev], d[ev])
             mw = np.where(ev, wev / np.maximum(d, 1), 0.0)
             H = mw * a0
             Hd = mw * (a0 - a1)
@@ -605,32 +629,93 @@ def _robust(design: _Design, fit: CoxFit) -> None:
     hz.unpersist()
 
 
-def linear_predictor(fit: CoxFit, df: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Add ``lp`` = x'b (uncentred) for rows of ``df`` from a single-group fit."""
-    (g, fitg), = fit.groups.items()
-    coef = np.nan_to_num(fitg.coef[: len(terms)])
-    expr = F.lit(0.0)
-    for j, t in enumerate(terms):
-        if coef[j] != 0.0:
-            expr = expr + F.col(t).cast("double") * float(coef[j])
-    return df.withColumn("lp", expr)
+def _estimates(fit: CoxFit) -> dict[str, np.ndarray]:
+    """Coefficients per group, 0 for aliased terms."""
+    return {g: np.nan_to_num(f.coef[: fit.design.p]) for g, f in fit.groups.items()}
+
 
+def scored_subjects(fit: CoxFit) -> DataFrame:
+    """Rows of every fit with their linear predictor: ``g``, ``time``, ``event``, ``lp``.
+
+    ``g`` is the model group.  Terms are centred, which shifts ``lp`` by a constant.
+    """
+    rows = fit.design.scored_rows(_estimates(fit))
+    return rows.select("g", F.col("tstop").alias("time"), F.col("ev").cast("int").alias("event"),
+                       F.col("eta").alias("lp"))
 
-def ph_test(fit: CoxFit, sets: dict[str, list[str]]) -> list[tuple]:
+
+def baseline_hazard(fit: CoxFit) -> DataFrame:
+    """Hazard increment ``h`` at every event time ``t`` of each group ``g``, at centred terms.
+
+    Efron's shares in ties.  Fits with time-varying effects are not supported.
+    """
+    design = fit.design
+    if design.tt:
+        raise ValueError("the baseline hazard is not available with time-varying terms")
+    rows = design.scored_rows(_estimates(fit))
+    leaving = rows.select("g", F.col("tstop").alias("t"), F.col("r").alias("s0"),
+                          (F.col("ev") * F.col("r")).alias("e0"), F.col("ev").alias("d"))
+    if design.has_start:
+        leaving = leaving.union(rows.select("g", "tstart", -F.col("r"), F.lit(0.0), F.lit(0.0)))
+    per_time = leaving.groupBy("g", "t").agg(*[F.sum(c).alias(c) for c in ("s0", "e0", "d")])
+
+    def increments(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("t", ascending=False)
+        pdf["s0"] = pdf["s0"].cumsum()
+        pdf = pdf[pdf["d"] > 0]
+        _, hazard, *_ = _tie_sums(*(pdf[c].to_numpy() for c in ("s0", "e0", "d")))
+        return pd.DataFrame({"g": pdf["g"], "t": pdf["t"], "h": hazard})
+
+    return per_time.groupBy("g").applyInPandas(increments, schema="g string, t double, h double")
+
+
+def standardised_risks(fit: CoxFit, levels: dict[str, str | None], horizons: Sequence[float]) -> DataFrame:
+    """Mean risk by each horizon if every row had the given level of one variable.
+
+    ``levels`` maps a level to its 0/1 term, or to None for the reference.
+    Other terms keep their values.  One row per level and horizon, with ``n``
+    rows and ``risk_pct``; horizons beyond the largest time give none.  For fits
+    of one group.
+    """
+    design = fit.design
+    (group, coef), = _estimates(fit).items()
+    index = {level: design.terms.index(term) for level, term in levels.items() if term}
+    rows = design.scored_rows({group: coef})
+    last = rows.agg(F.max("tstop").alias("t")).collect()[0]["t"]
+    shown = [float(h) for h in horizons if last is not None and h <= last]
+    hazards = baseline_hazard(fit).agg(
+        F.count(F.lit(1)), *[F.sum(F.when(F.col("t") <= h, F.col("h"))) for h in shown]).collect()[0][1:]
+    others = F.col("eta") - sum((F.col(f"x{j}") * float(coef[j]) for j in index.values()), F.lit(0.0))
+    shift = -sum(float(coef[j]) * float(design.means[j]) for j in index.values())
+    cases = [
+        F.struct(F.lit(level).alias("level"), F.lit(h).alias("horizon"),
+                 (-F.expm1(-F.lit(hazard or 0.0) * F.exp(
+                     others + shift + (float(coef[index[level]]) if level in index else 0.0)))).alias("risk"))
+        for level in levels for h, hazard in zip(shown, hazards)]
+    if not cases:
+        return design.spark.createDataFrame([], "level string, horizon double, n bigint, risk_pct double")
+    return rows.select(F.explode(F.array(*cases)).alias("case")).groupBy("case.level", "case.horizon").agg(
+        F.count(F.lit(1)).alias("n"), (100 * F.avg("case.risk")).alias("risk_pct"))
+
+
+def ph_test(fit: CoxFit, sets: dict[str, list[str]], transform: str = "km") -> list[tuple]:
     """Score tests of proportional hazards at the fitted coefficients.
 
-    For each named set of terms, the statistic for adding ``x g(t)`` with
-    ``g(t) = 1 - KM(t-)``: ``U' V^-1 U`` with ``V = I_gg - I_gb I_bb^-1 I_bg``, all
-    from one more pass at the estimate.  Returns ``(group, name, chisq, df)``
+    For each named set of terms, the statistic for adding ``x g(t)``:
+    ``U' V^-1 U`` with ``V = I_gg - I_gb I_bb^-1 I_bg``, all from one more pass at
+    the estimate.  ``g(t)`` is ``1 - KM(t-)`` of the group's rows (``km``) or ``t``
+    itself (``identity``).  Returns ``(group, name, chisq, df)``
     rows; the set ``GLOBAL`` should list every term.
     """
-    design = fit.design
-    p = design.p
-    betas = {g: np.nan_to_num(f.coef[:p]) for g, f in fit.groups.items()}
-    res = design.evaluate(betas, {}, zph=True)
+    if transform not in ("km", "identity"):
+        raise ValueError(f"unknown time transform {transform!r}")
+    p = fit.design.p
+    gammas = {(g, l): float(np.nan_to_num(b)) for g, f in fit.groups.items()
+              for l, b in enumerate(f.coef[p:], start=1)}
+    res = fit.design.evaluate(_estimates(fit), gammas, zph=transform)
     out = []
     for g, (lik, u, imat, ug, ibg, igg) in res.items():
-        act = np.where(fit.groups[g].active[:p])[0]
+        act = np.where(fit.groups[g].active)[0]
         names = fit.groups[g].names
         ibb = imat[np.ix_(act, act)]
         for set_name, terms in sets.items():

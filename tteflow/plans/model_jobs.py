@@ -265,14 +265,12 @@ def finegray_subdistribution_hr(spark: SparkSession, folder: str) -> DataFrame:
 def cox_concordance(spark: SparkSession, folder: str) -> DataFrame:
     """Harrell's concordance of the adjusted composite model's risk score."""
     from tteflow.operators.concordance import concordance
-    from tteflow.operators.cox import linear_predictor
+    from tteflow.operators.cox import scored_subjects
 
     study = _study(spark, folder)
     df, terms = with_terms(composite_subjects(study), ["cohort"] + ADJUSTMENT)
     fit = fit_cox(df, "comp_years", "event", terms)
-    rows = df.dropna(subset=["comp_years", "event", *terms])
-    scored = linear_predictor(fit, rows, terms)
-    return concordance(scored, "comp_years", "event", "lp")
+    return concordance(scored_subjects(fit), "time", "event", "lp")
 
 
 def _term_sets(terms: list[str], variables: list[str]) -> dict[str, list[str]]:
