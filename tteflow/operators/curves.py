@@ -11,6 +11,7 @@ reduced table, never over subject rows.
 * ``curve_at_times``        a step curve read at fixed horizons
 * ``median_times``          median and its limits from a survival curve
 * ``risk_table``            subjects at risk and events before grid points
+* ``event_rates``           events per 100 years at risk, with limits
 * ``aalen_johansen``        cumulative incidence with competing causes
 * ``mean_cumulative``       mean cumulative count of recurrent events
 * ``mean_cumulative_bootstrap`` subject-resampling standard error of it
@@ -25,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Z95 = 1.959963984540054
+# Rounded normal quantile of the limits of rates.
+Z_ROUND = 1.96
 # Tolerance for treating a survival value as exactly one half.
 HALF_TOL = math.sqrt(2.220446049250313e-16)
 
@@ -349,3 +352,24 @@ def _normal_quantile(p: float) -> float:
     from tteflow.functions.stats import normal_quantile
 
     return normal_quantile(p)
+
+
+def event_rates(df: DataFrame, outcome: str, group: str, events: str, years: str, pooled: str = "all") -> DataFrame:
+    """Events per 100 years at risk for each outcome and group, and pooled over groups.
+
+    ``df`` has one row per subject and outcome.  Limits come from the spread
+    between subjects, so repeated events of one subject are not taken as
+    independent; they are null without events.
+    """
+    e, y = F.col(events), F.col(years)
+    sums = {"subjects": F.lit(1), "events": e, "patient_years": y, "_ee": e * e, "_ey": e * y, "_yy": y * y}
+    per_group = df.groupBy(outcome, group).agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+    per_group = per_group.withColumn(group, F.explode(F.array(F.col(group), F.lit(pooled))))
+    out = per_group.groupBy(outcome, group).agg(*[F.sum(name).alias(name) for name in sums])
+    one = F.col("events") / F.col("patient_years")
+    spread = F.greatest(F.col("_ee") - 2 * one * F.col("_ey") + one * one * F.col("_yy"), F.lit(0.0))
+    rate, width = 100 * one, Z_ROUND * F.sqrt(spread) / F.col("events")
+    some = F.col("events") > 0
+    return out.select(
+        outcome, group, "subjects", "events", "patient_years", rate.alias("rate"),
+        F.when(some, rate * F.exp(-width)).alias("conf_low"), F.when(some, rate * F.exp(width)).alias("conf_high"))

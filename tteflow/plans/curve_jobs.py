@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tteflow.operators import curves
-from tteflow.plans.study import Study
+from tteflow.plans.model_jobs import new_grouping
+from tteflow.plans.study import ENDPOINT_YEAR, Study
 from tteflow.session import configure, scratch_path
 from tteflow.sources.csv_io import write_csv
 
@@ -52,6 +53,13 @@ def km_composite_curve(spark: SparkSession, folder: str) -> DataFrame:
     return composite_km(_study(spark, folder)).select(*KM_COLUMNS)
 
 
+def km_composite_by_new_grouping(spark: SparkSession, folder: str) -> DataFrame:
+    """Composite curves by the finer grouping of heart-failure history and ventricular grade."""
+    grouped = new_grouping(_study(spark, folder).endpoints_full()).where(F.col("new_g").isNotNull())
+    curve = curves.kaplan_meier(grouped, "comp_years", "event", group="new_g", pooled=None, group_name="new_g")
+    return curve.select(F.col("new_g").cast("int").alias("new_g"), *KM_COLUMNS[1:])
+
+
 def km_mortality_operations(spark: SparkSession, folder: str) -> DataFrame:
     """Mortality curve over eligible operations; repeated subjects count each time."""
     ops = _study(spark, folder).cohort_full()
@@ -200,3 +208,18 @@ def failure_at_horizons(spark: SparkSession, folder: str) -> DataFrame:
         ((1 - F.col("conf_high")) * 100).alias("pct_low"),
         ((1 - F.col("conf_low")) * 100).alias("pct_high"),
     )
+
+
+def event_rates_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per 100 patient-years by phenotype and pooled, for five outcomes, with limits."""
+    study = _study(spark, folder)
+    admissions = study.hf_admission_sequence().groupBy("scrssn").agg(F.sum("kept").alias("_admissions"))
+    subjects = study.endpoints_full().where((F.col("fupdays") >= 0) & F.col("died").isNotNull())
+    outcomes = {"death": ("died", "fupdays"), "hf_first": ("hf_readmit", "comp_time"),
+                "composite": ("event", "comp_time"), "mi_first": ("mi_readmit", "compete_time"),
+                "hf_all": ("_admissions", "fupdays")}
+    rows = subjects.join(admissions, "scrssn", "left").select("cohort", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("outcome"), F.coalesce(F.col(events), F.lit(0)).cast("bigint").alias("events"),
+                 ((F.col(days) + 1) / ENDPOINT_YEAR).alias("years"))
+        for name, (events, days) in outcomes.items()])).alias("o")).select("cohort", "o.*")
+    return curves.event_rates(rows, "outcome", "cohort", "events", "years")

@@ -11,11 +11,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tteflow.operators.cox import fit_cox
+from tteflow.functions.stats import chisq_sf
+from tteflow.operators.concordance import concordance, concordance_by_group
+from tteflow.operators.cox import CoxFit, fit_cox, scored_subjects, standardised_risks
+from tteflow.operators.cox import ph_test as score_tests
 from tteflow.plans.study import Study
 from tteflow.session import configure, write_stage
 
@@ -95,27 +100,55 @@ def cox_design_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return df.dropna(subset=["time", "event"] + DESIGN_NUMERIC + DUMMIES)
 
 
-def cox_mortality_adjusted(spark: SparkSession, folder: str) -> DataFrame:
-    """Adjusted hazard ratios of all-cause death by phenotype against normal."""
-    study = _study(spark, folder)
+def fit_mortality(study: Study) -> CoxFit:
     df, terms = with_terms(imputed_subjects(study), ["cohort"] + ADJUSTMENT)
-    return cox_table(fit_cox(df, "fupyears", "died", terms), spark)
+    return fit_cox(df, "fupyears", "died", terms)
 
 
-def _composite_fit(spark: SparkSession, folder: str, event: str) -> DataFrame:
-    study = _study(spark, folder)
+def fit_composite(study: Study, event: str = "event") -> CoxFit:
     df, terms = with_terms(composite_subjects(study), ["cohort"] + ADJUSTMENT)
-    return cox_table(fit_cox(df, "comp_years", event, terms), spark)
+    return fit_cox(df, "comp_years", event, terms)
+
+
+def cox_mortality_adjusted(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjusted hazard ratios of all-cause death by phenotype against normal."""
+    return cox_table(fit_mortality(_study(spark, folder)), spark)
 
 
 def cox_composite_adjusted(spark: SparkSession, folder: str) -> DataFrame:
     """Adjusted hazard ratios of heart-failure admission or death by phenotype."""
-    return _composite_fit(spark, folder, "event")
+    return cox_table(fit_composite(_study(spark, folder)), spark)
 
 
 def cox_composite_horizon10(spark: SparkSession, folder: str) -> DataFrame:
     """Adjusted composite hazard ratios with events after ten years censored."""
-    return _composite_fit(spark, folder, "event10")
+    return cox_table(fit_composite(_study(spark, folder), "event10"), spark)
+
+
+def fit_composite_gdmt(study: Study) -> CoxFit:
+    meds = study.medication_flags().select("scrssn", "gdmt")
+    df, terms = with_terms(composite_subjects(study).join(meds, "scrssn", "left"), ["cohort", "gdmt"] + ADJUSTMENT)
+    return fit_cox(df, "comp_years", "event", terms)
+
+
+def cox_composite_gdmt(spark: SparkSession, folder: str) -> DataFrame:
+    """Effect of guideline therapy at discharge on the composite endpoint, over all phenotypes."""
+    return cox_table(fit_composite_gdmt(_study(spark, folder)), spark)
+
+
+def adjusted_risk_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent dead or admitted for heart failure by 1, 5 and 10 years if all had one phenotype.
+
+    Averages the adjusted composite model's risk over all its subjects, whose
+    other covariates stay as they are; ``risk_diff`` is the distance to normal.
+    """
+    reference, others = CATEGORICAL["cohort"]
+    levels = {reference: None} | {level: f"cohort{level}" for level in others}
+    risks = standardised_risks(fit_composite(_study(spark, folder)), levels, [1.0, 5.0, 10.0])
+    risks = write_stage(risks, "adjusted_risks")
+    normal = risks.where(F.col("level") == reference).select("horizon", F.col("risk_pct").alias("_normal"))
+    return risks.join(normal, "horizon").select(
+        F.col("level").alias("cohort"), "horizon", "n", "risk_pct", (F.col("risk_pct") - F.col("_normal")).alias("risk_diff"))
 
 
 def split_episodes(df: DataFrame, time: str, event: str, cut: float,
@@ -148,13 +181,15 @@ def composite_episode_split(spark: SparkSession, folder: str, cut: float = 5.0)
     )
 
 
-def cox_period_specific(spark: SparkSession, folder: str, cut: float = 5.0) -> DataFrame:
-    """Adjusted composite hazard ratios fitted before and after ``cut`` years."""
-    study = _study(spark, folder)
+def fit_periods(study: Study, cut: float = 5.0) -> CoxFit:
     df, terms = with_terms(composite_subjects(study), ["cohort"] + ADJUSTMENT)
     ep = split_episodes(df, "comp_years", "event", cut, keep=terms)
-    fit = fit_cox(ep, "tstop", "event", terms, start="tstart", by="period")
-    return cox_table(fit, spark, group_col="period").withColumn(
+    return fit_cox(ep, "tstop", "event", terms, start="tstart", by="period")
+
+
+def cox_period_specific(spark: SparkSession, folder: str, cut: float = 5.0) -> DataFrame:
+    """Adjusted composite hazard ratios fitted before and after ``cut`` years."""
+    return cox_table(fit_periods(_study(spark, folder), cut), spark, group_col="period").withColumn(
         "period", F.col("period").cast("int")
     ).select("period", *COX_COLUMNS)
 
@@ -169,15 +204,17 @@ def cox_time_varying_cohort(spark: SparkSession, folder: str, cut: float = 5.0)
     return cox_table(fit, spark)
 
 
-def cox_gdmt_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    """Effect of guideline therapy on the composite endpoint within each HF phenotype."""
-    study = _study(spark, folder)
+def fit_gdmt_by_cohort(study: Study) -> CoxFit:
     meds = study.medication_flags().select("scrssn", "gdmt")
     base = composite_subjects(study).join(meds, "scrssn", "left")
     base = base.where(F.col("cohort").isin("hfpef", "hfmef", "hfref"))
     df, terms = with_terms(base, ["gdmt"] + ADJUSTMENT)
-    fit = fit_cox(df, "comp_years", "event", terms, by="cohort")
-    return cox_table(fit, spark, group_col="cohort")
+    return fit_cox(df, "comp_years", "event", terms, by="cohort")
+
+
+def cox_gdmt_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Effect of guideline therapy on the composite endpoint within each HF phenotype."""
+    return cox_table(fit_gdmt_by_cohort(_study(spark, folder)), spark, group_col="cohort")
 
 
 def new_grouping(df: DataFrame) -> DataFrame:
@@ -196,13 +233,16 @@ def new_grouping(df: DataFrame) -> DataFrame:
     return df.withColumn("new_g", recode(rules).cast("int"))
 
 
-def cox_new_grouping(spark: SparkSession, folder: str) -> DataFrame:
-    """Composite hazard ratios for the finer history-and-grade grouping (no imputation)."""
-    study = _study(spark, folder)
+def fit_new_grouping(study: Study) -> CoxFit:
     base = new_grouping(study.endpoints_full())
     cats = {"new_g": ("0", ["1", "2", "3", "4", "5"]), "race_mod": CATEGORICAL["race_mod"]}
     df, terms = with_terms(base, ["new_g"] + ADJUSTMENT, categorical=cats)
-    return cox_table(fit_cox(df, "comp_years", "event", terms), spark)
+    return fit_cox(df, "comp_years", "event", terms)
+
+
+def cox_new_grouping(spark: SparkSession, folder: str) -> DataFrame:
+    """Composite hazard ratios for the finer history-and-grade grouping (no imputation)."""
+    return cox_table(fit_new_grouping(_study(spark, folder)), spark)
 
 
 def sensitivity_subsets(subjects: DataFrame) -> DataFrame:
@@ -215,13 +255,68 @@ def sensitivity_subsets(subjects: DataFrame) -> DataFrame:
     return lvedp.unionByName(three)
 
 
+def fit_sensitivity_subsets(study: Study) -> CoxFit:
+    subsets = sensitivity_subsets(imputed_subjects(study))
+    df, terms = with_terms(subsets, ["cohort"] + ADJUSTMENT)
+    return fit_cox(df, "fupyears", "died", terms, by="subset")
+
+
 def cox_sensitivity_subsets(spark: SparkSession, folder: str) -> DataFrame:
     """Adjusted mortality hazard ratios refitted on the sensitivity subsets."""
+    return cox_table(fit_sensitivity_subsets(_study(spark, folder)), spark, group_col="subset")
+
+
+def fit_mortality_spline_age(study: Study) -> CoxFit:
+    """Mortality model without the preserved-fraction group, with age as a natural spline."""
+    base = study.subjects_full().where(F.col("cohort").isin("normal", "hfmef", "hfref"))
+    df, spline = with_splines(base.fillna({c: IMPUTE[c] for c in ("obese", "ckd", "pvd", "anemia")}), ["age"])
+    cats = CATEGORICAL | {"cohort": ("normal", ["hfmef", "hfref"])}
+    others = ["obese" if v == "bmi" else v for v in ADJUSTMENT if v != "age"]
+    df, terms = with_terms(df, ["cohort"] + others, categorical=cats)
+    return fit_cox(df, "fupyears", "died", terms + spline)
+
+
+def cox_mortality_spline_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjusted mortality hazard ratios without the preserved-fraction group; the effect of age bends.
+
+    The spline of age is one row with a joint Wald test.
+    """
+    fit = fit_mortality_spline_age(_study(spark, folder))
+    model = fit.groups["all"]
+    bends = [j for j, name in enumerate(model.names) if name.startswith("age_ns") and model.active[j]]
+    b = model.coef[bends]
+    chisq = float(b @ np.linalg.solve(model.var[np.ix_(bends, bends)], b)) if bends else None
+    p = chisq_sf(chisq, len(bends)) if bends else None
+    table = cox_table(fit, spark)
+    is_age = F.col("term").startswith("age_ns")
+
+    def joint(value, column: str) -> Column:
+        return F.when(is_age, F.lit(value)).otherwise(F.col(column))
+
+    return table.where(~is_age | (F.col("term") == "age_ns1")).select(
+        F.when(is_age, "age").otherwise(F.col("term")).alias("term"),
+        F.when(is_age, len(bends)).otherwise(1).cast("int").alias("df"),
+        *[F.when(~is_age, F.col(c)).alias(c) for c in ("coef", "exp_coef", "se")],
+        F.when(is_age, F.lit(chisq)).otherwise(F.col("z") * F.col("z")).cast("double").alias("chisq"),
+        joint(p, "p").cast("double").alias("p"),
+        *[F.when(~is_age, F.col(c)).alias(c) for c in ("conf_low", "conf_high")],
+        "n", "events", "loglik_ratio", "wald", "score")
+
+
+def recurrent_hf_rate_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjusted rate ratios of all heart-failure admissions by phenotype, repeated ones included.
+
+    Each subject's intervals count as one cluster, so its admissions are not
+    taken as independent.
+    """
     study = _study(spark, folder)
-    subsets = sensitivity_subsets(imputed_subjects(study))
-    df, terms = with_terms(subsets, ["cohort"] + ADJUSTMENT)
-    fit = fit_cox(df, "fupyears", "died", terms, by="subset")
-    return cox_table(fit, spark, group_col="subset")
+    covariates = imputed_subjects(study).select("scrssn", *ADJUSTMENT)
+    df, terms = with_terms(study.recurrent_intervals().join(covariates, "scrssn"), ["cohort"] + ADJUSTMENT)
+    fit = fit_cox(df, "tstop", "chf", terms, start="tstart", cluster="scrssn")
+    subjects = fit.design.rows.agg(F.countDistinct("cl")).collect()[0][0]
+    return fit.table(spark, robust=True).select(
+        "term", "coef", "exp_coef", "se", "se_robust", "z", "p", "conf_low", "conf_high",
+        F.lit(subjects).cast("bigint").alias("n"), F.col("events").cast("bigint").alias("events"))
 
 
 def cause_specific_mi_cox(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,13 +359,31 @@ def finegray_subdistribution_hr(spark: SparkSession, folder: str) -> DataFrame:
 
 def cox_concordance(spark: SparkSession, folder: str) -> DataFrame:
     """Harrell's concordance of the adjusted composite model's risk score."""
-    from tteflow.operators.concordance import concordance
-    from tteflow.operators.cox import scored_subjects
+    return concordance(scored_subjects(fit_composite(_study(spark, folder))), "time", "event", "lp")
+
+
+def cox_concordance_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Concordance of the composite models before and after five years."""
+    scored = scored_subjects(fit_periods(_study(spark, folder)))
+    return concordance_by_group(scored, "time", "event", "lp", "g").select(
+        F.col("g").cast("int").alias("period"), "n", "events", "concordant", "discordant", "tied", "concordance", "se")
+
 
+def cox_concordance_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Concordance of each fitted model, to compare how well they rank subjects by risk."""
     study = _study(spark, folder)
-    df, terms = with_terms(composite_subjects(study), ["cohort"] + ADJUSTMENT)
-    fit = fit_cox(df, "comp_years", "event", terms)
-    return concordance(scored_subjects(fit), "time", "event", "lp")
+    subset = scored_subjects(fit_sensitivity_subsets(study)).where(F.col("g") == "lvedp")
+    scored = [
+        subset.withColumn("g", F.lit("mortality_lvedp")),
+        scored_subjects(fit_gdmt_by_cohort(study)).withColumn("g", F.concat(F.lit("gdmt_"), "g")),
+    ] + [scored_subjects(fit).withColumn("g", F.lit(model)) for model, fit in (
+        ("mortality", fit_mortality(study)),
+        ("mortality_spline_age", fit_mortality_spline_age(study)),
+        ("composite_horizon10", fit_composite(study, "event10")),
+        ("composite_new_grouping", fit_new_grouping(study)),
+        ("composite_gdmt", fit_composite_gdmt(study)),
+    )]
+    return concordance_by_group(reduce(DataFrame.union, scored), "time", "event", "lp", "g").withColumnRenamed("g", "model")
 
 
 def _term_sets(terms: list[str], variables: list[str]) -> dict[str, list[str]]:
@@ -284,25 +397,36 @@ def _term_sets(terms: list[str], variables: list[str]) -> dict[str, list[str]]:
     return sets
 
 
+def _ph_rows(fit: CoxFit, transform: str = "km") -> list[tuple]:
+    """Score tests per variable of the adjusted models: group, variable, chisq, df, p."""
+    variables = ["cohort"] + ADJUSTMENT
+    return [(group, name, stat, int(dof), chisq_sf(stat, dof) if stat is not None and dof > 0 else None)
+            for group, name, stat, dof in score_tests(fit, _term_sets(fit.terms, variables), transform)]
+
+
 def ph_test(spark: SparkSession, folder: str) -> DataFrame:
     """Proportional-hazards score tests per variable and globally for the adjusted models."""
-    from tteflow.functions.stats import chisq_sf
-    from tteflow.operators.cox import ph_test as zph
-
     study = _study(spark, folder)
-    variables = ["cohort"] + ADJUSTMENT
-    rows = []
-    mort, terms = with_terms(imputed_subjects(study), variables)
-    comp, _ = with_terms(composite_subjects(study), variables)
-    for model, df, time, event in (("mortality", mort, "fupyears", "died"),
-                                   ("composite", comp, "comp_years", "event")):
-        fit = fit_cox(df, time, event, terms)
-        for _, name, stat, dof in zph(fit, _term_sets(terms, variables)):
-            p = chisq_sf(stat, dof) if stat is not None and dof > 0 else None
-            rows.append((model, name, stat, int(dof), p))
+    rows = [(model, *row[1:]) for model, fit in (("mortality", fit_mortality(study)), ("composite", fit_composite(study)))
+            for row in _ph_rows(fit)]
     return spark.createDataFrame(rows, "model string, term string, chisq double, df int, p double")
 
 
+def ph_test_composite_fits(spark: SparkSession, folder: str) -> DataFrame:
+    """Proportional-hazards tests of the ten-year and period-specific composite models.
+
+    Effects may drift with the Kaplan-Meier share of events so far or, for the
+    first period, with plain time.
+    """
+    study = _study(spark, folder)
+    periods = fit_periods(study)
+    rows = [("horizon10", "km", *row[1:]) for row in _ph_rows(fit_composite(study, "event10"))]
+    rows += [(f"period{row[0]}", "km", *row[1:]) for row in _ph_rows(periods)]
+    rows += [("period1", "identity", *row[1:]) for row in _ph_rows(periods, "identity") if row[0] == "1"]
+    return spark.createDataFrame(
+        rows, "model string, transform string, term string, chisq double, df int, p double")
+
+
 SPLINE_VARIABLES = ["age", "bmi", "cr"]
 FLEX_OTHER = ["pvd", "smoking", "diabetes", "priorstroke", "prior_mi", "priorpci", "anemia",
               "race_mod", "afib", "copd"]
