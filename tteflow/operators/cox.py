@@ -1,19 +1,20 @@
 """Cox proportional-hazards regression as an iterated Spark job.
 
-A fit never collects subject rows.  Each Newton step is one Spark job:
-
-1. executors compute ``r = w exp(x'b)`` per row and reduce rows to moment
-   sums per ``(group, category, time)`` -- ``sum r``, ``sum r x``,
-   ``sum r x x'`` for rows leaving the risk set at their stop time (and,
-   with entry times, the same with a minus sign at their start time), plus
-   the sums over events.  Spark combines these map-side before the shuffle,
-   so the shuffled volume is bounded by the number of distinct times, not
-   by the number of rows;
-2. a grouped pandas step per model group turns that reduced table into
-   risk-set sums (reverse running sums over time) and Efron's tie
-   correction, and returns one row: log partial likelihood, score vector
-   and information matrix;
-3. the driver solves the small ``p x p`` system for the next coefficients.
+A fit never collects subject rows.  Each Newton step takes two passes:
+
+1. executors compute ``r = w exp(x'b)`` per row and reduce rows to sums per
+   ``(group, category, time)`` -- ``sum r`` and ``sum r x`` of rows leaving the
+   risk set at their stop time (with entry times, minus the same at their start
+   time), plus the sums over events.  Spark combines these map-side, so the
+   shuffle is bounded by the number of distinct times, not of rows.  A grouped
+   pandas step turns them into risk-set sums (reverse running sums over time)
+   with Efron's tie correction: log partial likelihood, score vector, and the
+   cumulative hazard at every time;
+2. second moments are needed only in total.  A row adds ``x x'`` times ``r``
+   times the hazard it was exposed to, so rows meet the hazards of their own
+   times in a join, and each task adds up one small matrix per group.
+
+The driver solves the small ``p x p`` system for the next coefficients.
 
 Time-varying effects ``x * t`` of 0/1 terms (``tt``) are handled without
 expanding rows: rows are reduced per category of those terms and each
@@ -172,99 +173,88 @@ def _tie_sums(s0: np.ndarray, e0: np.ndarray, d: np.ndarray) -> tuple[np.ndarray
     )
 
 
-def _efron_rows(pdf: pd.DataFrame, p: int, n_cat: int, gammas: dict, tt_active: bool,
-                zph: str | None = None) -> pd.DataFrame:
-    """Log likelihood, score and information of one group from its time table."""
-    g = pdf["g"].iloc[0]
-    pairs = _pairs(p)
-    pdf = pdf.groupby(["c", "t"], as_index=False).sum(numeric_only=True)
-    times = np.sort(pdf["t"].unique())
-    nt = len(times)
-    ti = np.searchsorted(times, pdf["t"].to_numpy())
+#: Sums over all times of a group, then the hazards of one (category, time) for each power of g(t).
+_STEP_SCHEMA = (
+    "g string, c int, t double, loglik double, u array<double>, ug array<double>, info array<double>, "
+    + ", ".join(f"cum{k} double, tie{k} double" for k in range(3)))
+
+
+def _efron_rows(pdf: pd.DataFrame, p: int, n_cat: int, gammas: dict, zph: str | None = None) -> pd.DataFrame:
+    """Hazards of one group at every time, from its first-order sums.
+
+    ``cum`` is the cumulative hazard up to and including the time, ``tie`` the part of
+    the time's own hazard that Efron's correction takes from rows with an event there;
+    their numbers 1 and 2 (with ``zph``) weigh each event time by ``g(t)`` and its
+    square.  The first row also carries the log likelihood, the score, the score weighted
+    by ``g(t)``, and the information (per power of ``g(t)``) but for the ``x x'`` sums.
+    """
+    group = pdf["g"].iloc[0]
+    times, ti = np.unique(pdf["t"].to_numpy(), return_inverse=True)
     ci = pdf["c"].to_numpy().astype(int)
 
-    def grid(cols):
-        out = np.zeros((nt, n_cat, len(cols)))
-        vals = pdf[cols].to_numpy(dtype=float)
-        np.add.at(out, (ti, ci), vals)
+    def grid(*cols):
+        out = np.zeros((len(times), n_cat, len(cols)))
+        np.add.at(out, (ti, ci), pdf[list(cols)].to_numpy(dtype=float))
         return out
 
-    s1c = [f"s1_{j}" for j in range(p)]
-    s2c = [f"s2_{j}_{k}" for j, k in pairs]
-    e1c = [f"e1_{j}" for j in range(p)]
-    e2c = [f"e2_{j}_{k}" for j, k in pairs]
-    xec = [f"xev_{j}" for j in range(p)]
-    S = grid(["s0"] + s1c + s2c)
-    E = grid(["e0"] + e1c + e2c)
-    at_risk = np.flip(np.cumsum(np.flip(grid(["n0"])[:, :, 0].sum(axis=1))))
-    D = grid(["d", "wev", "etaev"] + xec)
-    # risk sets: reverse running sums over time, per category
-    S = np.flip(np.cumsum(np.flip(S, axis=0), axis=0), axis=0)
-    d_tot = D[:, :, 0].sum(axis=1)
-    ev = d_tot > 0
-    S, E, D, tv = S[ev], E[ev], D[ev], times[ev]
-    d_tot = d_tot[ev]
-    at_risk = at_risk[ev]
-    L = n_cat - 1 if tt_active else 0
-    P = p + L
-    gam = np.array([0.0] + [gammas.get((g, l), 0.0) for l in range(1, n_cat)]) if tt_active else np.zeros(n_cat)
-    f = np.exp(np.outer(tv, gam))  # [T, C]
-    m = len(tv)
-
-    def full(A):
-        a0 = (f * A[:, :, 0]).sum(axis=1)
-        a1 = np.zeros((m, P))
-        a1[:, :p] = np.einsum("tc,tcj->tj", f, A[:, :, 1:1 + p])
-        a2 = np.zeros((m, P, P))
-        base = np.einsum("tc,tcq->tq", f, A[:, :, 1 + p:])
-        for q, (j, k) in enumerate(pairs):
-            a2[:, j, k] = base[:, q]
-            a2[:, k, j] = base[:, q]
-        for l in range(1, L + 1):
+    def at_risk(sums):
+        return np.flip(np.cumsum(np.flip(sums, axis=0), axis=0), axis=0)
+
+    first = range(p)
+    D = grid("d", "wev", "etaev", *[f"xev_{j}" for j in first])
+    event = D[:, :, 0].sum(axis=1) > 0
+    S = at_risk(grid("s0", *[f"s1_{j}" for j in first]))[event]
+    E = grid("e0", *[f"e1_{j}" for j in first])[event]
+    n_risk = at_risk(grid("n0").sum(axis=(1, 2)))[event]
+    D, tv = D[event], times[event]
+    m, P = len(tv), p + n_cat - 1
+    gam = np.array([0.0] + [gammas.get((group, l), 0.0) for l in range(1, n_cat)])
+    f = np.exp(np.outer(tv, gam))
+
+    def moments(A):
+        """Sums over categories of 1, z and (for pairs with a time effect) z z', z = (x, t by category)."""
+        by_cat = f[:, :, None] * A
+        a1, a2 = np.zeros((m, P)), np.zeros((m, P, P))
+        a1[:, :p] = by_cat[:, :, 1:].sum(axis=1)
+        for l in range(1, n_cat):
             col = p + l - 1
-            fl = f[:, l]
-            a1[:, col] = fl * tv * A[:, l, 0]
-            a2[:, :p, col] = (fl * tv)[:, None] * A[:, l, 1:1 + p]
-            a2[:, col, :p] = a2[:, :p, col]
-            a2[:, col, col] = fl * tv * tv * A[:, l, 0]
-        return a0, a1, a2
-
-    S0, S1, S2 = full(S)
-    E0, E1, E2 = full(E)
-    wev = D[:, :, 1].sum(axis=1)
-    etaev = D[:, :, 2].sum(axis=1)
-    xev = np.zeros((m, P))
-    xev[:, :p] = D[:, :, 3:3 + p].sum(axis=1)
-    for l in range(1, L + 1):
-        xev[:, p + l - 1] = D[:, l, 1] * tv
-        etaev = etaev + gam[l] * tv * D[:, l, 1]
-    sum_log, a0, a1, b0, b1, b2 = _tie_sums(S0, E0, np.rint(d_tot))
-    meanw = wev / d_tot
-    loglik = float(np.sum(etaev - meanw * sum_log))
-    U = np.sum(xev - meanw[:, None] * (S1 * a0[:, None] - E1 * a1[:, None]), axis=0)
-    outer = (
-        np.einsum("tj,tk->tjk", S1, S1) * b0[:, None, None]
-        - (np.einsum("tj,tk->tjk", S1, E1) + np.einsum("tj,tk->tjk", E1, S1)) * b1[:, None, None]
-        + np.einsum("tj,tk->tjk", E1, E1) * b2[:, None, None]
-    )
-    info = meanw[:, None, None] * (S2 * a0[:, None, None] - E2 * a1[:, None, None] - outer)
-    Imat = info.sum(axis=0)
-    ug, ibg, igg = [], [], []
+            a1[:, col] = tv * by_cat[:, l, 0]
+            a2[:, :p, col] = a2[:, col, :p] = tv[:, None] * by_cat[:, l, 1:]
+            a2[:, col, col] = tv * a1[:, col]
+        return by_cat[:, :, 0].sum(axis=1), a1, a2
+
+    S0, S1, S2 = moments(S)
+    E0, E1, E2 = moments(E)
+    d, wev, etaev = D[:, :, :3].sum(axis=1).T
+    xev = np.concatenate([D[:, :, 3:].sum(axis=1), tv[:, None] * D[:, 1:, 1]], axis=1)
+    etaev = etaev + tv * (D[:, :, 1] @ gam)
+    sum_log, a0, a1, b0, b1, b2 = _tie_sums(S0, E0, np.rint(d))
+    meanw = wev / d
+    resid = xev - meanw[:, None] * (S1 * a0[:, None] - E1 * a1[:, None])
+    powers = [np.ones(m)]
     if zph:
-        # score test of x * g(t) from the per-time score and information
-        resid = xev - meanw[:, None] * (S1 * a0[:, None] - E1 * a1[:, None])
+        gt = tv
         if zph == "km":
-            km_after = np.cumprod(1.0 - d_tot / at_risk)
-            gt = 1.0 - np.concatenate([[1.0], km_after[:-1]])
-        else:
-            gt = tv
-        ug = (gt[:, None] * resid).sum(axis=0).tolist()
-        ibg = (gt[:, None, None] * info).sum(axis=0).reshape(-1).tolist()
-        igg = ((gt * gt)[:, None, None] * info).sum(axis=0).reshape(-1).tolist()
-    return pd.DataFrame({
-        "g": [g], "loglik": [loglik], "u": [U.tolist()], "imat": [Imat.reshape(-1).tolist()],
-        "ug": [ug], "ibg": [ibg], "igg": [igg],
-    })
+            gt = 1.0 - np.concatenate([[1.0], np.cumprod(1.0 - d / n_risk)])[:m]
+        powers += [gt, gt * gt]
+    out = pdf[["g", "c", "t"]].copy()
+    info = []
+    for k, power in enumerate(powers):
+        w = meanw * power
+        cross = (S1 * (w * b1)[:, None]).T @ E1
+        info.append(np.einsum("t,tjk->jk", w * a0, S2) - np.einsum("t,tjk->jk", w * a1, E2)
+                    - (S1 * (w * b0)[:, None]).T @ S1 + cross + cross.T - (E1 * (w * b2)[:, None]).T @ E1)
+        cum, tie = np.zeros((len(times), n_cat)), np.zeros((len(times), n_cat))
+        cum[event] = f * (w * a0)[:, None]
+        tie[event] = f * (w * a1)[:, None]
+        out[f"cum{k}"] = np.cumsum(cum, axis=0)[ti, ci]
+        out[f"tie{k}"] = tie[ti, ci]
+    head = {"loglik": float(np.sum(etaev - meanw * sum_log)), "u": resid.sum(axis=0),
+            "ug": powers[-2 if zph else 0] @ resid, "info": np.concatenate([i.reshape(-1) for i in info])}
+    for name, value in head.items():
+        out[name] = [value] + [None] * (len(out) - 1)
+    columns = [column.split()[0] for column in _STEP_SCHEMA.split(", ")]
+    return out.reindex(columns=columns)
 
 
 class _Design:
@@ -342,55 +332,79 @@ class _Design:
                                *[f"x{j}" for j in range(p)], f"{eta} AS eta")
         return rows.selectExpr("*", "w * exp(eta) AS r")
 
-    def _moment_columns(self):
-        """Aggregate expressions of the moment sums, built once per design."""
-        if getattr(self, "_cols", None) is None:
-            p = self.p
-            s_exprs = ["sum(CAST(1 AS DOUBLE)) AS n0", "sum(r) AS s0"] + [f"sum(r * x{j}) AS s1_{j}" for j in range(p)]
-            s_exprs += [f"sum(r * x{j} * x{k}) AS s2_{j}_{k}" for j, k in _pairs(p)]
-            e_exprs = ["sum(ev * r) AS e0"] + [f"sum(ev * r * x{j}) AS e1_{j}" for j in range(p)]
-            e_exprs += [f"sum(ev * r * x{j} * x{k}) AS e2_{j}_{k}" for j, k in _pairs(p)]
-            d_exprs = ["sum(ev) AS d", "sum(ev * w) AS wev", "sum(ev * w * eta) AS etaev"]
-            d_exprs += [f"sum(ev * w * x{j}) AS xev_{j}" for j in range(p)]
-            neg = [f"-{e.split(' AS ')[0]} AS {e.split(' AS ')[1]}" for e in s_exprs]
-            self._cols = (
-                [F.expr(e) for e in s_exprs + e_exprs + d_exprs],
-                [F.expr(e) for e in neg],
-            )
-        return self._cols
-
     def moments(self, betas: dict[str, np.ndarray]) -> DataFrame:
-        """Moment sums per (group, category, time) at coefficients ``betas``."""
-        exit_cols, entry_cols = self._moment_columns()
-        base = self.scored_rows(betas)
-        exits = base.withColumnRenamed("tstop", "t").groupBy("g", "c", "t").agg(*exit_cols)
-        if not self.has_start:
-            return exits
-        entries = base.withColumnRenamed("tstart", "t").groupBy("g", "c", "t").agg(*entry_cols)
-        return exits.unionByName(entries, allowMissingColumns=True).fillna(0.0)
+        """First-order sums per (group, category, time) at coefficients ``betas``.
+
+        With entry times a row counts twice: at its stop time, and with a minus sign
+        and no event at its start time.
+        """
+        rows = self.scored_rows(betas)
+        terms = [f"x{j}" for j in range(self.p)]
+        ends = ["struct(tstop AS t, 1D AS side, ev)"]
+        if self.has_start:
+            ends.append("struct(tstart AS t, -1D AS side, 0D AS ev)")
+        rows = rows.selectExpr("g", "c", "w", "eta", "r", *terms, f"inline(array({', '.join(ends)}))")
+        sums = {"n0": "side", "s0": "side * r", "e0": "ev * r", "d": "ev", "wev": "ev * w", "etaev": "ev * w * eta"}
+        for j, x in enumerate(terms):
+            sums |= {f"s1_{j}": f"side * r * {x}", f"e1_{j}": f"ev * r * {x}", f"xev_{j}": f"ev * w * {x}"}
+        return rows.groupBy("g", "c", "t").agg(*[F.expr(f"sum({v}) AS {name}") for name, v in sums.items()])
+
+    def second_moments(self, betas: dict[str, np.ndarray], hazards: DataFrame, powers: int) -> dict[str, np.ndarray]:
+        """Per group and power of ``g(t)``: sum over rows of ``x x'`` times ``r`` times the hazard met."""
+        p = self.p
+        terms = [f"x{j}" for j in range(p)]
+        met = [f"m{k}" for k in range(powers)]
+        rows = self.scored_rows(betas)
+        at_stop = hazards.selectExpr("g", "c", "t AS tstop", *[f"cum{k}" for k in range(powers)],
+                                     *[f"tie{k}" for k in range(powers)])
+        rows = rows.join(at_stop, ["g", "c", "tstop"])
+        before = ["0D"] * powers
+        if self.has_start:
+            at_start = hazards.selectExpr("g", "c", "t AS tstart", *[f"cum{k} AS before{k}" for k in range(powers)])
+            rows = rows.join(at_start, ["g", "c", "tstart"])
+            before = [f"before{k}" for k in range(powers)]
+        rows = rows.selectExpr("g", *terms, *[
+            f"r * (cum{k} - {before[k]} - ev * tie{k}) AS {met[k]}" for k in range(powers)])
+
+        def add_up(batches):
+            total = {}
+            for pdf in batches:
+                for g, part in pdf.groupby("g"):
+                    x = part[terms].to_numpy()
+                    sums = np.stack([(x * part[[name]].to_numpy()).T @ x for name in met])
+                    total[g] = total.get(g, 0.0) + sums
+            for g, sums in total.items():
+                yield pd.DataFrame({"g": g, "i": np.arange(sums.size), "v": sums.reshape(-1)})
+
+        parts = rows.mapInPandas(add_up, "g string, i int, v double")
+        out = {g: np.zeros(powers * p * p) for g in self.groups}
+        for r in parts.groupBy("g", "i").agg(F.sum("v").alias("v")).collect():
+            out[r["g"]][r["i"]] = r["v"]
+        return {g: v.reshape(powers, p, p) for g, v in out.items()}
 
     def evaluate(self, betas: dict[str, np.ndarray], gammas: dict, zph: str | None = None) -> dict[str, tuple]:
-        p, n_cat, tt_active = self.p, self.n_cat, bool(self.tt)
-        mom = self.moments(betas)
-        arr = T.ArrayType(T.DoubleType())
-        out_schema = T.StructType([
-            T.StructField("g", T.StringType()), T.StructField("loglik", T.DoubleType()),
-            T.StructField("u", arr), T.StructField("imat", arr),
-            T.StructField("ug", arr), T.StructField("ibg", arr), T.StructField("igg", arr),
-        ])
+        """Log likelihood, score and information per group.
 
-        def step(pdf: pd.DataFrame) -> pd.DataFrame:
-            return _efron_rows(pdf, p, n_cat, gammas, tt_active, zph)
+        With ``zph`` also the score weighted by ``g(t)`` and the information weighted by
+        ``g(t)`` and by its square.
+        """
+        p, n_cat = self.p, self.n_cat
+        P, powers = p + n_cat - 1, 3 if zph else 1
 
-        res = mom.groupBy("g").applyInPandas(step, schema=out_schema).collect()
-        P = p + (n_cat - 1 if tt_active else 0)
-        out = {}
-        for r in res:
-            item = (r["loglik"], np.array(r["u"], dtype=float), np.array(r["imat"], dtype=float).reshape(P, P))
+        def step(pdf: pd.DataFrame) -> pd.DataFrame:
+            return _efron_rows(pdf, p, n_cat, gammas, zph)
+
+        hazards = self.moments(betas).groupBy("g").applyInPandas(step, schema=_STEP_SCHEMA).persist()
+        heads = hazards.where("loglik IS NOT NULL").select("g", "loglik", "u", "ug", "info").collect()
+        second = self.second_moments(betas, hazards, powers)
+        hazards.unpersist()
+        out = {g: (None, np.zeros(P), np.full((P, P), np.nan)) for g in self.groups}
+        for r in heads:
+            info = np.array(r["info"], dtype=float).reshape(powers, P, P)
+            info[:, :p, :p] += second[r["g"]]
+            out[r["g"]] = (r["loglik"], np.array(r["u"], dtype=float), info[0])
             if zph:
-                item = item + (np.array(r["ug"], dtype=float), np.array(r["ibg"], dtype=float).reshape(P, P),
-                               np.array(r["igg"], dtype=float).reshape(P, P))
-            out[r["g"]] = item
+                out[r["g"]] += (np.array(r["ug"], dtype=float), info[1], info[2])
         return out
 
 
