@@ -29,14 +29,14 @@ from tteflow.plans.study import LINKED_COLUMNS, Study
 from tteflow.session import configure, scratch_path
 from tteflow.sources.extracts import conform, extract_path
 from tteflow.sources.schemas import ADMISSIONS, MEDICATION_ACTIONS
-from tteflow.streaming.keyed_table import KeyedTable, last_write_wins
+from tteflow.streaming.keyed_table import KeyedTable
 
 
 def _raw_schema(spark: SparkSession, path: str):
     return spark.read.parquet(path).schema
 
 
-def stream_extract(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+def stream_extract(spark: SparkSession, path: str, schema, files_per_batch: int = 100) -> DataFrame:
     """A file stream of one extract with its declared types.
 
     ``path`` is a folder of Parquet files arriving over time, or one file;
@@ -94,11 +94,15 @@ def first_hf_result(study: Study, table: KeyedTable) -> DataFrame:
     )
 
 
-def first_hf_admission_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Each subject's first HF admission after surgery, kept current from an admission stream."""
+def first_hf_admission_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Each subject's first HF admission after surgery, kept current from an admission stream.
+
+    ``work`` is the shared folder of the table and its progress: a later call with
+    the same one reads only new files.  Without it the stream starts afresh.
+    """
     configure(spark)
     study = Study(spark, folder)
-    work = scratch_path(spark, "first_hf_admission_stream")
+    work = work or scratch_path(spark, "first_hf_admission_stream")
     table = KeyedTable(spark, os.path.join(work, "table"), ["scrssn"])
     source = stream_extract(spark, extract_path(folder, "admissions"), ADMISSIONS)
     run_first_hf_stream(study, source, table, os.path.join(work, "checkpoint"))
@@ -149,11 +153,15 @@ def exposure_result(study: Study, table: KeyedTable) -> DataFrame:
     return out.withColumn("gdmt", gdmt).select("scrssn", "cohort", *DRUG_CLASSES, "gdmt")
 
 
-def medication_exposure_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Discharge medication flags maintained from a pharmacy stream, late rows included."""
+def medication_exposure_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Discharge medication flags maintained from a pharmacy stream, late rows included.
+
+    ``work`` is the shared folder of the table and its progress: a later call with
+    the same one reads only new files.  Without it the stream starts afresh.
+    """
     configure(spark)
     study = Study(spark, folder)
-    work = scratch_path(spark, "medication_exposure_stream")
+    work = work or scratch_path(spark, "medication_exposure_stream")
     table = KeyedTable(spark, os.path.join(work, "table"), ["scrssn", "drug_class"])
     source = stream_extract(spark, extract_path(folder, "medication_actions"), MEDICATION_ACTIONS)
     run_exposure_stream(study, source, table, os.path.join(work, "checkpoint"))
@@ -172,32 +180,24 @@ def link_batch(study: Study, batch: DataFrame) -> DataFrame:
     return adm.withColumn("days", F.datediff(adate, F.col("surgdate"))).select(*LINKED_COLUMNS)
 
 
+def merge_months(study: Study, admissions: DataFrame, table: KeyedTable) -> None:
+    """Merge admissions into the linked table, one batch per month; undated stays come last."""
+    month = F.date_format("admitdatetime", "yyyyMM").cast("int")
+    linked = link_batch(study, admissions).withColumn("month", F.coalesce(month, F.lit(999999)))
+    table.upsert_all(linked, "month")
+
+
 def admissions_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge monthly admission batches into the linked table by stay key.
 
-    Batches are the admission months in order, stays without a date last.
-    All but the last batch are merged in one pass (last write wins per key,
-    which equals upserting them one by one); the last batch is then upserted
-    into the versioned table, and upserted again to show that re-applying a
-    batch changes nothing.
+    The latest month is then delivered a second time, which changes nothing.
     """
     configure(spark)
     study = Study(spark, folder)
     adm = study.x.admissions
-    month = F.date_format(F.col("admitdatetime"), "yyyyMM").cast("int")
-    batch_no = F.coalesce(month, F.lit(999999))
-    linked = link_batch(study, adm.withColumn("_batch", batch_no)).join(
-        adm.select("inpatientsid", batch_no.alias("_batch")).dropDuplicates(["inpatientsid"]),
-        "inpatientsid",
-    )
-    keys = ["scrssn", "inpatientsid"]
-    last = linked.agg(F.max("_batch").alias("b")).collect()[0]["b"]
-    table = KeyedTable(spark, os.path.join(scratch_path(spark, "admissions_merge"), "table"), keys)
-    if last is None:
-        return link_batch(study, adm.limit(0))
-    earlier = last_write_wins(linked.where(F.col("_batch") < last), keys, "_batch").drop("_batch")
-    table.write(earlier, 0)
-    final_batch = linked.where(F.col("_batch") == last).drop("_batch")
-    table.upsert(final_batch, 1)
-    table.upsert(final_batch, 2)
-    return table.read().select(*LINKED_COLUMNS)
+    table = KeyedTable(spark, f"{scratch_path(spark, 'admissions_merge')}/table", ["scrssn", "inpatientsid"])
+    merge_months(study, adm, table)
+    latest = adm.agg(F.trunc(F.max("admitdatetime"), "month")).collect()[0][0]
+    merge_months(study, adm.where(F.col("admitdatetime") >= F.lit(latest)), table)
+    merged = table.read()
+    return link_batch(study, adm.limit(0)) if merged is None else merged.select(*LINKED_COLUMNS)

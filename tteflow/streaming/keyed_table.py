@@ -1,81 +1,75 @@
-"""A key-addressed table kept as versioned Parquet snapshots.
+"""A key-addressed table kept as one folder of Parquet files per batch.
 
-Each upsert writes a new version folder ``v=<number>`` next to the previous
-ones; readers take the highest complete version.  Writing a version is an
-overwrite of that one folder, so re-running the same batch number replaces
-its own output and never duplicates rows: the upsert is idempotent.  Old
-versions stay until their owner removes the table folder.
+An upsert only adds the rows of its batch; readers take, per key, the row of
+the highest batch number.  Writing a batch again adds the same rows under the
+same number, so it changes nothing that a reader sees.  ``compact`` writes the
+current rows as a snapshot, after which readers open only later batches.
+Nothing is ever removed; old batches stay until their owner removes the table.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_DONE = "_SUCCESS"
+BATCH = "batch_number"
 
 
 class KeyedTable:
-    """Snapshots of a table keyed by ``keys`` under ``path`` (a shared folder)."""
+    """Batches of a table keyed by ``keys`` under ``path`` (a shared folder)."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.keys = list(keys)
 
-    def versions(self) -> list[int]:
-        """Complete snapshot numbers, listed through the Hadoop file system."""
+    def _numbers(self, kind: str) -> list[int]:
+        """Numbers of the completely written folders of ``kind``, listed through the Hadoop file system."""
         jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), _DONE)
-            if name.startswith("v=") and fs.exists(done):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def version_path(self, version: int) -> str:
-        return os.path.join(self.path, f"v={version:012d}")
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """Latest snapshot (strictly below ``before`` when given), or None."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{kind}/{BATCH}=*/*.parquet")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        folders = {status.getPath().getParent().getName() for status in fs.globStatus(pattern) or []}
+        return sorted(int(name.partition("=")[2]) for name in folders)
+
+    def _rows(self, kind: str, numbers: list[int]) -> DataFrame:
+        root = f"{self.path}/{kind}"
+        return self.spark.read.option("basePath", root).parquet(*[f"{root}/{BATCH}={n}" for n in numbers])
+
+    def read(self) -> DataFrame | None:
+        """The last written row of every key, or None before the first batch."""
+        snapshots = self._numbers("snapshots")[-1:]
+        later = [n for n in self._numbers("batches") if not snapshots or n > snapshots[0]]
+        parts = [self._rows(kind, numbers) for kind, numbers in (("snapshots", snapshots), ("batches", later)) if numbers]
+        if not parts:
             return None
-        return self.spark.read.parquet(self.version_path(vs[-1]))
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return last_write_wins(rows, self.keys, BATCH).drop(BATCH)
 
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.version_path(version))
+    def upsert(self, batch: DataFrame, number: int) -> None:
+        """Insert new keys and replace existing ones with the rows of ``batch``."""
+        batch.write.mode("append").parquet(f"{self.path}/batches/{BATCH}={number}")
 
-    def upsert(self, batch: DataFrame, version: int) -> None:
-        """Insert new keys and replace existing ones with the rows of ``batch``.
+    def upsert_all(self, batches: DataFrame, number: str) -> None:
+        """Upsert many batches in one job; the column ``number`` tells each row's batch."""
+        rows = batches.withColumnRenamed(number, BATCH).hint("rebalance", BATCH)
+        rows.write.mode("append").partitionBy(BATCH).parquet(f"{self.path}/batches")
 
-        The new snapshot is the previous one without the batch's keys plus the
-        batch, de-duplicated by key.  Applying the same batch again yields the
-        same snapshot.
+    def compact(self) -> None:
+        """Write the current rows as a snapshot numbered like the last batch it holds.
+
+        Later batches must have higher numbers.
         """
-        batch = batch.dropDuplicates(self.keys)
-        prev = self.read(before=version)
-        if prev is None:
-            merged = batch
-        else:
-            kept = prev.join(batch.select(*self.keys), self.keys, "left_anti")
-            merged = kept.unionByName(batch.select(*prev.columns))
-        self.write(merged, version)
+        numbers = self._numbers("batches")
+        if numbers and numbers[-1:] != self._numbers("snapshots")[-1:]:
+            self.read().write.parquet(f"{self.path}/snapshots/{BATCH}={numbers[-1]}")
 
 
 def last_write_wins(batches: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The result of upserting batches in ``order``: per key, the row of the last batch.
 
-    Equivalent to applying ``KeyedTable.upsert`` batch by batch, done as one
-    aggregation over the keys: the maximum of a struct led by ``order`` (a
+    One aggregation over the keys: the maximum of a struct led by ``order`` (a
     null order counts as latest), which Spark combines map-side, so a key
     with very many copies never lands whole in one task.
     """
