@@ -9,6 +9,7 @@ import pytest
 
 from tteflow.operators.concordance import concordance, concordance_by_group
 from tteflow.operators.cox import _tie_sums, fit_cox, ph_test, standardised_risks
+from tteflow.operators.finegray import finegray_rows, finegray_subjects
 from tteflow.plans.model_jobs import split_episodes
 
 # Remission weeks of the classic 21-patient treated arm; negative means censored.
@@ -256,3 +257,20 @@ def test_ph_score_test_matches_brute_force(spark):
     assert got["x1"] == pytest.approx(stat([0]), rel=1e-6)
     assert got["x2"] == pytest.approx(stat([1]), rel=1e-6)
     assert got["GLOBAL"] == pytest.approx(stat([0, 1]), rel=1e-6)
+
+
+def test_finegray_fit_in_factors_equals_fit_on_written_weights(spark):
+    # Made-up subjects on few distinct days, so events, competing events and censorings tie.
+    rng = np.random.default_rng(3)
+    rows = [(f"s{i}", float(rng.integers(1, 25)), int(rng.integers(0, 3)), float(rng.normal()), float(rng.integers(0, 2)))
+            for i in range(120)]
+    df = spark.createDataFrame(rows, "id string, time double, status int, x double, y double")
+    args = {"start": "fgstart", "weight": "fgwt", "cluster": "id"}
+    written = fit_cox(finegray_rows(df, "id", "time", "status", ["x", "y"]), "fgstop", "fgstatus", ["x", "y"], **args)
+    factors = fit_cox(finegray_subjects(df, "id", "time", "status", ["x", "y"]), "fgstop", "fgstatus", ["x", "y"],
+                      faded="faded", fade="fade", **args)
+    a, b = written.groups["all"], factors.groups["all"]
+    assert b.coef == pytest.approx(a.coef, abs=1e-8)
+    assert b.loglik == pytest.approx(a.loglik, rel=1e-9)
+    assert b.var == pytest.approx(a.var, rel=1e-7)
+    assert b.robust_var == pytest.approx(a.robust_var, rel=1e-7)

@@ -173,13 +173,36 @@ def _tie_sums(s0: np.ndarray, e0: np.ndarray, d: np.ndarray) -> tuple[np.ndarray
     )
 
 
+class _TimeTable:
+    """Sums of one group by time and category, as arrays over its sorted times."""
+
+    def __init__(self, pdf: pd.DataFrame, n_cat: int):
+        self.pdf, self.n_cat = pdf, n_cat
+        self.times, self.ti = np.unique(pdf["t"].to_numpy(), return_inverse=True)
+        self.ci = pdf["c"].to_numpy().astype(int)
+
+    def sums(self, *cols: str) -> np.ndarray:
+        out = np.zeros((len(self.times), self.n_cat, len(cols)))
+        np.add.at(out, (self.ti, self.ci), self.pdf[list(cols)].to_numpy(dtype=float))
+        return out
+
+    def at_risk(self, *cols: str) -> np.ndarray:
+        """Sums over rows whose stop time has not passed and whose start time has."""
+        return np.flip(np.cumsum(np.flip(self.sums(*cols), axis=0), axis=0), axis=0)
+
+    def fade(self) -> np.ndarray:
+        """Factor of each category's rows at every time: 1, and that of the faded rows."""
+        return np.column_stack([np.ones(len(self.times)), self.sums("fade").sum(axis=(1, 2))])
+
+
 #: Sums over all times of a group, then the hazards of one (category, time) for each power of g(t).
 _STEP_SCHEMA = (
     "g string, c int, t double, loglik double, u array<double>, ug array<double>, info array<double>, "
     + ", ".join(f"cum{k} double, tie{k} double" for k in range(3)))
 
 
-def _efron_rows(pdf: pd.DataFrame, p: int, n_cat: int, gammas: dict, zph: str | None = None) -> pd.DataFrame:
+def _efron_rows(pdf: pd.DataFrame, p: int, n_tt: int, gammas: dict, zph: str | None = None,
+                faded: bool = False) -> pd.DataFrame:
     """Hazards of one group at every time, from its first-order sums.
 
     ``cum`` is the cumulative hazard up to and including the time, ``tie`` the part of
@@ -189,34 +212,26 @@ def _efron_rows(pdf: pd.DataFrame, p: int, n_cat: int, gammas: dict, zph: str |
     by ``g(t)``, and the information (per power of ``g(t)``) but for the ``x x'`` sums.
     """
     group = pdf["g"].iloc[0]
-    times, ti = np.unique(pdf["t"].to_numpy(), return_inverse=True)
-    ci = pdf["c"].to_numpy().astype(int)
-
-    def grid(*cols):
-        out = np.zeros((len(times), n_cat, len(cols)))
-        np.add.at(out, (ti, ci), pdf[list(cols)].to_numpy(dtype=float))
-        return out
-
-    def at_risk(sums):
-        return np.flip(np.cumsum(np.flip(sums, axis=0), axis=0), axis=0)
-
+    n_cat = 2 if faded else n_tt + 1
+    table = _TimeTable(pdf, n_cat)
+    times, ti, ci = table.times, table.ti, table.ci
     first = range(p)
-    D = grid("d", "wev", "etaev", *[f"xev_{j}" for j in first])
+    D = table.sums("d", "wev", "etaev", *[f"xev_{j}" for j in first])
     event = D[:, :, 0].sum(axis=1) > 0
-    S = at_risk(grid("s0", *[f"s1_{j}" for j in first]))[event]
-    E = grid("e0", *[f"e1_{j}" for j in first])[event]
-    n_risk = at_risk(grid("n0").sum(axis=(1, 2)))[event]
+    S = table.at_risk("s0", *[f"s1_{j}" for j in first])[event]
+    E = table.sums("e0", *[f"e1_{j}" for j in first])[event]
+    n_risk = table.at_risk("n0").sum(axis=(1, 2))[event]
     D, tv = D[event], times[event]
-    m, P = len(tv), p + n_cat - 1
+    m, P = len(tv), p + n_tt
     gam = np.array([0.0] + [gammas.get((group, l), 0.0) for l in range(1, n_cat)])
-    f = np.exp(np.outer(tv, gam))
+    f = table.fade()[event] if faded else np.exp(np.outer(tv, gam))
 
     def moments(A):
         """Sums over categories of 1, z and (for pairs with a time effect) z z', z = (x, t by category)."""
         by_cat = f[:, :, None] * A
         a1, a2 = np.zeros((m, P)), np.zeros((m, P, P))
         a1[:, :p] = by_cat[:, :, 1:].sum(axis=1)
-        for l in range(1, n_cat):
+        for l in range(1, n_tt + 1):
             col = p + l - 1
             a1[:, col] = tv * by_cat[:, l, 0]
             a2[:, :p, col] = a2[:, col, :p] = tv[:, None] * by_cat[:, l, 1:]
@@ -226,7 +241,7 @@ def _efron_rows(pdf: pd.DataFrame, p: int, n_cat: int, gammas: dict, zph: str |
     S0, S1, S2 = moments(S)
     E0, E1, E2 = moments(E)
     d, wev, etaev = D[:, :, :3].sum(axis=1).T
-    xev = np.concatenate([D[:, :, 3:].sum(axis=1), tv[:, None] * D[:, 1:, 1]], axis=1)
+    xev = np.concatenate([D[:, :, 3:].sum(axis=1), tv[:, None] * D[:, 1:n_tt + 1, 1]], axis=1)
     etaev = etaev + tv * (D[:, :, 1] @ gam)
     sum_log, a0, a1, b0, b1, b2 = _tie_sums(S0, E0, np.rint(d))
     meanw = wev / d
@@ -262,11 +277,11 @@ class _Design:
 
     def __init__(self, df: DataFrame, time: str, event: str, terms: Sequence[str],
                  start: str | None, weight: str | None, by: str | None, tt: Sequence[str],
-                 cluster: str | None):
+                 cluster: str | None, faded: str | None = None, fade: str | None = None):
         self.terms = list(terms)
         self.tt = list(tt)
         self.p = len(self.terms)
-        self.n_cat = len(self.tt) + 1
+        self.faded = faded is not None
         self.has_start = start is not None
         needed = [time, event, *self.terms] + ([start] if start else []) + ([weight] if weight else [])
         needed += [by] if by else []
@@ -285,7 +300,11 @@ class _Design:
             (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("w"),
             (F.col(cluster).cast("string") if cluster else F.lit(None).cast("string")).alias("cl"),
         ] + [F.col(t).cast("double").alias(f"x{j}") for j, t in enumerate(self.terms)]
-        raw = rows.select(*cols)
+        if faded:
+            if self.tt:
+                raise ValueError("faded rows and time-varying terms cannot be combined")
+            cols[1] = F.col(faded).cast("int").alias("c")
+        raw = rows.select(*cols, (F.col(fade).cast("double") if fade else F.lit(None).cast("double")).alias("fd"))
         # Cut lineage once: every Newton step rescans these rows, not the pipeline.
         self.rows = _checkpointed(raw)
         self.spark = self.rows.sparkSession
@@ -325,10 +344,10 @@ class _Design:
         ptab = self.spark.createDataFrame(params, schema)
         rows = self.rows.join(F.broadcast(ptab), "g")
         centred = [f"x{j} - {float(self.means[j])!r} AS x{j}" for j in range(p)]
-        rows = rows.selectExpr("g", "c", "tstop", "tstart", "ev", "w", "cl",
+        rows = rows.selectExpr("g", "c", "tstop", "tstart", "ev", "w", "cl", "fd",
                                *[f"b{j}" for j in range(p)], *centred)
         eta = " + ".join(f"b{j} * x{j}" for j in range(p)) or "0.0"
-        rows = rows.selectExpr("g", "c", "tstop", "tstart", "ev", "w", "cl",
+        rows = rows.selectExpr("g", "c", "tstop", "tstart", "ev", "w", "cl", "fd",
                                *[f"x{j}" for j in range(p)], f"{eta} AS eta")
         return rows.selectExpr("*", "w * exp(eta) AS r")
 
@@ -343,11 +362,14 @@ class _Design:
         ends = ["struct(tstop AS t, 1D AS side, ev)"]
         if self.has_start:
             ends.append("struct(tstart AS t, -1D AS side, 0D AS ev)")
-        rows = rows.selectExpr("g", "c", "w", "eta", "r", *terms, f"inline(array({', '.join(ends)}))")
+        rows = rows.selectExpr("g", "c", "w", "eta", "r", "fd", *terms, f"inline(array({', '.join(ends)}))")
         sums = {"n0": "side", "s0": "side * r", "e0": "ev * r", "d": "ev", "wev": "ev * w", "etaev": "ev * w * eta"}
         for j, x in enumerate(terms):
             sums |= {f"s1_{j}": f"side * r * {x}", f"e1_{j}": f"ev * r * {x}", f"xev_{j}": f"ev * w * {x}"}
-        return rows.groupBy("g", "c", "t").agg(*[F.expr(f"sum({v}) AS {name}") for name, v in sums.items()])
+        columns = [F.expr(f"sum({v}) AS {name}") for name, v in sums.items()]
+        if self.faded:
+            columns.append(F.expr("coalesce(max(CASE WHEN ev = 1 THEN fd END), 0D) AS fade"))
+        return rows.groupBy("g", "c", "t").agg(*columns)
 
     def second_moments(self, betas: dict[str, np.ndarray], hazards: DataFrame, powers: int) -> dict[str, np.ndarray]:
         """Per group and power of ``g(t)``: sum over rows of ``x x'`` times ``r`` times the hazard met."""
@@ -388,11 +410,11 @@ class _Design:
         With ``zph`` also the score weighted by ``g(t)`` and the information weighted by
         ``g(t)`` and by its square.
         """
-        p, n_cat = self.p, self.n_cat
-        P, powers = p + n_cat - 1, 3 if zph else 1
+        p, n_tt, faded = self.p, len(self.tt), self.faded
+        P, powers = p + n_tt, 3 if zph else 1
 
         def step(pdf: pd.DataFrame) -> pd.DataFrame:
-            return _efron_rows(pdf, p, n_cat, gammas, zph)
+            return _efron_rows(pdf, p, n_tt, gammas, zph, faded)
 
         hazards = self.moments(betas).groupBy("g").applyInPandas(step, schema=_STEP_SCHEMA).persist()
         heads = hazards.where("loglik IS NOT NULL").select("g", "loglik", "u", "ug", "info").collect()
@@ -432,15 +454,19 @@ def _non_aliased(cross: np.ndarray, tol: float = 1e-9) -> np.ndarray:
 
 def fit_cox(df: DataFrame, time: str, event: str, terms: Sequence[str], start: str | None = None,
             weight: str | None = None, by: str | None = None, tt: Sequence[str] = (),
-            cluster: str | None = None, max_iter: int = 20, eps: float = 1e-9) -> CoxFit:
+            cluster: str | None = None, max_iter: int = 20, eps: float = 1e-9,
+            faded: str | None = None, fade: str | None = None) -> CoxFit:
     """Fit Cox models (one per ``by`` group) by Newton-Raphson over Spark sums.
 
     ``tt`` names 0/1 terms that also get an effect linear in time, reported
     as ``<term>:t``.  ``cluster`` names the subject column for a sandwich
     variance.  Rows with a null in any model column are dropped.
+
+    ``faded`` names a 0/1 column of event-free rows whose weight changes with time: at
+    every event time it is multiplied by the ``fade`` of the event rows there.
     """
     ship_package(df.sparkSession)
-    design = _Design(df, time, event, terms, start, weight, by, tt, cluster)
+    design = _Design(df, time, event, terms, start, weight, by, tt, cluster, faded, fade)
     p = design.p
     L = len(design.tt)
     P = p + L
@@ -550,7 +576,9 @@ def _robust(design: _Design, fit: CoxFit) -> None:
     mom = design.moments(betas)
     pairs = _pairs(p)
 
-    hz_fields = [T.StructField("g", T.StringType()), T.StructField("t", T.DoubleType())]
+    faded = design.faded
+    hz_fields = [T.StructField("g", T.StringType()), T.StructField("c", T.IntegerType()),
+                 T.StructField("t", T.DoubleType())]
     hz_fields += [T.StructField(n, T.DoubleType()) for n in ["ch", "h", "hd"]]
     hz_fields += [T.StructField(f"cg_{j}", T.DoubleType()) for j in range(p)]
     hz_fields += [T.StructField(f"g_{j}", T.DoubleType()) for j in range(p)]
@@ -560,14 +588,14 @@ def _robust(design: _Design, fit: CoxFit) -> None:
 
     def hazards(pdf: pd.DataFrame) -> pd.DataFrame:
         g = pdf["g"].iloc[0]
-        pdf = pdf.groupby("t", as_index=False).sum(numeric_only=True).sort_values("t")
-        t = pdf["t"].to_numpy()
-        s0 = np.flip(np.cumsum(np.flip(pdf["s0"].to_numpy())))
-        s1 = np.flip(np.cumsum(np.flip(pdf[[f"s1_{j}" for j in range(p)]].to_numpy(), axis=0), axis=0), axis=0)
-        e0 = pdf["e0"].to_numpy()
-        e1 = pdf[[f"e1_{j}" for j in range(p)]].to_numpy()
-        d = np.rint(pdf["d"].to_numpy()).astype(np.int64)
-        wev = pdf["wev"].to_numpy()
+        table = _TimeTable(pdf, 2 if faded else 1)
+        t = table.times
+        fading = table.fade() if faded else np.ones((len(t), 1))
+        S = (fading[:, :, None] * table.at_risk("s0", *[f"s1_{j}" for j in range(p)])).sum(axis=1)
+        E = table.sums("e0", *[f"e1_{j}" for j in range(p)]).sum(axis=1)
+        s0, s1, e0, e1 = S[:, 0], S[:, 1:], E[:, 0], E[:, 1:]
+        d, wev = table.sums("d", "wev").sum(axis=1).T
+        d = np.rint(d)
         m = len(t)
         H = np.zeros(m); Hd = np.zeros(m)
         G = np.zeros((m, p)); Gd = np.zeros((m, p)); XB = np.zeros((m, p))
@@ -582,34 +610,39 @@ def _robust(design: _Design, fit: CoxFit) -> None:
             Gd = mw[:, None] * (s1 * (b0 - b1)[:, None] - e1 * (b1 - b2)[:, None])
             with np.errstate(invalid="ignore", divide="ignore"):
                 XB = np.where(ev[:, None], (s1 * a0[:, None] - e1 * a1[:, None]) / np.maximum(d, 1)[:, None], 0.0)
-        CH = np.cumsum(H)
-        CG = np.cumsum(G, axis=0)
-        out = {"g": g, "t": t, "ch": CH, "h": H, "hd": Hd}
+        at = (table.ti, table.ci)
+
+        def met(increments):
+            """Hazards as rows of each category meet them."""
+            return fading * increments[:, None]
+
+        out = {"g": g, "c": table.ci, "t": t[table.ti], "ch": np.cumsum(met(H), axis=0)[at], "h": met(H)[at],
+               "hd": met(Hd)[at]}
         for j in range(p):
-            out[f"cg_{j}"] = CG[:, j]
-            out[f"g_{j}"] = G[:, j]
-            out[f"gd_{j}"] = Gd[:, j]
-            out[f"xb_{j}"] = XB[:, j]
+            out[f"cg_{j}"] = np.cumsum(met(G[:, j]), axis=0)[at]
+            out[f"g_{j}"] = met(G[:, j])[at]
+            out[f"gd_{j}"] = met(Gd[:, j])[at]
+            out[f"xb_{j}"] = XB[table.ti, j]
         return pd.DataFrame(out)
 
     hz = mom.groupBy("g").applyInPandas(hazards, schema=schema)
     hz = _checkpointed(hz)
     rows = design.scored_rows(betas)
     at_stop = hz.select(
-        F.col("g").alias("_g1"), F.col("t").alias("_t1"), F.col("ch").alias("ch_stop"),
+        F.col("g").alias("_g1"), F.col("c").alias("_c1"), F.col("t").alias("_t1"), F.col("ch").alias("ch_stop"),
         F.col("h").alias("h_stop"), F.col("hd").alias("hd_stop"),
         *[F.col(f"cg_{j}").alias(f"cg_stop_{j}") for j in range(p)],
         *[F.col(f"g_{j}").alias(f"g_stop_{j}") for j in range(p)],
         *[F.col(f"gd_{j}").alias(f"gd_stop_{j}") for j in range(p)],
         *[F.col(f"xb_{j}").alias(f"xb_stop_{j}") for j in range(p)],
     )
-    rows = rows.join(at_stop, (rows["g"] == at_stop["_g1"]) & (rows["tstop"] == at_stop["_t1"]), "left")
+    rows = rows.join(at_stop, (rows["g"] == at_stop["_g1"]) & (rows["c"] == at_stop["_c1"]) & (rows["tstop"] == at_stop["_t1"]), "left")
     if design.has_start:
         at_start = hz.select(
-            F.col("g").alias("_g2"), F.col("t").alias("_t2"), F.col("ch").alias("ch_start"),
+            F.col("g").alias("_g2"), F.col("c").alias("_c2"), F.col("t").alias("_t2"), F.col("ch").alias("ch_start"),
             *[F.col(f"cg_{j}").alias(f"cg_start_{j}") for j in range(p)],
         )
-        rows = rows.join(at_start, (rows["g"] == at_start["_g2"]) & (rows["tstart"] == at_start["_t2"]), "left")
+        rows = rows.join(at_start, (rows["g"] == at_start["_g2"]) & (rows["c"] == at_start["_c2"]) & (rows["tstart"] == at_start["_t2"]), "left")
         ch_start = F.coalesce(F.col("ch_start"), F.lit(0.0))
         cg_start = [F.coalesce(F.col(f"cg_start_{j}"), F.lit(0.0)) for j in range(p)]
     else:
@@ -664,8 +697,8 @@ def baseline_hazard(fit: CoxFit) -> DataFrame:
     Efron's shares in ties.  Fits with time-varying effects are not supported.
     """
     design = fit.design
-    if design.tt:
-        raise ValueError("the baseline hazard is not available with time-varying terms")
+    if design.tt or design.faded:
+        raise ValueError("the baseline hazard is not available with time-varying terms or faded rows")
     rows = design.scored_rows(_estimates(fit))
     leaving = rows.select("g", F.col("tstop").alias("t"), F.col("r").alias("s0"),
                           (F.col("ev") * F.col("r")).alias("e0"), F.col("ev").alias("d"))

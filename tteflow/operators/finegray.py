@@ -99,3 +99,24 @@ def finegray_rows(df: DataFrame, id_col: str, time: str, status: str, keep: list
         F.lit(0).alias("fgstatus"), weight.alias("fgwt"),
     ).where((F.col("fgstop") > F.col("fgstart")) & (F.col("fgwt") > 0))
     return simple.unionByName(pieces)
+
+
+def finegray_subjects(df: DataFrame, id_col: str, time: str, status: str, keep: list[str] | None = None,
+                      cause: int = 1, competing: int = 2) -> DataFrame:
+    """The rows of ``finegray_rows`` in factors, for fitting: at most two rows per subject.
+
+    After a competing event at ``T`` one ``faded`` row lasts to the largest time with
+    weight ``1 / G(T-)``; ``fade`` is ``G(t-)`` at the row's time ``t``, by which a fit
+    multiplies faded rows at each event time.  Output: ``id, keep..., fgstart, fgstop,
+    fgstatus, fgwt, faded, fade``.
+    """
+    curve = censoring_curve(df, time, status).select(F.col("t").cast("double").alias("_t"), F.col("g_before").alias("fade"))
+    last = float(curve.agg(F.max("_t")).collect()[0][0] or 0.0)
+    base = df.where(F.col(status).isNotNull()).select(
+        id_col, *(keep or []), F.col(time).cast("double").alias("_t"), F.col(status).alias("_s")).join(curve, "_t")
+    rows = base.selectExpr(
+        id_col, *(keep or []), "fade",
+        f"inline(array(struct(0D AS fgstart, _t AS fgstop, int(_s = {cause}) AS fgstatus, 1D AS fgwt, 0 AS faded), "
+        f"struct(_t AS fgstart, CASE WHEN _s = {competing} THEN {last!r}D END AS fgstop, 0 AS fgstatus, "
+        "1D / fade AS fgwt, 1 AS faded)))")
+    return rows.where(F.col("fgstop") > F.col("fgstart"))

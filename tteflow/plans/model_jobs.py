@@ -21,6 +21,7 @@ from tteflow.functions.stats import chisq_sf
 from tteflow.operators.concordance import concordance, concordance_by_group
 from tteflow.operators.cox import CoxFit, fit_cox, scored_subjects, standardised_risks
 from tteflow.operators.cox import ph_test as score_tests
+from tteflow.operators.finegray import finegray_rows, finegray_subjects
 from tteflow.plans.study import Study
 from tteflow.session import configure, write_stage
 
@@ -328,8 +329,6 @@ def cause_specific_mi_cox(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def finegray_table(study: Study) -> DataFrame:
-    from tteflow.operators.finegray import finegray_rows
-
     comp = study.endpoints_full()
     return finegray_rows(comp, "scrssn", "compete_years", "compete_event", keep=["cohort"])
 
@@ -345,11 +344,11 @@ def finegray_weights(spark: SparkSession, folder: str) -> DataFrame:
 def finegray_subdistribution_hr(spark: SparkSession, folder: str) -> DataFrame:
     """Subdistribution hazard ratios of infarction admission by phenotype (Fine-Gray)."""
     study = _study(spark, folder)
-    # Written once: the fit, its robust variance and the subject count read it.
-    rows = write_stage(finegray_table(study), "finegray_rows")
+    rows = finegray_subjects(study.endpoints_full(), "scrssn", "compete_years", "compete_event", keep=["cohort"])
     df, terms = with_terms(rows, ["cohort"])
-    fit = fit_cox(df, "fgstop", "fgstatus", terms, start="fgstart", weight="fgwt", cluster="scrssn")
-    subjects = rows.agg(F.countDistinct("scrssn").alias("n")).collect()[0]["n"]
+    fit = fit_cox(df, "fgstop", "fgstatus", terms, start="fgstart", weight="fgwt", cluster="scrssn",
+                  faded="faded", fade="fade")
+    subjects = fit.design.rows.agg(F.countDistinct("cl").alias("n")).collect()[0]["n"]
     tab = fit.table(spark, robust=True)
     return tab.select(
         "term", "coef", "exp_coef", "se", "se_robust", "z", "p", "conf_low", "conf_high",
