@@ -112,8 +112,10 @@ def cockcroft_gault(age: str, wtkg: Column, cr: str, sex: str) -> Column:
 
 
 def anemia(hgb: str = "hgb", sex: str = "sex") -> Column:
+    """Haemoglobin below 13 (sex 0) or 12 (sex 1); 0 for other codes of sex, null if an input is missing."""
     h, s = col(hgb), col(sex)
-    return flag(F.when(s == 0, h < 13).when(s == 1, h < 12))
+    low = ((s == 0) & (h < 13)) | ((s == 1) & (h < 12))
+    return flag(F.when(h.isNotNull() & s.isNotNull(), low))
 
 
 def race_group(race: str = "race") -> Column:

@@ -35,7 +35,7 @@ def in_set(c: str | Column, values: Iterable[Any]) -> Column:
 
 def clean_code(c: str | Column) -> Column:
     """Code text trimmed of surrounding white space and upper-cased."""
-    return F.upper(F.trim(col(c)))
+    return F.upper(F.btrim(col(c), F.lit(" \t\n\r\f\v")))
 
 
 def _sql_text(value: str) -> str:
@@ -81,8 +81,3 @@ def clamp_high(c: str | Column, high: float) -> Column:
     """Lower values above ``high`` to ``high``; nulls stay null."""
     c = col(c)
     return F.when(c > high, F.lit(high)).otherwise(c)
-
-
-def code_range(low: int, high: int) -> list[str]:
-    """Numeric procedure codes ``low..high`` inclusive, as text."""
-    return [str(x) for x in range(low, high + 1)]

@@ -52,8 +52,3 @@ def natural_basis_derivative(x: Column, knots: Sequence[float]) -> list[Column]:
     for j in range(len(k) - 2):
         cols.append((dd(j) - dd(len(k) - 2)) / (span * span))
     return cols
-
-
-def tertile_knots(lo: float, q1: float, q2: float, hi: float) -> list[float]:
-    """Boundary knots at the range, inner knots at the tertiles."""
-    return [lo, q1, q2, hi]

@@ -31,15 +31,6 @@ def first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     )
 
 
-def resolve_keys(events: DataFrame, crosswalk: DataFrame, record_key: str = "patientsid",
-                 subject_key: str = "scrssn") -> DataFrame:
-    """Attach the subject key to event rows through the crosswalk.
-
-    Crosswalk rows with a null subject map to nobody; unmatched events drop.
-    """
-    cw = crosswalk.select(record_key, subject_key).where(F.col(subject_key).isNotNull())
-    return events.join(cw, record_key, "inner")
-
 
 def within(at: Column, start: Column, end: Column, closed_start: bool = False,
            closed_end: bool = False) -> Column:
@@ -94,9 +85,3 @@ def classify_by_codes(df: DataFrame, codes: DataFrame, columns: dict[str, str],
         out = out.withColumn(f"is_{s}", F.greatest(*hits[s]) if len(hits[s]) > 1 else hits[s][0])
     drop = [f"_{s}{i}" for s in sets for i in range(len(columns))]
     return out.drop(*drop)
-
-
-def existence_flag(left: DataFrame, right_keys: DataFrame, key: str, name: str) -> DataFrame:
-    """Add 0/1 column ``name``: 1 when ``key`` appears in ``right_keys``."""
-    marks = right_keys.select(key).distinct().withColumn(name, F.lit(1))
-    return left.join(marks, key, "left").fillna({name: 0})

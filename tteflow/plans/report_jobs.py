@@ -35,13 +35,6 @@ def _study(spark: SparkSession, folder: str) -> Study:
     return Study(spark, folder)
 
 
-def _long(df: DataFrame, names, group: str, as_text: bool) -> DataFrame:
-    cast = "string" if as_text else "double"
-    parts = [F.struct(F.lit(n).alias("variable"), F.col(n).cast(cast).alias("value")) for n in names]
-    return df.select(F.col(group).alias("group"), F.explode(F.array(*parts)).alias("_v")).select(
-        "group", "_v.variable", "_v.value"
-    )
-
 
 def grouped_value_counts(df: DataFrame, text: Sequence[str], numeric: Sequence[str],
                          group: str) -> DataFrame:
