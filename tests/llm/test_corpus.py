@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -221,6 +222,25 @@ def test_language_model_counts_and_gains_on_held_out_texts(spark):
     assert sum(r["score"] for r in held) > 0.75 * sum(r["base_score"] for r in held)
 
 
+def test_language_model_counts_every_pair(spark, monkeypatch):
+    rng = random.Random(12)
+    names = [f"w{i}" for i in range(12_000)]
+    rows = [(d, " ".join(f"{w} {w}x" for w in rng.choices(names, k=80))) for d in range(300)]
+    monkeypatch.setattr(
+        language_model, "mixture_weights", lambda *_: np.tile([0.5, 0.3, 0.2], (language_model.BUCKETS, 1)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = language_model.score_texts(docs, F.col("doc_id") % 7 == 2, F.col("doc_id") % 7 == 3).collect()
+    words = {d: ["\n", *t.split(), "\n"] for d, t in rows}
+    pairs = Counter(p for d, w in words.items() if d % 7 != 2 for p in zip(w, w[1:]))
+    counts = Counter(w for d, t in words.items() if d % 7 != 2 for w in t[1:])
+    for r in got:
+        w = words[r["doc_id"]]
+        want = sum(np.log10(
+            0.5 * pairs[a, b] / max(1, counts[a]) + 0.3 * counts[b] / counts.total() + 0.2 / (len(counts) + 1))
+            for a, b in zip(w, w[1:]))
+        assert r["score"] == pytest.approx(want)
+
+
 def test_main_text_of_pages():
     rng = random.Random(10)
     blocks = [[" ".join(rng.choices("some plain words, that make. text".split(), k=rng.randint(3, 60)))

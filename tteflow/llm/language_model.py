@@ -6,20 +6,24 @@ counts depends on how often the previous word was seen.  These weights come
 from deleted interpolation: expectation-maximisation over a held-out part of
 the corpus, from whose counts each token itself is taken away.
 
-Every word is counted.  Frequent words, whose number is bounded by their share
-of the corpus, are known to all tasks; the others meet their counts in a join.
+Every word and every pair of words is counted.  Tasks know the frequent words and
+the common pairs.  For all others a chunk of texts asks for the counts it needs:
+each key goes, once per chunk, to the bucket that adds up its occurrences, and
+the sums come back to the chunk.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,47 +34,55 @@ from tteflow.session import write_stage
 END = b"\n"
 #: A word is frequent with more than 1 / FREQUENT of all tokens, so there are fewer than FREQUENT.
 FREQUENT = 1 << 20
-#: The most frequent words have counts for their followers, kept above 1 / PAIRS of all tokens.
+#: Tasks know pairs of the CORE most frequent words above 1 / PAIRS of all tokens; other pairs are asked for.
 CORE, PAIRS = 8192, 1 << 21
-#: Context buckets by powers of four of the context's count; bucket 0 is for all other contexts.
+#: Context buckets by powers of four of the context's count; bucket 0 is for contexts never seen.
 BUCKETS = 24
-CHUNK = 200_000
+CHUNK = 400_000
 #: Distinct words a task counts before it passes them on.
 HELD_WORDS = 250_000
+#: Fewest buckets that add up counts, and tokens per bucket in a large corpus.
+SUMS, SUM_TOKENS = 512, 1 << 23
+#: Makes one key of the hashes of two words.
+MIX = np.uint64(0x9E3779B97F4A7C15)
+#: What a chunk keeps of each text.
+TEXT = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("held_out", "?"), ("length", "<i8")])
+ROWS = "chunk long, tuning boolean, bucket int, keys binary, n binary, texts binary"
 
 
 @dataclass
 class Tables:
-    """What every task knows: frequent words, their counts and the pair counts of core words."""
+    """What every task knows: frequent words with hashes and counts, and counts of common pairs."""
 
     ids: dict[bytes, int]
+    hashes: np.ndarray
     counts: np.ndarray
     tokens: int
     distinct: int
     pairs: np.ndarray
     pair_counts: np.ndarray
-    context_counts: np.ndarray
-    buckets: np.ndarray
 
-    def shares(self, words: np.ndarray, before: np.ndarray, deleted: int = 0):
-        """Bucket, share after the previous word and corpus share of frequent ``words``."""
-        context, follower = _core(before), _core(words)
-        code = context * (CORE + 1) + follower
-        at = np.minimum(np.searchsorted(self.pairs, code), max(0, len(self.pairs) - 1))
-        hit = (self.pairs[at] == code) & (follower > 0) if len(self.pairs) else np.zeros(len(code), bool)
-        together = np.where(hit, self.pair_counts[at] - deleted if len(self.pairs) else 0, 0)
-        after = together / np.maximum(1, self.context_counts[context] - deleted)
-        overall = (self.counts[words] - deleted) / max(1, self.tokens - deleted)
-        return self.buckets[context], after, overall
 
+def _hashes(words) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
-def _core(ids: np.ndarray) -> np.ndarray:
-    """Number of a core word from 1; 0 for any other."""
-    return np.where((ids >= 0) & (ids < CORE), ids + 1, 0)
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed whole numbers below 2**32; low and high bytes stand apart, which packs better."""
+    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
-def _chunks(texts, ids: dict[bytes, int]) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray, np.ndarray]]:
-    """Texts in chunks: their numbers, words, word ids, previous ids and lengths."""
+
+def _unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+
+
+def _unpack_all(parts) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *map(_unpack, parts)])
+
+
+def _chunks(texts, ids: dict[bytes, int]) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray]]:
+    """Texts in chunks: their numbers, words, word ids (-1 if not frequent) and lengths."""
     words, lengths, first = [], [], 0
     last = len(texts) - 1
     for i, text in enumerate(texts):
@@ -80,8 +92,7 @@ def _chunks(texts, ids: dict[bytes, int]) -> Iterator[tuple[np.ndarray, list[byt
         lengths.append(len(words) - before)
         if len(words) >= CHUNK or i == last:
             known = np.fromiter(map(ids.get, words, repeat(-1)), np.int64, len(words))
-            previous = np.r_[ids.get(END, -1), known[:-1]]
-            yield np.arange(first, i + 1), words, known, previous, np.array(lengths)
+            yield np.arange(first, i + 1), words, known, np.array(lengths)
             words, lengths, first = [], [], i + 1
 
 
@@ -104,14 +115,15 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def _count_pairs(docs: DataFrame, ids: dict[bytes, int]) -> DataFrame:
+    """Counts of the pairs of core words."""
     shared = docs.sparkSession.sparkContext.broadcast(ids)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, _, words, before, _ in _chunks(batch["text"], shared.value):
-                follower = _core(words)
-                code = (_core(before) * (CORE + 1) + follower)[follower > 0]
-                pairs, n = np.unique(code, return_counts=True)
+            for _, _, words, _ in _chunks(batch["text"], shared.value):
+                before = np.roll(words, 1)  # the chunk's last token is an end, as is the one before its first
+                core = (np.minimum(before, words) >= 0) & (np.maximum(before, words) < CORE)
+                pairs, n = np.unique((before * CORE + words)[core], return_counts=True)
                 yield pd.DataFrame({"pair": pairs, "n": n})
 
     found = docs.select("text").mapInPandas(run, "pair long, n long")
@@ -125,64 +137,128 @@ def build_tables(training: DataFrame, counts: DataFrame) -> Tables:
     frequent = frequent.sort_values(["n", "word"], ascending=[False, True])
     ids = {bytes(w): i for i, w in enumerate(frequent["word"])}
     pairs = _count_pairs(training, ids).where(F.col("n") * PAIRS > total["n"]).toPandas().sort_values("pair")
-    codes, together = pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
-    contexts = np.bincount(codes // (CORE + 1), together, CORE + 1)
-    buckets = 1 + np.minimum(BUCKETS - 2, np.log2(np.maximum(1, contexts)) // 2).astype(np.int64)
-    buckets[0] = 0
-    return Tables(ids, frequent["n"].to_numpy(np.int64), total["n"], total["v"], codes, together, contexts, buckets)
+    return Tables(ids, _hashes(ids), frequent["n"].to_numpy(np.int64), total["n"], total["v"],
+                  pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64))
 
 
-def _rare_words(docs: DataFrame, counts: DataFrame, tables) -> DataFrame:
-    """Words that are not frequent, per document and context bucket, with their corpus count.
+class Chunk:
+    """The tokens of some texts, and the keys whose counts must be asked for.
 
-    ``tables`` is broadcast.  Words are joined by a 64-bit hash.
+    ``words`` numbers the frequent words as in ``known``, then the chunk's
+    ``rare`` words, which are given by their hashes.
     """
 
+    def __init__(self, words: np.ndarray, rare: np.ndarray, known: Tables, sums: int):
+        self.words, self.rare, self.known = words, rare, known
+        self.before = np.roll(self.words, 1)
+        hashes = np.concatenate([known.hashes, rare])
+        pairs, self.pair = np.unique(self.before * len(hashes) + self.words, return_inverse=True)
+        first, second = np.divmod(pairs, len(hashes))
+        self.pair_counts = np.zeros(len(pairs), np.int64)
+        self.open = np.ones(len(pairs), bool)
+        if len(known.pairs):
+            code = first * CORE + second
+            at = np.minimum(np.searchsorted(known.pairs, code), len(known.pairs) - 1)
+            self.open = (known.pairs[at] != code) | (np.maximum(first, second) >= CORE)
+            self.pair_counts = np.where(self.open, 0, known.pair_counts[at])
+        self.keys = np.concatenate([rare, hashes[first[self.open]] * MIX + hashes[second[self.open]]])
+        bucket = (self.keys % np.uint64(sums)).astype(np.int64)
+        self.order = np.argsort(bucket, kind="stable")
+        self.buckets, self.starts = np.unique(bucket[self.order], return_index=True)
+
+    def questions(self, training: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+        """Per bucket its keys and how often the ``training`` tokens of this chunk have them."""
+        words = np.bincount(self.words[training], minlength=len(self.known.hashes) + len(self.rare))
+        pairs = np.bincount(self.pair[training], minlength=len(self.open))
+        n = np.concatenate([words[len(self.known.hashes):], pairs[self.open]])[self.order]
+        keys = self.keys[self.order]
+        for bucket, low, high in zip(self.buckets.tolist(), self.starts, [*self.starts[1:], len(keys)]):
+            yield bucket, keys[low:high].tobytes(), _pack(n[low:high])
+
+    def shares(self, answers: np.ndarray, deleted: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per token its corpus count, context bucket, share after the previous word and corpus share.
+
+        ``answers`` holds the sums of all buckets in order.  ``deleted`` is taken
+        from every count.
+        """
+        sums = np.empty(len(self.keys), np.int64)
+        sums[self.order] = answers
+        counts = np.concatenate([self.known.counts, sums[:len(self.rare)]])
+        self.pair_counts[self.open] = sums[len(self.rare):]
+        seen, context = counts[self.words], counts[self.before] - deleted
+        after = (self.pair_counts[self.pair] - deleted) / np.maximum(1, context)
+        bucket = 1 + np.minimum(BUCKETS - 2, np.floor(np.log2(context + 0.5) / 2)).astype(np.int64)
+        return seen, bucket, after, (seen - deleted) / max(1, self.known.tokens - deleted)
+
+
+def _number_words(docs: DataFrame, tables) -> DataFrame:
+    """Texts in chunks (bucket -1) with their words as numbers; ``tables`` is broadcast."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = tables.value
+        known, number = tables.value, TaskContext.get().partitionId() << 32
         for batch in batches:
-            keys = batch[["doc_id", "row", "tuning"]]
-            for docs_of, words, ids, before, lengths in _chunks(batch["text"], known.ids):
-                at = np.flatnonzero(ids < 0)
-                hashes = np.fromiter((xxhash.xxh64_intdigest(words[i]) for i in at.tolist()), np.uint64, len(at))
-                rows = keys.iloc[np.repeat(docs_of, lengths)[at]].reset_index(drop=True)
-                yield rows.assign(word=hashes.view(np.int64), bucket=known.buckets[_core(before[at])])
+            for tuning, part in batch.groupby("tuning"):
+                for docs_of, words, ids, lengths in _chunks(part["text"], known.ids):
+                    at = np.flatnonzero(ids < 0)
+                    rare, place = np.unique(_hashes([words[i] for i in at.tolist()]), return_inverse=True)
+                    ids[at] = len(known.hashes) + place
+                    texts = np.empty(len(lengths), TEXT)
+                    texts["length"] = lengths
+                    for name in ("doc_id", "no_id", "held_out"):
+                        texts[name] = part[name].to_numpy()[docs_of]
+                    yield pd.DataFrame({
+                        "chunk": [number], "tuning": bool(tuning), "bucket": -1, "keys": [rare.tobytes()],
+                        "n": [_pack(ids)], "texts": [texts.tobytes()]})
+                    number += 1
 
-    shape = "doc_id long, row int, tuning boolean, word long, bucket int"
-    found = docs.mapInPandas(run, shape)
+    return write_stage(docs.mapInPandas(run, ROWS), "numbered_words")
 
-    def hashed(words: pd.Series) -> pd.Series:
-        return pd.Series(np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64).view(np.int64))
 
-    limit = counts.where(F.col("n") * FREQUENT <= tables.value.tokens)
-    by_hash = limit.select(F.pandas_udf(hashed, "long")("word").alias("word"), "n")
-    joined = found.join(by_hash, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    return write_stage(joined.drop("word"), "rare_words")
+def _read_chunk(row, tables, sums: int) -> tuple[Chunk, np.ndarray]:
+    words, rare = _unpack(row.n), np.frombuffer(row.keys, np.uint64)
+    return Chunk(words, rare, tables.value, sums), np.frombuffer(row.texts, TEXT)
 
 
-def _tuning_events(docs: DataFrame, rare: DataFrame, tables) -> pd.DataFrame:
-    """How often the tuning texts have each combination of bucket and (rounded) shares."""
+def _ask(chunks: DataFrame, tables, sums: int) -> DataFrame:
+    """The questions of all chunks to the buckets."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = tables.value
         for batch in batches:
-            for _, _, words, before, _ in _chunks(batch["text"], known.ids):
-                seen = words >= 0
-                bucket, after, overall = known.shares(words[seen], before[seen], deleted=1)
-                with np.errstate(divide="ignore"):
-                    steps = [np.maximum(-400, np.round(8 * np.log(p))).astype(np.int64) for p in (after, overall)]
-                events = pd.DataFrame({"bucket": bucket, "after": steps[0], "overall": steps[1]})
-                yield events.value_counts().rename("n").reset_index()
-
-    shape = "bucket int, after int, overall int, n long"
-    frequent = docs.where("tuning").select("text").mapInPandas(run, shape)
-    tokens = F.lit(float(max(1, tables.value.tokens - 1)))
-    share = F.greatest(F.lit(-400), F.round(8 * F.log((F.col("n") - 1) / tokens)).cast("int"))
-    others = rare.where("tuning").select(
-        "bucket", F.lit(-400).alias("after"), F.coalesce(F.when(F.col("n") > 1, share), F.lit(-400)).alias("overall"),
-        F.lit(1).cast("long").alias("n"))
-    events = frequent.union(others).groupBy("bucket", "after", "overall").agg(F.sum("n").alias("n"))
-    return events.toPandas()
+            for row in batch.itertuples():
+                chunk, texts = _read_chunk(row, tables, sums)
+                found = chunk.questions(np.repeat(~texts["held_out"], texts["length"]))
+                yield pd.DataFrame(found, columns=["bucket", "keys", "n"]).assign(
+                    chunk=row.chunk, tuning=row.tuning, texts=None)
+
+    return chunks.mapInPandas(run, ROWS)
+
+
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """Answer the questions to one bucket: the sum over all chunks for every key."""
+    keys = np.frombuffer(b"".join(rows["keys"]), np.uint64)
+    _, place = np.unique(keys, return_inverse=True)
+    sums = np.bincount(place, _unpack_all(rows["n"]))[place]
+    ends = np.cumsum([len(k) // 8 for k in rows["keys"]])
+    return rows.assign(keys=None, n=[_pack(part) for part in np.split(sums, ends[:-1])])
+
+
+def _per_chunk(rows: DataFrame, tables, sums: int, use: Callable, shape: str) -> DataFrame:
+    """Apply ``use`` to every chunk with its texts and the answers it got."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("bucket")
+        return use(*_read_chunk(next(rows.itertuples()), tables, sums), _unpack_all(rows["n"].iloc[1:]))
+
+    return rows.groupBy("chunk").applyInPandas(run, shape)
+
+
+def _tuning_events(chunk: Chunk, texts: np.ndarray, answers: np.ndarray) -> pd.DataFrame:
+    """How often tuning texts have each combination of bucket and (rounded) shares."""
+    _, bucket, after, overall = chunk.shares(answers, deleted=1)
+    with np.errstate(divide="ignore"):
+        steps = [np.maximum(-400, np.round(8 * np.log(p))).astype(np.int64) for p in (after, overall)]
+    events = pd.DataFrame({"bucket": bucket, "after": steps[0], "overall": steps[1]})
+    return events.value_counts().rename("n").reset_index()
 
 
 def mixture_weights(events: pd.DataFrame, distinct: int, rounds: int = 60) -> np.ndarray:
@@ -199,7 +275,8 @@ def mixture_weights(events: pd.DataFrame, distinct: int, rounds: int = 60) -> np
         parts *= (n / parts.sum(axis=1))[:, None]
         sums = np.stack([np.bincount(bucket, p, BUCKETS) for p in parts.T], axis=1) + 1e-3
         weights = sums / sums.sum(axis=1, keepdims=True)
-    return weights
+    weights[0, 0] = 0  # nothing follows a context never seen
+    return weights / weights.sum(axis=1, keepdims=True)
 
 
 def score_texts(docs: DataFrame, held_out: Column, tuning: Column) -> DataFrame:
@@ -213,54 +290,38 @@ def score_texts(docs: DataFrame, held_out: Column, tuning: Column) -> DataFrame:
     only; repeated rows count and are scored each; without training rows every
     token is unknown.
     """
+    doc_id, held_out = F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False))
+    tuning = F.coalesce(tuning, F.lit(False))
     rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("row"),
+        F.coalesce(doc_id, F.lit(0)).alias("doc_id"), doc_id.isNull().alias("no_id"),
         held_out.alias("held_out"), (tuning & ~held_out).alias("tuning"), "text")
     training = rows.where(~F.col("held_out"))
-    counts = write_stage(count_words(training), "word_counts")
-    known = build_tables(training, counts)
+    known = build_tables(training, write_stage(count_words(training), "word_counts"))
     tables = docs.sparkSession.sparkContext.broadcast(known)
-    rare = _rare_words(rows, counts, tables)
-    weights = mixture_weights(_tuning_events(rows, rare, tables), known.distinct)
+    sums = max(SUMS, known.tokens // SUM_TOKENS)
+    texts = _number_words(rows, tables)
+    answers = _ask(texts, tables, sums).groupBy("bucket").applyInPandas(_add_up, ROWS)
+    chunks = texts.union(write_stage(answers, "count_answers"))
+    events = _per_chunk(
+        chunks.where("tuning"), tables, sums, _tuning_events, "bucket int, after int, overall int, n long")
+    events = events.groupBy("bucket", "after", "overall").agg(F.sum("n").alias("n")).toPandas()
+    weights = mixture_weights(events, known.distinct)
     if not known.tokens:
         weights = np.tile([0.0, 0.0, 1.0], (BUCKETS, 1))
     even = 1.0 / (known.distinct + 1)
     slots = float(known.tokens + known.distinct + 1)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = tables.value
-        for batch in batches:
-            keys = batch[["doc_id", "row", "held_out"]]
-            for docs_of, _, words, before, lengths in _chunks(batch["text"], model.ids):
-                seen = np.flatnonzero(words >= 0)
-                owner = np.repeat(np.arange(len(lengths)), lengths)[seen]
-                bucket, after, overall = model.shares(words[seen], before[seen])
-                w = weights[bucket]
-                chance = np.log10(w[:, 0] * after + w[:, 1] * overall + w[:, 2] * even)
-                base = np.log10((model.counts[words[seen]] + 1) / slots)
-                sums = [np.bincount(owner, v, len(lengths)) for v in (None, base, chance)]
-                yield keys.iloc[docs_of].assign(
-                    n_tokens=lengths, n_known=sums[0].astype(np.int64), base_score=sums[1], score=sums[2])
-
-    shape = "doc_id long, row int, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    frequent = write_stage(rows.mapInPandas(run, shape), "text_scores")
-    lam = F.array(*[F.array(*[F.lit(float(x)) for x in w[1:]]) for w in weights])[F.col("bucket")]
-    share = F.col("n") / F.lit(float(max(1, known.tokens)))
-    of_rare = rare.groupBy("doc_id", "row").agg(
-        F.sum((F.col("n") > 0).cast("long")).alias("_known"),
-        F.sum(F.log10((F.col("n") + 1) / F.lit(slots))).alias("_base"),
-        F.sum(F.log10(lam[0] * share + lam[1] * F.lit(even))).alias("_score"))
-    copies = frequent.groupBy("doc_id", "row").agg(F.count(F.lit(1)).alias("_copies"))
-    added = of_rare.join(copies, (of_rare["doc_id"].eqNullSafe(copies["doc_id"])) & (of_rare["row"] == copies["row"]))
-    added = added.select(
-        copies["doc_id"].alias("_doc"), copies["row"].alias("_row"),
-        *[(F.col(c) / F.col("_copies")).alias(c) for c in ("_known", "_base", "_score")])
-    both = frequent.join(added, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("row") == F.col("_row")), "left")
-
-    def total(name: str, part: str) -> Column:
-        return F.col(name) + F.coalesce(F.col(part), F.lit(0))
-
-    return both.select(
-        "doc_id", "held_out", "n_tokens", F.round(total("n_known", "_known")).cast("long").alias("n_known"),
-        F.lit(known.tokens).cast("long").alias("train_tokens"),
-        total("base_score", "_base").alias("base_score"), total("score", "_score").alias("score"))
+    def score(chunk: Chunk, texts: np.ndarray, answers: np.ndarray) -> pd.DataFrame:
+        seen, bucket, after, overall = chunk.shares(answers)
+        w = weights[bucket]
+        chance = np.log10(w[:, 0] * after + w[:, 1] * overall + w[:, 2] * even)
+        owner = np.repeat(np.arange(len(texts)), texts["length"])
+        sums = [np.bincount(owner, v, len(texts)) for v in (seen > 0, np.log10((seen + 1) / slots), chance)]
+        return pd.DataFrame({
+            "doc_id": texts["doc_id"], "no_id": texts["no_id"], "held_out": texts["held_out"],
+            "n_tokens": texts["length"], "n_known": sums[0].astype(np.int64), "base_score": sums[1], "score": sums[2]})
+
+    shape = "doc_id long, no_id boolean, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    return _per_chunk(chunks, tables, sums, score, shape).select(
+        F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "held_out", "n_tokens", "n_known",
+        F.lit(known.tokens).cast("long").alias("train_tokens"), "base_score", "score")
