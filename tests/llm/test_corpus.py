@@ -199,6 +199,15 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert decontamination.drop_leaks(table, bench).count() == len(rows)
 
 
+def test_leaks_are_found_in_other_case_with_marks_and_one_changed_word():
+    words = [f"é{i}ß" for i in range(18)]
+    index = decontamination.ItemIndex([(1, " ".join(words), None), (2, "what is so", "one two three four")])
+    whole = " ".join(words)
+    copies = [whole.upper(), f"«{whole}»%&", f"{whole}$ more", " ".join([*words[:-1], "other"])]
+    assert [[hit[0] for hit in hits] for hits in index.leaks(copies)] == [[1]] * 4
+    assert index.leaks([" ".join([*words[:-2], "other", "words"]), "what is so one two three five"]) == [[], []]
+
+
 def test_language_model_counts_and_gains_on_held_out_texts(spark):
     rng = random.Random(9)
     follow = {i: [rng.randrange(60) for _ in range(3)] for i in range(60)}

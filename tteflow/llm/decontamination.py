@@ -11,6 +11,9 @@ answer.
 from __future__ import annotations
 
 import math
+import string
+import sys
+import unicodedata
 from collections import Counter, defaultdict
 from itertools import repeat
 
@@ -23,15 +26,22 @@ from tteflow.llm.text import text_bytes
 
 #: Items per index; a larger benchmark is searched in several passes.
 INDEX_ITEMS = 20_000
-MARKS = b".,;:!?\"'()[]"
+#: Punctuation and symbols, in ASCII and beyond.
+MARKS = string.punctuation.encode()
+OTHER_MARKS = frozenset(c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(c)[0] in "PS")
 K1, B = 1.2, 0.75
 #: Words handled at once inside a task.
 CHUNK = 400_000
 
 
 def normal_words(text: str | None) -> list[bytes]:
-    """Words of ``text`` in lower case, without punctuation marks."""
-    return text_bytes(text).lower().translate(None, MARKS).split()
+    """Words of ``text`` without regard to case, punctuation and symbols."""
+    if isinstance(text, str):
+        text = text.casefold()
+        if not text.isascii():
+            for mark in OTHER_MARKS.intersection(text):
+                text = text.replace(mark, "")
+    return text_bytes(text).translate(None, MARKS).split()
 
 
 def shingles(words: list, size: int = 5) -> set[tuple]:
@@ -43,13 +53,14 @@ class ItemIndex:
     """BM25 index of benchmark items.
 
     ``items`` are (id, question, answer) with texts; a null answer is taken from
-    the last quarter of the question's words.  ``share`` of an item's score
+    the last quarter of the question's words; it may miss one word if the whole
+    item's word runs are found.  ``share`` of an item's score
     against itself is its threshold.
     """
 
     def __init__(self, items: list[tuple], share: float = 0.5, block: int = 8, overlap: float = 0.8):
         self.overlap, self.block = overlap, block
-        self.ids, self.questions, self.answers, terms = [], [], [], []
+        self.ids, self.questions, self.answers, self.wholes, terms = [], [], [], [], []
         for item_id, question, answer in items:
             q, a = normal_words(question), normal_words(answer)
             if not q and not a:
@@ -58,6 +69,7 @@ class ItemIndex:
             self.ids.append(item_id)
             self.questions.append(shingles(q[:cut]))
             self.answers.append(set(a or q[cut:]))
+            self.wholes.append(set() if a else shingles(q))
             terms.append(Counter(q + a))
         lengths = [sum(t.values()) for t in terms]
         mean = sum(lengths) / len(lengths) if lengths else 1.0
@@ -138,6 +150,11 @@ class ItemIndex:
             high = min(low + 2 * self.longest, int(begins[t] + lengths[t]))
             self._score(words[low:high], set(terms[low:high].tolist()), block, found[owner[t]])
 
+    @staticmethod
+    def _found(wanted: set[tuple], runs: dict[int, set[tuple]]) -> float:
+        """Share of the ``wanted`` word runs that are among ``runs``."""
+        return len(wanted & runs[len(next(iter(wanted)))]) / len(wanted) if wanted else 1.0
+
     def _score(self, passage: list[bytes], terms: set[int], block: int, hits: dict) -> None:
         runs = None
         for i in range(block * self.block, min((block + 1) * self.block, len(self.ids))):
@@ -145,11 +162,12 @@ class ItemIndex:
             if score < self.thresholds[i] - 1e-9:
                 continue
             runs = runs or {size: shingles(passage, size) for size in range(1, 6)}
-            size = min(5, len(next(iter(self.questions[i]), (0,))))
-            question = self.questions[i]
-            asked = len(question & runs[size]) / len(question) if question else 1.0
-            answered = len(self.answers[i].intersection(passage)) / max(1, len(self.answers[i]))
-            if asked >= self.overlap and (answered >= self.overlap or not self.answers[i]):
+            asked = self._found(self.questions[i], runs)
+            answer = self.answers[i]
+            missed = len(answer.difference(passage))
+            answered = missed <= (1 - self.overlap) * len(answer) + 1e-9 or (
+                missed == 1 and bool(self.wholes[i]) and self._found(self.wholes[i], runs) >= self.overlap)
+            if asked >= self.overlap and answered:
                 hits[self.ids[i]] = max(hits.get(self.ids[i], (0.0, 0.0)), (score, asked))
 
 
@@ -178,7 +196,7 @@ def with_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``items`` has ``item_id`` and either ``text`` or ``question`` and
     ``answer``.  At least 0.8 of the question's five-word runs and of the
-    answer's words must stand in one passage.  Null and empty texts contain
+    answer's words must stand in one passage, whatever their case and marks.  Null and empty texts contain
     nothing; items without words are never found.
     """
     found = [_search_column(index) for index in _indexes(items)]
