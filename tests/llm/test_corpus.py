@@ -135,6 +135,16 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert {r["doc_id"]: r["text"] for r in text if r["text"]} == {d: t for d, t, *_ in rows if t}
 
 
+def test_equal_texts_share_a_shard(spark):
+    sizes = [200, 150, *[20] * 10, *[5] * 20, *[2] * 50]
+    texts = [f"text {g}" for g, n in enumerate(sizes) for _ in range(n)] + [f"single {i}" for i in range(1250)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    shards = {}
+    for r in sharding.assign_shards(docs, 8).collect():
+        shards.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert len(shards) == len(set(texts)) and all(len(s) == 1 for s in shards.values())
+
+
 def test_mix_meets_targets(spark):
     docs, rows = corpus(spark, 5, 400)
     got = mixing.plan_mix(docs).collect()

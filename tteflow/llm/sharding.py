@@ -1,14 +1,14 @@
-"""Shard documents by balanced label propagation.
+"""Shard documents so that equal texts stand together.
 
-Linked documents start on hashed shards and move, round by round, to the
-shard where most of their neighbours are, as far as that shard has room.
-Each round is a join of links with labels and a small histogram of wishes,
-from which the room of every shard is given out.  Documents without links
-then fill the shards up, so that row counts differ by one at most.
+The first document of every group of equal texts gets a shard with room for the
+whole group, largest groups first, and its copies take over that label.
+Documents without copies then fill the shards up, so that row counts differ by
+one at most.
 """
 
 from __future__ import annotations
 
+import heapq
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,85 +18,42 @@ from tteflow.llm.text import text_key
 from tteflow.operators.windows import split_row_number
 from tteflow.session import write_stage
 
-#: Wishes to move are let in by hashed priority, in this many steps.
-PRIORITIES = 256
+#: Groups above 1 / BINS of all rows are placed one by one, smaller ones in BINS hashed bins.
+BINS = 4096
 
 
-def copy_links(docs: DataFrame) -> DataFrame:
-    """Link every document to the first one (smallest id) with an equal text.
+def _place(sizes: dict[int, int], quotas: list[int]) -> list[tuple[int, int]]:
+    """Shard of every bin: the largest bin first, always to the shard with most room."""
+    room = [(-quota, shard) for shard, quota in enumerate(quotas)]
+    heapq.heapify(room)
+    placed = []
+    for bin_id, n in sorted(sizes.items(), key=lambda item: (-item[1], item[0])):
+        free, shard = room[0]
+        heapq.heapreplace(room, (free + n, shard))
+        placed.append((bin_id, shard))
+    return placed
 
-    ``docs`` has ``node`` and ``text_key``.  A group of n equal texts gives
-    n - 1 links, never all pairs.
-    """
-    first = docs.groupBy("text_key").agg(F.min("node").alias("a"), F.max("node").alias("_last"))
-    shared = first.where("a < _last").select("text_key", "a")
-    return docs.join(shared, "text_key").where("node > a").select("a", F.col("node").alias("b")).distinct()
-
-
-def _admit(wishes: list, room: list[int]) -> dict[tuple[int, int], int]:
-    """Priorities let in per (from, to): swaps between two shards first, then free room.
 
-    ``wishes`` holds one row per (from, to, priority) with its number of rows.
-    """
-    flows: dict[tuple[int, int], list[int]] = {}
-    for w in wishes:
-        flows.setdefault((w["shard"], w["to"]), [0] * PRIORITIES)[w["priority"]] += w["n"]
-    total = {pair: sum(steps) for pair, steps in flows.items()}
-    admitted = {}
-    for (source, to), steps in sorted(flows.items()):
-        swap = min(total[source, to], total.get((to, source), 0))
-        extra = min(total[source, to] - swap, max(0, room[to]))
-        left, cut = swap + extra, 0
-        while cut < PRIORITIES and steps[cut] <= left:
-            left -= steps[cut]
-            cut += 1
-        room[to] -= max(0, sum(steps[:cut]) - swap)
-        admitted[source, to] = cut
-    return admitted
-
-
-def propagate_labels(links: DataFrame, weights: DataFrame, shards: int, quota: int, rounds: int = 6) -> DataFrame:
-    """Labels of linked nodes after ``rounds`` of moves under ``quota`` rows per shard.
-
-    ``links`` has ``a`` and ``b``; ``weights`` has ``node`` and its number of
-    rows ``n``.  In each round a random half of the nodes may move, so that two
-    neighbours do not just trade places.
-    """
-    both = write_stage(links.union(links.select("b", "a")).toDF("node", "to_node"), "shard_links")
-    start = F.pmod(F.xxhash64(F.lit("shard"), "node"), F.lit(shards)).cast("int")
-    labels = write_stage(
-        weights.join(both.select("node").distinct(), "node").select("node", "n", start.alias("shard")),
-        "shard_labels")
-    for turn in range(rounds):
-        loads = {r["shard"]: r["n"] for r in labels.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        seen = both.join(labels.select(F.col("node").alias("to_node"), F.col("shard").alias("to")), "to_node")
-        votes = seen.groupBy("node", "to").count()
-        best = votes.groupBy("node").agg(F.max(F.struct("count", F.xxhash64("to", "node"), "to")).alias("best"))
-        moving = F.pmod(F.xxhash64(F.lit(turn), "node"), F.lit(2 * PRIORITIES)).cast("int")
-        wish = labels.join(best, "node", "left").select(
-            "node", "n", "shard", F.col("best.to").alias("to"), moving.alias("priority"))
-        wish = write_stage(wish, "shard_wishes")
-        wanted = wish.where((F.col("to") != F.col("shard")) & (F.col("priority") < PRIORITIES))
-        counts = wanted.groupBy("shard", "to", "priority").agg(F.sum("n").alias("n")).collect()
-        if not counts:
-            break
-        room = [quota - loads.get(s, 0) for s in range(shards)]
-        cuts = _admit(counts, room)
-        cut = F.create_map(*[F.lit(x) for (s, t), c in cuts.items() for x in (s * shards + t, c)])
-        moves = F.col("priority") < F.coalesce(cut[F.col("shard") * shards + F.col("to")], F.lit(0))
-        labels = wish.select("node", "n", F.when(moves, F.col("to")).otherwise(F.col("shard")).alias("shard"))
-    return labels.select("node", "shard")
+def label_copies(rows: DataFrame, total: int, quotas: list[int]) -> DataFrame:
+    """``text_key`` and ``shard`` of every text that stands in several of the ``total`` rows."""
+    groups = rows.groupBy("text_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    key = F.xxhash64("text_key")
+    bin_id = F.when(F.col("n") * BINS > total, key).otherwise(F.pmod(key, F.lit(BINS)))
+    groups = write_stage(groups.withColumn("bin", bin_id), "shard_groups")
+    sizes = {r["bin"]: r["n"] for r in groups.groupBy("bin").agg(F.sum("n").alias("n")).collect()}
+    placed = rows.sparkSession.createDataFrame(_place(sizes, quotas), "bin long, shard int")
+    return groups.join(F.broadcast(placed), "bin").select("text_key", "shard")
 
 
 def _chain(cases: list[tuple[Column, Column]], default: Column) -> Column:
     return reduce(lambda rest, case: F.when(case[0], case[1]).otherwise(rest), reversed(cases), default)
 
 
-def assign_shards(docs: DataFrame, shards: int = 8, rounds: int = 6) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Give every row of ``docs`` a shard and a slot; row counts differ by one at most.
 
-    ``docs`` needs ``doc_id`` and ``text``.  Equal texts are linked and kept
-    together as far as a shard has room; a group larger than a shard is spread.
+    ``docs`` needs ``doc_id`` and ``text``.  Equal texts are kept together
+    as far as a shard has room; a group larger than a shard is spread.
     Returns the other columns of ``docs`` with ``size`` (UTF-8 bytes plus one),
     ``text_crc32``, ``text_key``, ``shard`` and ``slot`` (gapless from 0 within
     the shard).  Null texts count as empty, rows with a null id or repeated rows
@@ -108,13 +65,12 @@ def assign_shards(docs: DataFrame, shards: int = 8, rounds: int = 6) -> DataFram
         "text_crc32": F.crc32(F.encode(whole, "UTF-8")),
         "text_key": text_key(F.col("text")),
     }).drop("text")
-    rows = write_stage(rows.withColumn("node", F.struct("doc_id", "text_key.a")), "shard_rows")
-    weights = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"))
+    rows = write_stage(rows, "shard_rows")
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    labels = propagate_labels(copy_links(rows), weights, shards, total // shards, rounds)
-    placed = rows.join(labels, "node", "left").withColumn("_group", F.coalesce(F.col("shard"), F.lit(-1)))
-    placed = placed.drop("node", "shard").withColumns({
+    labels = label_copies(rows, total, quotas)
+    placed = rows.join(labels, "text_key", "left").withColumn("_group", F.coalesce(F.col("shard"), F.lit(-1)))
+    placed = placed.drop("shard").withColumns({
         "_id": F.coalesce(F.col("doc_id"), F.lit(-1)), "_a": F.col("text_key.a")})
     numbered = write_stage(
         split_row_number(placed, ["_group"], ["_a", "_id"], "_number").drop("_a", "_id"), "shard_numbers")
