@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tteflow.llm import decontamination, language_model, mixing, pages, sharding, simhash, substrings, topk, toxicity
+from tteflow.llm import (
+    decontamination, filter_audit, identifiers, language_model, mixing, pages, sharding, simhash, substrings,
+    topk, toxicity)
 from tteflow.session import configure
 
 
@@ -81,3 +83,19 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     table = _table(spark, folder, "pages").select("page_id", "url", "html")
     texts = pages.extract(table, pages.fit(table)).select("page_id", "url", "text")
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in every order, by language."""
+    ids, tables = filter_audit.failing_ids(_table(spark, folder, "documents"))
+    return filter_audit.audit(ids, tables, _table(spark, folder, "labels"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal identifiers of every document: those found by form are counted, ``spans`` lists all."""
+    found = identifiers.find_identifiers(_table(spark, folder, "documents").select("doc_id", "text"))
+    by_form = F.filter("identifiers", lambda s: ~s["discovered"])
+    return found.select(
+        "doc_id", *[n.alias(f"n_{kind}") for kind, n in identifiers.count_kinds(by_form).items()],
+        F.sha2(identifiers.listed(by_form), 256).alias("base_sha256"),
+        identifiers.listed(F.col("identifiers")).alias("spans"))
