@@ -6,11 +6,12 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tteflow.operators.concordance import concordance, concordance_by_group
 from tteflow.operators.cox import _tie_sums, fit_cox, ph_test, standardised_risks
 from tteflow.operators.finegray import finegray_rows, finegray_subjects
-from tteflow.plans.model_jobs import split_episodes
+from tteflow.plans.model_jobs import drifting_ratios, split_episodes
 
 # Remission weeks of the classic 21-patient treated arm; negative means censored.
 TREATED = [6, 6, 6, -6, 7, -9, 10, -10, -11, 13, 16, -17, -19, -20, 22, 23, -25, -32, -32, -34, -35]
@@ -274,3 +275,51 @@ def test_finegray_fit_in_factors_equals_fit_on_written_weights(spark):
     assert b.loglik == pytest.approx(a.loglik, rel=1e-9)
     assert b.var == pytest.approx(a.var, rel=1e-7)
     assert b.robust_var == pytest.approx(a.robust_var, rel=1e-7)
+
+
+def test_effect_drifting_with_log_time_matches_textbook(spark):
+    for unit in (1.0, 7.0):
+        data = leukaemia(spark).withColumn("time", F.col("time") * unit)
+        fit = fit_cox(data, "time", "event", ["x"], drift=["x"])
+        row = drifting_ratios(fit, ["x"], [10.0 * unit]).first()
+        assert [row["hazard_ratio"], row["conf_low"], row["conf_high"]] == pytest.approx([4.60134, 1.98479, 10.6673], rel=1e-5)
+        assert (row["trend"], row["n"], row["events"]) == (pytest.approx(-0.283609, abs=1e-6), 42, 30)
+
+
+@pytest.mark.parametrize("function", ["log", "identity"])
+def test_drifting_effects_match_rows_split_at_every_event(spark, function):
+    rng = np.random.default_rng(5)
+    n = 120
+    z, d = rng.normal(size=n) * 9 + 60, rng.integers(0, 2, n)
+    time = np.ceil(rng.exponential(12 * np.exp(-0.03 * (z - 60) - 0.5 * d))) / 4
+    event = rng.random(n) < 0.8
+    whole = spark.createDataFrame(
+        [(float(t), int(e), float(a), float(b)) for t, e, a, b in zip(time, event, z, d)], "time double, event int, z double, d double")
+    got = fit_cox(whole, "time", "event", ["z", "d"], drift=["z", "d"], drift_time=function).groups["all"]
+    cuts, rows = np.unique(time[event]), []
+    for t, e, a, b in zip(time, event, z, d):
+        edges = [0.0, *[float(c) for c in cuts if c < t], float(t)]
+        for lo, hi in zip(edges, edges[1:]):
+            g = float(np.log(hi)) if function == "log" else hi
+            rows.append((lo, hi, int(e and hi == t), float(a), float(b), float(a) * g, float(b) * g))
+    split = spark.createDataFrame(rows, "start double, stop double, event int, z double, d double, zt double, dt double")
+    want = fit_cox(split, "stop", "event", ["z", "d", "zt", "dt"], start="start").groups["all"]
+    assert got.converged and got.coef == pytest.approx(want.coef, rel=1e-6)
+    assert got.var == pytest.approx(want.var, rel=1e-5)
+    assert (got.loglik, got.wald, got.score) == pytest.approx((want.loglik, want.wald, want.score), rel=1e-6)
+
+
+def test_drift_without_different_times_is_null(spark):
+    same = leukaemia(spark).withColumn("time", F.lit(3.0))
+    fit = fit_cox(same, "time", "event", ["x"], drift=["x"])
+    assert tuple(drifting_ratios(fit, ["x"], [1.0]).first())[2:7] == (None,) * 5
+
+
+def test_grouped_fits_equal_separate_fits(spark):
+    data = leukaemia(spark).withColumn("arm", F.when(F.col("id").rlike("[02468]$"), "even").otherwise("odd"))
+    both = fit_cox(data, "time", "event", ["x"], by="arm")
+    for arm in ("even", "odd"):
+        alone = fit_cox(data.where(F.col("arm") == arm), "time", "event", ["x"]).groups["all"]
+        one = both.groups[arm]
+        assert (one.n, one.events) == (alone.n, alone.events)
+        assert [one.coef[0], one.var[0, 0], one.loglik] == pytest.approx([alone.coef[0], alone.var[0, 0], alone.loglik], rel=1e-8)

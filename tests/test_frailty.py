@@ -1,4 +1,7 @@
-"""Joint frailty likelihood: per-subject frailty integrals against a dense grid."""
+"""Joint frailty model: frailty moments, derivatives, spline bases, and recovery of known effects.
+
+All subjects here are simulated for the tests.
+"""
 
 from __future__ import annotations
 
@@ -7,47 +10,94 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+
+from tteflow.functions.splines import constant_weights, i_splines, m_splines, roughness
+from tteflow.functions.stats import polygamma
+from tteflow.operators.frailty import fit_joint_frailty, frailty_moments, joint_derivatives, subject_rows
 
-from tteflow.operators.frailty import _loglik_many
-
-
-def _dense_loglik(pdf: pd.DataFrame, th: np.ndarray, k: int, p: int) -> float:
-    """The same likelihood with the gamma frailty integrated on a dense log-scale grid."""
-    loglam, logmu = th[:k], th[k:2 * k]
-    b1, b2 = th[2 * k:2 * k + p], th[2 * k + p:2 * k + 2 * p]
-    theta, alpha = math.exp(th[-2]), th[-1]
-    a = 1 / theta
-    s = np.linspace(-400.0, 8.0, 800001)
-    u = np.exp(s)
-    total = 0.0
-    for _, r in pdf.iterrows():
-        x = np.array([r[f"x{j}"] for j in range(p)])
-        E = np.array([r[f"e{j}"] for j in range(k)])
-        C = np.array([r[f"c{j}"] for j in range(k)])
-        R = math.exp(x @ b1) * (E @ np.exp(loglam))
-        D = math.exp(x @ b2) * (E @ np.exp(logmu))
-        const = C @ loglam + r["n_rec"] * (x @ b1) + r["dead"] * (logmu[int(r["dpiece"])] + x @ b2)
-        log_f = (r["n_rec"] + alpha * r["dead"]) * s - u * R - np.exp(alpha * s) * D
-        log_g = (a - 1) * s - u / theta - a * math.log(theta) - math.lgamma(a)
-        li = log_f + log_g + s
-        top = li.max()
-        total += const + top + math.log(np.trapezoid(np.exp(li - top), s))
-    return total
-
-
-@pytest.mark.parametrize("theta,alpha", [(0.05, 1.0), (0.3, 0.5), (1.0, 2.0), (2.0, 1.0), (4.0, 0.5)])
-def test_frailty_integral_matches_dense_grid(theta, alpha):
-    # Made-up subject summaries: recurrent counts, exposure per baseline piece,
-    # terminal status and one covariate.
+
+@pytest.mark.parametrize("theta,alpha", [(0.01, 1.0), (0.3, 0.5), (1.0, 2.0), (4.0, 0.5), (10.0, 1.3)])
+def test_frailty_moments_match_a_dense_grid(theta, alpha):
     rng = np.random.default_rng(1)
-    k, p, n = 3, 1, 30
-    pdf = pd.DataFrame({"n_rec": rng.integers(0, 6, n).astype(float),
-                        "dead": rng.integers(0, 2, n).astype(float),
-                        "dpiece": rng.integers(0, k, n)})
-    for j in range(k):
-        pdf[f"e{j}"] = rng.uniform(0, 3, n)
-        pdf[f"c{j}"] = rng.integers(0, 3, n).astype(float)
-    pdf["x0"] = rng.normal(size=n)
-    th = np.array([-0.5, -0.2, 0.1, -1.5, -1.2, -1.0, 0.3, -0.2, math.log(theta), alpha])
-    got = _loglik_many(pdf, th[None, :], k, p)[0]
-    assert got == pytest.approx(_dense_loglik(pdf, th, k, p), abs=1e-3)
+    c = rng.integers(0, 8, 12) + 1 / theta
+    B, D = rng.uniform(0, 4, 12) + 1 / theta, rng.uniform(0, 2, 12)
+    log_integral, mean, cov, square = frailty_moments(c, B, D, alpha)
+    s = np.linspace(-600.0, 9.0, 1_200_001)
+    u, v = np.exp(s), np.exp(alpha * s)
+    for i in range(12):
+        f = c[i] * s - B[i] * u - D[i] * v
+        w = np.exp(f - f.max())
+        assert log_integral[i] == pytest.approx(f.max() + math.log(np.trapezoid(w, s)), abs=1e-5)
+        w /= w.sum()
+        values = np.stack([u, v, s, s * v])
+        want = values @ w
+        assert mean[i] == pytest.approx(want, rel=1e-4, abs=1e-6)
+        assert cov[i] == pytest.approx((values - want[:, None]) * w @ (values - want[:, None]).T, rel=1e-3, abs=1e-5)
+        assert square[i] == pytest.approx(w @ (s * s * v), rel=1e-3, abs=1e-6)
+
+
+def test_derivatives_match_finite_differences():
+    rng = np.random.default_rng(2)
+    knots, n = np.linspace(0, 8, 5), 40
+    end = rng.uniform(1, 8, n)
+    rows = pd.DataFrame({
+        "times": [np.sort(rng.uniform(0, e, rng.integers(0, 5))) for e in end], "end": end, "dead": rng.integers(0, 2, n),
+        "x0": rng.normal(size=n), "x1": rng.integers(0, 2, n), "z0": rng.normal(size=n)})
+    theta = np.concatenate([rng.normal(-1, 0.3, 14), [0.4, -0.3, 0.2, math.log(0.7), 1.2]])
+
+    def at(t):
+        return joint_derivatives(rows, t, knots, 2, 1)
+
+    _, score, info = at(theta)
+    for j in range(len(theta)):
+        h = np.zeros(len(theta))
+        h[j] = 1e-4
+        up, down = at(theta + h), at(theta - h)
+        assert score[j] == pytest.approx((up[0] - down[0]) / 2e-4, rel=1e-5, abs=1e-5)
+        assert info[j] == pytest.approx((down[1] - up[1]) / 2e-4, rel=1e-4, abs=1e-4)
+
+
+def test_spline_bases():
+    knots, x = np.linspace(0, 10, 7), np.linspace(0, 10, 20_001)
+    m = m_splines(x, knots)
+    assert (m >= 0).all() and m @ constant_weights(knots) == pytest.approx(np.ones(len(x)))
+    assert np.trapezoid(m, x, axis=0) == pytest.approx(np.ones(9), abs=1e-6)
+    assert i_splines(x[:12_001], knots)[-1] == pytest.approx(np.trapezoid(m[:12_001], x[:12_001], axis=0), abs=1e-6)
+    curve = np.gradient(np.gradient(m, x, axis=0), x, axis=0)[3:-3]
+    assert roughness(knots) == pytest.approx(np.trapezoid(curve[:, :, None] * curve[:, None], x[3:-3], axis=0), rel=0.01, abs=1e-3)
+
+
+def test_polygamma():
+    assert polygamma(1.0) == pytest.approx((-0.5772156649015329, math.pi ** 2 / 6))
+    assert polygamma(0.5)[1] == pytest.approx(math.pi ** 2 / 2)
+
+
+def test_fit_recovers_simulated_effects(spark):
+    rng = np.random.default_rng(7)
+    n, theta, alpha, b1, b2 = 2500, 0.8, 1.3, (0.5, -0.4), 0.6
+    u = rng.gamma(1 / theta, theta, n)
+    x, z = rng.normal(size=n), rng.integers(0, 2, n)
+    death = rng.exponential(1 / (0.08 * u ** alpha * np.exp(b2 * z)))
+    end = np.minimum(death, rng.uniform(4, 10, n))
+    rows = []
+    for i in range(n):
+        t, rate = 0.0, 0.25 * u[i] * math.exp(b1[0] * x[i] + b1[1] * z[i])
+        while (nxt := t + rng.exponential(1 / rate)) < end[i]:
+            rows.append((i, t, nxt, 1, int(death[i] <= end[i])))
+            t = nxt
+        rows.append((i, t, float(end[i]), 0, int(death[i] <= end[i])))
+    intervals = spark.createDataFrame([tuple(map(float, r)) for r in rows], "id double, start double, stop double, event double, died double")
+    covariates = spark.createDataFrame([(float(i), float(x[i]), float(z[i])) for i in range(n)], "id double, x double, z double")
+    subjects = subject_rows(intervals, "id", "stop", "event", "died").join(covariates, "id")
+    fit = fit_joint_frailty(subjects.withColumn("same", F.lit(1.0)), ["x", "z", "same"], ["z"], n_knots=6)
+    assert fit.converged
+    truth = {"recurrent:x": b1[0], "recurrent:z": b1[1], "death:z": b2, "log_theta": math.log(theta), "alpha": alpha}
+    for name, value in truth.items():
+        j = fit.names.index(name)
+        assert abs(fit.coef[j] - value) < 2 * math.sqrt(fit.cov[j, j]), name
+    assert math.isnan(fit.cov[fit.names.index("recurrent:same")][0])
+    # Baselines at average covariates: z is 1 for half the subjects.
+    for process, rate in ((0, 0.25 * math.exp(b1[1] * z.mean() + b1[0] * x.mean())), (1, 0.08 * math.exp(b2 * z.mean()))):
+        (_, *_), (share, low, high) = fit.survival(process, [0.0, 5.0])
+        assert low < math.exp(-5 * rate) < high and low < share < high

@@ -25,6 +25,19 @@ def normal_two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
+def polygamma(a: float) -> tuple[float, float]:
+    """First and second derivative of ``lgamma`` at ``a > 0``."""
+    first = second = 0.0
+    while a < 12.0:
+        first -= 1.0 / a
+        second += 1.0 / (a * a)
+        a += 1.0
+    r = 1.0 / (a * a)
+    first += math.log(a) - 0.5 / a - r * (1 / 12 - r * (1 / 120 - r * (1 / 252 - r / 240)))
+    second += (1.0 + 0.5 / a + r * (1 / 6 - r * (1 / 30 - r * (1 / 42 - r / 30)))) / a
+    return first, second
+
+
 def normal_quantile(p: float) -> float:
     """Inverse standard normal CDF by bisection on ``erfc`` (to double precision)."""
     if not 0.0 < p < 1.0:

@@ -19,7 +19,12 @@ The driver solves the small ``p x p`` system for the next coefficients.
 Time-varying effects ``x * t`` of 0/1 terms (``tt``) are handled without
 expanding rows: rows are reduced per category of those terms and each
 category's risk-set sums are scaled by ``exp(gamma * t)`` at every event
-time.  Entry times (``start``) give counting-process ``(start, stop]``
+time.  Effects of any term that drift with ``log t`` or ``t`` (``drift``) do not fall into
+categories: the factor ``exp(g(t) x'c)`` differs for every row and time.  It is expanded
+in Chebyshev polynomials of ``x'c``, whose coefficients depend on ``t`` alone, so the same
+sums per time serve with the polynomials in place of categories.
+
+Entry times (``start``) give counting-process ``(start, stop]``
 risk sets, weights give weighted fits, and ``cluster`` adds a sandwich
 variance from per-subject score residuals.
 
@@ -201,18 +206,28 @@ _STEP_SCHEMA = (
     + ", ".join(f"cum{k} double, tie{k} double" for k in range(3)))
 
 
+def _polynomial_factors(a: np.ndarray, n: int) -> np.ndarray:
+    """Coefficients of the first ``n`` Chebyshev polynomials in ``exp(a y)``, ``-1 <= y <= 1``."""
+    nodes = (np.arange(2 * n) + 0.5) * np.pi / (2 * n)
+    values = np.exp(np.outer(a, np.cos(nodes)))
+    coefs = values @ np.cos(np.outer(nodes, np.arange(n))) / n
+    coefs[:, 0] /= 2
+    return coefs
+
+
 def _efron_rows(pdf: pd.DataFrame, p: int, n_tt: int, gammas: dict, zph: str | None = None,
-                faded: bool = False) -> pd.DataFrame:
+                faded: bool = False, reach: tuple[float, int] | None = None) -> pd.DataFrame:
     """Hazards of one group at every time, from its first-order sums.
 
     ``cum`` is the cumulative hazard up to and including the time, ``tie`` the part of
     the time's own hazard that Efron's correction takes from rows with an event there;
     their numbers 1 and 2 (with ``zph``) weigh each event time by ``g(t)`` and its
-    square.  The first row also carries the log likelihood, the score, the score weighted
+    square.  With ``reach``, categories stand for polynomials: their number is its second
+    part, and its first bounds the rows' ``x'c``.  The first row also carries the log likelihood, the score, the score weighted
     by ``g(t)``, and the information (per power of ``g(t)``) but for the ``x x'`` sums.
     """
     group = pdf["g"].iloc[0]
-    n_cat = 2 if faded else n_tt + 1
+    n_cat = reach[1] if reach else 2 if faded else n_tt + 1
     table = _TimeTable(pdf, n_cat)
     times, ti, ci = table.times, table.ti, table.ci
     first = range(p)
@@ -223,8 +238,11 @@ def _efron_rows(pdf: pd.DataFrame, p: int, n_tt: int, gammas: dict, zph: str | N
     n_risk = table.at_risk("n0").sum(axis=(1, 2))[event]
     D, tv = D[event], times[event]
     m, P = len(tv), p + n_tt
-    gam = np.array([0.0] + [gammas.get((group, l), 0.0) for l in range(1, n_cat)])
-    f = table.fade()[event] if faded else np.exp(np.outer(tv, gam))
+    gam = np.array([0.0] + [0.0 if reach else gammas.get((group, l), 0.0) for l in range(1, n_cat)])
+    if reach:
+        f = _polynomial_factors((np.log(tv) if zph == "log" else tv) * reach[0], n_cat)
+    else:
+        f = table.fade()[event] if faded else np.exp(np.outer(tv, gam))
 
     def moments(A):
         """Sums over categories of 1, z and (for pairs with a time effect) z z', z = (x, t by category)."""
@@ -251,6 +269,8 @@ def _efron_rows(pdf: pd.DataFrame, p: int, n_tt: int, gammas: dict, zph: str | N
         gt = tv
         if zph == "km":
             gt = 1.0 - np.concatenate([[1.0], np.cumprod(1.0 - d / n_risk)])[:m]
+        elif zph == "log":
+            gt = np.log(tv)
         powers += [gt, gt * gt]
     out = pdf[["g", "c", "t"]].copy()
     info = []
@@ -277,9 +297,11 @@ class _Design:
 
     def __init__(self, df: DataFrame, time: str, event: str, terms: Sequence[str],
                  start: str | None, weight: str | None, by: str | None, tt: Sequence[str],
-                 cluster: str | None, faded: str | None = None, fade: str | None = None):
+                 cluster: str | None, faded: str | None = None, fade: str | None = None,
+                 drift: Sequence[str] = (), drift_time: str = "log"):
         self.terms = list(terms)
         self.tt = list(tt)
+        self.drift, self.drift_time = [self.terms.index(t) for t in drift], drift_time
         self.p = len(self.terms)
         self.faded = faded is not None
         self.has_start = start is not None
@@ -322,6 +344,12 @@ class _Design:
         for r in stats:
             for j in range(p):
                 self.means[j] += (r[f"m{j}"] or 0.0) * r["n"] / max(tot, 1)
+        if self.drift:
+            if self.tt or faded:
+                raise ValueError("drifting effects cannot be combined with tt terms or faded rows")
+            far = [F.max(F.abs(F.col(f"x{j}") - float(self.means[j]))) for j in self.drift]
+            when = F.when(F.col("ev") == 1, F.log("tstop") if drift_time == "log" else F.col("tstop"))
+            *self.far, self.span = self.rows.agg(*far, F.max(F.abs(when))).first()
         self.active = {}
         for r in stats:
             n = r["n"]
@@ -331,6 +359,33 @@ class _Design:
                 cross[j, k] = cross[k, j] = (r[f"c{j}_{k}"] or 0.0) - n * mean[j] * mean[k]
             self.active[r["g"]] = _non_aliased(cross)
 
+    def reach(self, gammas: dict) -> tuple[float, int] | None:
+        """Bound of the drifting part ``x'c`` over all rows, and how many polynomials it needs."""
+        if not self.drift:
+            return None
+        bound = max(sum(abs(gammas[g, l]) * (far or 0.0) for l, far in enumerate(self.far, start=1)) for g in self.groups)
+        return bound, 1 if bound == 0 else 20 + int(1.5 * bound * (self.span or 0.0))
+
+    def polynomial_rows(self, betas: dict[str, np.ndarray], gammas: dict) -> DataFrame:
+        """``scored_rows`` once for each polynomial, which ``c`` numbers and ``r`` is multiplied by.
+
+        ``one`` is 1 for the first polynomial only, so that plain sums count a row once;
+        ``eta`` holds the whole predictor at the row's stop time.
+        """
+        bound, n = self.reach(gammas)
+        rows = self.scored_rows(betas)
+        steps = [(g, bound or 1.0, n, *[gammas[g, l] for l in range(1, len(self.drift) + 1)]) for g in self.groups]
+        names = [f"c{l}" for l in range(len(self.drift))]
+        steps = self.spark.createDataFrame(steps, "g string, bound double, n int" + "".join(f", {c} double" for c in names))
+        drifting = " + ".join(f"{c} * x{j}" for c, j in zip(names, self.drift))
+        time = "ln(tstop)" if self.drift_time == "log" else "tstop"
+        rows = rows.join(F.broadcast(steps), "g").selectExpr("*", f"{drifting} AS part").drop("c")
+        rows = rows.selectExpr("*", "explode(sequence(0, n - 1)) AS c")
+        return rows.withColumns({
+            "r": F.expr("r * cos(c * acos(greatest(-1D, least(1D, part / bound))))"),
+            "eta": F.expr(f"eta + CASE WHEN ev = 1 THEN {time} * part ELSE 0D END"),
+            "one": F.expr("CAST(c = 0 AS double)")})
+
     def scored_rows(self, betas: dict[str, np.ndarray]) -> DataFrame:
         """Rows with centred terms, ``eta = x'b`` and ``r = w exp(eta)``.
 
@@ -351,32 +406,34 @@ class _Design:
                                *[f"x{j}" for j in range(p)], f"{eta} AS eta")
         return rows.selectExpr("*", "w * exp(eta) AS r")
 
-    def moments(self, betas: dict[str, np.ndarray]) -> DataFrame:
+    def moments(self, betas: dict[str, np.ndarray], gammas: dict | None = None) -> DataFrame:
         """First-order sums per (group, category, time) at coefficients ``betas``.
 
         With entry times a row counts twice: at its stop time, and with a minus sign
         and no event at its start time.
         """
-        rows = self.scored_rows(betas)
+        rows = self.polynomial_rows(betas, gammas) if self.drift else self.scored_rows(betas).withColumn("one", F.lit(1.0))
         terms = [f"x{j}" for j in range(self.p)]
         ends = ["struct(tstop AS t, 1D AS side, ev)"]
         if self.has_start:
             ends.append("struct(tstart AS t, -1D AS side, 0D AS ev)")
-        rows = rows.selectExpr("g", "c", "w", "eta", "r", "fd", *terms, f"inline(array({', '.join(ends)}))")
-        sums = {"n0": "side", "s0": "side * r", "e0": "ev * r", "d": "ev", "wev": "ev * w", "etaev": "ev * w * eta"}
+        rows = rows.selectExpr("g", "c", "w", "eta", "r", "fd", "one", *terms, f"inline(array({', '.join(ends)}))")
+        sums = {"n0": "one * side", "s0": "side * r", "e0": "ev * r", "d": "one * ev", "wev": "one * ev * w",
+                "etaev": "one * ev * w * eta"}
         for j, x in enumerate(terms):
-            sums |= {f"s1_{j}": f"side * r * {x}", f"e1_{j}": f"ev * r * {x}", f"xev_{j}": f"ev * w * {x}"}
+            sums |= {f"s1_{j}": f"side * r * {x}", f"e1_{j}": f"ev * r * {x}", f"xev_{j}": f"one * ev * w * {x}"}
         columns = [F.expr(f"sum({v}) AS {name}") for name, v in sums.items()]
         if self.faded:
             columns.append(F.expr("coalesce(max(CASE WHEN ev = 1 THEN fd END), 0D) AS fade"))
         return rows.groupBy("g", "c", "t").agg(*columns)
 
-    def second_moments(self, betas: dict[str, np.ndarray], hazards: DataFrame, powers: int) -> dict[str, np.ndarray]:
+    def second_moments(self, betas: dict[str, np.ndarray], hazards: DataFrame, powers: int,
+                       gammas: dict | None = None) -> dict[str, np.ndarray]:
         """Per group and power of ``g(t)``: sum over rows of ``x x'`` times ``r`` times the hazard met."""
         p = self.p
         terms = [f"x{j}" for j in range(p)]
         met = [f"m{k}" for k in range(powers)]
-        rows = self.scored_rows(betas)
+        rows = self.polynomial_rows(betas, gammas) if self.drift else self.scored_rows(betas)
         at_stop = hazards.selectExpr("g", "c", "t AS tstop", *[f"cum{k}" for k in range(powers)],
                                      *[f"tie{k}" for k in range(powers)])
         rows = rows.join(at_stop, ["g", "c", "tstop"])
@@ -410,22 +467,27 @@ class _Design:
         With ``zph`` also the score weighted by ``g(t)`` and the information weighted by
         ``g(t)`` and by its square.
         """
-        p, n_tt, faded = self.p, len(self.tt), self.faded
+        p, n_tt, faded, reach = self.p, len(self.tt), self.faded, self.reach(gammas)
+        zph = self.drift_time if reach else zph
         P, powers = p + n_tt, 3 if zph else 1
 
         def step(pdf: pd.DataFrame) -> pd.DataFrame:
-            return _efron_rows(pdf, p, n_tt, gammas, zph, faded)
+            return _efron_rows(pdf, p, n_tt, gammas, zph, faded, reach)
 
-        hazards = self.moments(betas).groupBy("g").applyInPandas(step, schema=_STEP_SCHEMA).persist()
+        hazards = self.moments(betas, gammas).groupBy("g").applyInPandas(step, schema=_STEP_SCHEMA).persist()
         heads = hazards.where("loglik IS NOT NULL").select("g", "loglik", "u", "ug", "info").collect()
-        second = self.second_moments(betas, hazards, powers)
+        second = self.second_moments(betas, hazards, powers, gammas)
         hazards.unpersist()
-        out = {g: (None, np.zeros(P), np.full((P, P), np.nan)) for g in self.groups}
+        wide, d = P + len(self.drift), self.drift
+        out = {g: (None, np.zeros(wide), np.full((wide, wide), np.nan)) for g in self.groups}
         for r in heads:
             info = np.array(r["info"], dtype=float).reshape(powers, P, P)
             info[:, :p, :p] += second[r["g"]]
             out[r["g"]] = (r["loglik"], np.array(r["u"], dtype=float), info[0])
-            if zph:
+            if reach:
+                score = np.concatenate([r["u"], np.array(r["ug"])[d]])
+                out[r["g"]] = (r["loglik"], score, np.block([[info[0], info[1][:, d]], [info[1][d], info[2][np.ix_(d, d)]]]))
+            elif zph:
                 out[r["g"]] += (np.array(r["ug"], dtype=float), info[1], info[2])
         return out
 
@@ -455,23 +517,28 @@ def _non_aliased(cross: np.ndarray, tol: float = 1e-9) -> np.ndarray:
 def fit_cox(df: DataFrame, time: str, event: str, terms: Sequence[str], start: str | None = None,
             weight: str | None = None, by: str | None = None, tt: Sequence[str] = (),
             cluster: str | None = None, max_iter: int = 20, eps: float = 1e-9,
-            faded: str | None = None, fade: str | None = None) -> CoxFit:
+            faded: str | None = None, fade: str | None = None,
+            drift: Sequence[str] = (), drift_time: str = "log") -> CoxFit:
     """Fit Cox models (one per ``by`` group) by Newton-Raphson over Spark sums.
 
     ``tt`` names 0/1 terms that also get an effect linear in time, reported
-    as ``<term>:t``.  ``cluster`` names the subject column for a sandwich
+    as ``<term>:t``.  ``drift`` names terms of any kind whose effect changes with the log of
+    time (``drift_time`` "log", reported as ``<term>:log``) or with time ("identity");
+    event times must be positive for "log".  ``cluster`` names the subject column for a sandwich
     variance.  Rows with a null in any model column are dropped.
 
     ``faded`` names a 0/1 column of event-free rows whose weight changes with time: at
     every event time it is multiplied by the ``fade`` of the event rows there.
     """
     ship_package(df.sparkSession)
-    design = _Design(df, time, event, terms, start, weight, by, tt, cluster, faded, fade)
+    if drift_time not in ("log", "identity"):
+        raise ValueError(f"unknown time function {drift_time!r}")
+    design = _Design(df, time, event, terms, start, weight, by, tt, cluster, faded, fade, drift, drift_time)
     p = design.p
-    L = len(design.tt)
+    L = len(design.tt) + len(design.drift)
     P = p + L
-    names = list(terms) + [f"{t}:t" for t in design.tt]
-    timed = [list(terms).index(t) for t in design.tt]
+    names = list(terms) + [f"{t}:t" for t in design.tt] + [f"{t}:{drift_time}" for t in drift]
+    timed = [list(terms).index(t) for t in (*design.tt, *drift)]
     active = {g: np.concatenate([design.active[g], design.active[g][timed]]) for g in design.groups}
     for g in design.groups:
         if design.events[g] <= 0:
@@ -488,6 +555,9 @@ def fit_cox(df: DataFrame, time: str, event: str, terms: Sequence[str], start: s
     beta = {g: np.zeros(P) for g in design.groups}
     res = design.evaluate(*split(beta))
     start_vals = {g: res[g] for g in design.groups}
+    if drift:  # a drift may equal an effect, as when all events share one time
+        for g in design.groups:
+            active[g] &= _non_aliased(np.nan_to_num(res[g][2]))
     state = {g: {"beta": beta[g], "lik": res[g][0], "u": res[g][1], "i": res[g][2],
                  "done": False, "iter": 0, "halving": 0} for g in design.groups}
     for g in design.groups:
@@ -568,7 +638,7 @@ def _robust(design: _Design, fit: CoxFit) -> None:
     are formed from the reduced time table; each row then needs only the
     running sums at its start and stop times, joined by time.
     """
-    if design.tt:
+    if design.tt or design.drift:
         raise ValueError("robust variance is not available with time-varying terms")
     p = design.p
     spark = design.rows.sparkSession
@@ -697,7 +767,7 @@ def baseline_hazard(fit: CoxFit) -> DataFrame:
     Efron's shares in ties.  Fits with time-varying effects are not supported.
     """
     design = fit.design
-    if design.tt or design.faded:
+    if design.tt or design.drift or design.faded:
         raise ValueError("the baseline hazard is not available with time-varying terms or faded rows")
     rows = design.scored_rows(_estimates(fit))
     leaving = rows.select("g", F.col("tstop").alias("t"), F.col("r").alias("s0"),

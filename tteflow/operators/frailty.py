@@ -1,210 +1,255 @@
 """Joint gamma-frailty model of recurrent events and a terminal event.
 
-Subject ``i`` has frailty ``u`` (gamma, mean 1, variance ``theta``).  Given
-``u``, recurrent events follow the hazard ``u r0(t) exp(x'b1)`` and the terminal
-event ``u^alpha h0(t) exp(x'b2)``.  Both baselines are piecewise constant on
-intervals cut at quantiles of the observed event times (calendar time from
-the index date).  The frailty is integrated out per subject on
-``s = log u``, where the integrand is log-concave: a trapezoid grid placed
-around each subject's mode (see ``log_frailty_integral``) stays accurate
-for large frailty variances, where the gamma density is singular at zero
-and fixed Gauss-Laguerre nodes lose several log-likelihood units.
-
-Spark builds one summary row per subject (event counts and exposure per
-baseline piece, terminal status and piece, covariates) and checkpoints it.
-Each Newton step is one ``mapInPandas`` pass over those rows that evaluates
-the log likelihood at every parameter vector of a finite-difference stencil
-(centre, single and paired offsets) and returns per-partition sums; the
-driver forms the gradient and Hessian from the stencil and takes the step.
+Subject ``i`` has frailty ``u`` (gamma, mean 1, variance ``theta``).  Given ``u``,
+recurrent events follow the hazard ``u r0(t) exp(x'b1)`` and the terminal event
+``u^alpha h0(t) exp(z'b2)``.  Both baselines are cubic M-splines with positive
+coefficients, and their curvature is penalised, each with a weight of its own.
+
+Spark keeps one row per subject: its event times, end and status of follow-up, and
+covariates.  A step of the fit is one pass over these rows.  Given its frailty, a
+subject's log likelihood is simple, and all derivatives of the frailty itself are
+moments of ``u``, ``u^alpha``, ``log u`` and ``u^alpha log u`` under the subject's
+posterior.  So each task returns one likelihood, one score vector and one information
+matrix, whatever its number of rows.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tteflow.functions.splines import constant_weights, i_splines, m_splines, roughness
+from tteflow.functions.stats import polygamma
 from tteflow.session import checkpoint_root, ship_package
 
-NODES = 64
+NODES = 96
 
 
-def log_frailty_integral(c: np.ndarray, B: np.ndarray, D: np.ndarray, alpha: float) -> np.ndarray:
-    """``log`` of the integral over ``s`` of ``exp(c s - B e^s - D e^(alpha s))`` per subject.
+def frailty_moments(c: np.ndarray, B: np.ndarray, D: np.ndarray, alpha: float) -> tuple[np.ndarray, ...]:
+    """Integral over ``s = log u`` of ``exp(c s - B e^s - D e^(alpha s))``, and moments under it.
 
-    ``B > 0`` and ``D >= 0`` make the exponent strictly concave in ``s``.  Its
-    mode is found by safeguarded Newton steps; the integral is a trapezoid
-    sum on a per-subject grid from 14 to 10 Laplace widths around the mode
-    (the right tail falls double-exponentially), plus the left tail in
-    closed form, where the exponent is linear in ``s`` (a small ``c`` makes
-    that tail long and heavy).
+    Returns, per subject, the log of the integral, the means of ``u``, ``u^alpha``, ``s`` and
+    ``s u^alpha``, their covariance matrix, and the mean of ``s^2 u^alpha``.  The exponent is
+    concave; a trapezoid sum runs over a grid around its mode whose left end stretches
+    out, as a small ``c`` makes that tail long.
     """
-    # a trial alpha < 0 can make c <= 0; the exponent stays concave, only the start moves
     s = np.log(np.maximum(c, 1e-3) / B)
-    for _ in range(60):
-        e1, ea = np.exp(s), np.exp(alpha * s)
-        g = c - B * e1 - alpha * D * ea
-        h = -(B * e1 + alpha * alpha * D * ea)
-        step = np.clip(-g / h, -4.0, 4.0)
+    for _ in range(100):
+        rise = c - B * np.exp(s) - alpha * D * np.exp(alpha * s)
+        bend = B * np.exp(s) + alpha * alpha * D * np.exp(alpha * s)
+        step = np.clip(rise / bend, -2.0, 2.0)
         s = s + step
-        if np.max(np.abs(step)) < 1e-12:
+        if np.max(np.abs(step), initial=0.0) < 1e-10:
             break
     sigma = 1.0 / np.sqrt(B * np.exp(s) + alpha * alpha * D * np.exp(alpha * s))
-    lo = s - 14.0 * sigma
-    hi = s + 10.0 * sigma
-    t = np.linspace(0.0, 1.0, NODES)
-    x = lo[:, None] + (hi - lo)[:, None] * t[None, :]
-    fx = c[:, None] * x - B[:, None] * np.exp(x) - D[:, None] * np.exp(alpha * x)
-    wts = np.ones(NODES)
-    wts[0] = wts[-1] = 0.5
-    h = (hi - lo) / (NODES - 1)
-    # left of ``lo`` the exponent is linear to within e^-14 of its terms: close the tail exactly
-    slope = c - B * np.exp(lo) - alpha * D * np.exp(alpha * lo)
-    tail = fx[:, 0] - np.log(np.maximum(slope, 1e-300))
-    top = np.maximum(fx.max(axis=1), tail)
-    body = np.exp(fx - top[:, None]) @ wts * h
-    return top + np.log(body + np.exp(tail - top))
-
-
-def _loglik_many(pdf: pd.DataFrame, thetas: np.ndarray, k: int, p: int) -> np.ndarray:
-    """Log likelihood of the subjects in ``pdf`` at each row of ``thetas``."""
-    n = pdf["n_rec"].to_numpy(float)
-    dead = pdf["dead"].to_numpy(float)
-    E = pdf[[f"e{j}" for j in range(k)]].to_numpy(float)
-    C = pdf[[f"c{j}" for j in range(k)]].to_numpy(float)
-    X = pdf[[f"x{j}" for j in range(p)]].to_numpy(float)
-    dp = pdf["dpiece"].to_numpy(int)
-    out = np.zeros(len(thetas))
-    for m, th in enumerate(thetas):
-        loglam, logmu = th[:k], th[k:2 * k]
-        b1, b2 = th[2 * k:2 * k + p], th[2 * k + p:2 * k + 2 * p]
-        theta = math.exp(th[-2])
-        alpha = th[-1]
-        a = 1.0 / theta
-        eta1, eta2 = X @ b1, X @ b2
-        R = np.exp(eta1) * (E @ np.exp(loglam))
-        D = np.exp(eta2) * (E @ np.exp(logmu))
-        const = C @ loglam + n * eta1 + dead * (logmu[dp] + eta2)
-        # gamma(a, scale theta) density of u times the conditional likelihood, with
-        # u = e^s: exponent (n + alpha dead + a) s - (R + a) e^s - D e^(alpha s)
-        integral = log_frailty_integral(n + alpha * dead + a, R + a, D, alpha)
-        out[m] = float(np.sum(const + integral - a * math.log(theta) - math.lgamma(a)))
-    return out
-
-
-def subject_summaries(intervals: DataFrame, id_col: str, start: str, stop: str, event: str,
-                      died: str, covariates: Sequence[str], cuts: Sequence[float]) -> DataFrame:
-    """One row per subject: recurrent counts and exposure per piece, terminal status and piece."""
-    edges = [0.0] + [float(c) for c in cuts] + [float("inf")]
-    k = len(edges) - 1
-    rows = intervals.select(id_col, start, stop, event, died, *covariates)
-    aggs = [F.sum(F.col(event)).alias("n_rec"), F.max(stop).alias("end"), F.max(died).alias("dead")]
-    aggs += [F.first(c).alias(c) for c in covariates]
-    for j in range(k):
-        lo, hi = edges[j], edges[j + 1]
-        overlap = F.greatest(F.least(F.col(stop), F.lit(hi)) - F.greatest(F.col(start), F.lit(lo)), F.lit(0.0))
-        aggs.append(F.sum(overlap).alias(f"e{j}"))
-        in_piece = (F.col(event) == 1) & (F.col(stop) > lo) & (F.col(stop) <= hi)
-        aggs.append(F.sum(in_piece.cast("int")).alias(f"c{j}"))
-    out = rows.groupBy(id_col).agg(*aggs)
-    piece = F.lit(k - 1)
-    for j in reversed(range(k)):
-        piece = F.when(F.col("end") <= edges[j + 1], F.lit(j)).otherwise(piece) if j < k - 1 else piece
-    return out.withColumn("dpiece", piece)
-
-
-def fit_joint_frailty(summaries: DataFrame, covariates: Sequence[str], k: int,
-                      max_iter: int = 30, h: float = 1e-4, tol: float = 1e-7) -> dict:
-    """Maximise the joint likelihood; returns estimates, covariance and log likelihood."""
-    spark = summaries.sparkSession
+    y = np.linspace(-9.5, 10.0, NODES)
+    stretch = np.exp(-(y + 4.0))
+    x = s[:, None] + sigma[:, None] * (y - stretch)
+    u, v = np.exp(x), np.exp(alpha * x)
+    height = c[:, None] * x - B[:, None] * u - D[:, None] * v + np.log1p(stretch)
+    top = height.max(axis=1)
+    weight = np.exp(height - top[:, None])
+    total = weight.sum(axis=1)
+    weight /= total[:, None]
+    values = np.stack([u, v, x, x * v], axis=1)
+    values[~np.isfinite(values)] = 0.0  # far right, where the weight is zero
+    mean = np.einsum("nk,nmk->nm", weight, values)
+    apart = values - mean[:, :, None]
+    cov = np.einsum("nak,nbk->nab", apart * weight[:, None, :], apart)
+    square = np.einsum("nk,nk->n", weight, x * values[:, 3])
+    return top + np.log(total * sigma * (y[1] - y[0])), mean, cov, square
+
+
+def joint_derivatives(subjects: pd.DataFrame, theta: np.ndarray, knots: np.ndarray, p: int, q: int) -> tuple:
+    """Log likelihood, score and information (minus the Hessian) of the subjects.
+
+    ``theta`` holds the logs of both baselines' spline coefficients, ``p`` recurrence and
+    ``q`` death effects, the log of the frailty variance and ``alpha``.  ``subjects`` has
+    ``times`` (arrays of event times), ``end``, ``dead``, ``x0..`` and ``z0..``.
+    """
+    k, P, n = len(knots) + 2, len(theta), len(subjects)
+    rec, death, b1, b2 = slice(0, k), slice(k, 2 * k), slice(2 * k, 2 * k + p), slice(2 * k + p, 2 * k + p + q)
+    tau, power = P - 2, P - 1
+    a, alpha = math.exp(-theta[tau]), theta[power]
+    X = subjects[[f"x{j}" for j in range(p)]].to_numpy(float)
+    Z = subjects[[f"z{j}" for j in range(q)]].to_numpy(float)
+    dead = subjects["dead"].to_numpy(float)
+    events = subjects["times"].map(len).to_numpy(float)
+    reach = i_splines(subjects["end"].to_numpy(float), knots)
+
+    info, fixed = np.zeros((P, P)), np.zeros((n, P))
+    loglik = float(events @ (X @ theta[b1]) + dead @ (Z @ theta[b2]))
+    fixed[:, b1], fixed[:, b2] = X * events[:, None], Z * dead[:, None]
+    score = fixed.sum(axis=0)
+    died = dead > 0
+    for part, times in ((rec, np.concatenate([*subjects["times"], []])), (death, subjects["end"].to_numpy(float)[died])):
+        shares = m_splines(times, knots) * np.exp(theta[part])
+        hazard = shares.sum(axis=1)
+        shares /= hazard[:, None]
+        loglik += float(np.log(hazard).sum())
+        score[part] += shares.sum(axis=0)
+        info[part, part] += shares.T @ shares - np.diag(shares.sum(axis=0))
+
+    # Cumulative hazards R and D of both processes and their derivatives.
+    JR, JD = np.zeros((n, P)), np.zeros((n, P))
+    JR[:, rec] = np.exp(X @ theta[b1])[:, None] * reach * np.exp(theta[rec])
+    JD[:, death] = np.exp(Z @ theta[b2])[:, None] * reach * np.exp(theta[death])
+    R, D = JR.sum(axis=1), JD.sum(axis=1)
+    JR[:, b1], JD[:, b2] = R[:, None] * X, D[:, None] * Z
+    log_integral, mean, cov, square = frailty_moments(events + alpha * dead + a, R + a, np.maximum(D, 1e-300), alpha)
+    u, v, s, sv = mean.T
+    digamma, trigamma = polygamma(a)
+    loglik += float(log_integral.sum()) + n * (a * math.log(a) - math.lgamma(a))
+
+    # Given the frailty, the score is linear in (u, u^alpha, s, s u^alpha) with these factors.
+    G = np.zeros((4, n, P))
+    G[0], G[1] = -JR, -JD
+    G[0, :, tau], G[2, :, tau], G[2, :, power], G[3, :, power] = a, -a, dead, -D
+    score += np.einsum("nm,mnp->p", mean, G)
+    slope = math.log(a) + 1.0 - digamma
+    score[tau] -= n * a * slope
+    for i in range(4):
+        for j in range(4):
+            info -= (G[i] * cov[:, i, j, None]).T @ G[j]
+    for J, part, effects, W, moment in ((JR, rec, b1, X, u), (JD, death, b2, Z, v)):
+        spline = J[:, part] * moment[:, None]
+        cross = spline.T @ W
+        info[part, part] += np.diag(spline.sum(axis=0))
+        info[part, effects] += cross
+        info[effects, part] += cross.T
+        info[effects, effects] += (W * spline.sum(axis=1)[:, None]).T @ W
+    mixed = sv @ JD
+    info[power] += mixed
+    info[:, power] += mixed
+    info[power, power] += float(D @ square)
+    info[tau, tau] -= a * float((s - u).sum() + n * slope) + n * a * a * (1.0 / a - trigamma)
+    return loglik, score, info
+
+
+@dataclass
+class JointFit:
+    """Estimates with covariance; effects that the data cannot tell apart have a variance of NaN."""
+
+    names: list[str]
+    coef: np.ndarray
+    cov: np.ndarray
+    loglik: float
+    converged: bool
+    knots: np.ndarray
+
+    def survival(self, process: int, times: Sequence[float]) -> list[tuple[float, float, float]]:
+        """Share without an event of process 0 (recurrent) or 1 (terminal) by each time, with 95% limits.
+
+        For a subject of frailty 1 and average covariates.
+        """
+        k = len(self.knots) + 2
+        part = slice(process * k, (process + 1) * k)
+        pieces = i_splines(np.asarray(times, float), self.knots) * np.exp(self.coef[part])
+        hazard = pieces.sum(axis=1)
+        slope = pieces / np.maximum(hazard, 1e-300)[:, None]
+        spread = 1.959963984540054 * np.sqrt(np.einsum("tj,jk,tk->t", slope, np.nan_to_num(self.cov[part, part]), slope).clip(0))
+        return [tuple(float(v) for v in row) for row in
+                np.exp(-np.column_stack([hazard, hazard * np.exp(spread), hazard * np.exp(-spread)]))]
+
+
+def subject_rows(intervals: DataFrame, subject: str, stop: str, event: str, died: str, unit: float = 1.0) -> DataFrame:
+    """One row per subject of counting-process intervals from 0: event ``times``, ``end`` and ``dead``.
+
+    Times are divided by ``unit``.
+    """
+    time = F.col(stop) / unit
+    return intervals.groupBy(subject).agg(
+        F.collect_list(F.when(F.col(event) == 1, time)).alias("times"), F.max(time).alias("end"),
+        F.max(F.coalesce(F.col(died), F.lit(0))).alias("dead"))
+
+
+def fit_joint_frailty(subjects: DataFrame, recurrent: Sequence[str], terminal: Sequence[str], n_knots: int = 12,
+                      smoothing: tuple[float, float] = (1.0, 1.0), max_iter: int = 60, tol: float = 1e-6) -> JointFit:
+    """Maximise the penalised joint likelihood over ``subject_rows`` with covariates.
+
+    ``recurrent`` and ``terminal`` name the covariates of the two hazards.  Subjects with a
+    null covariate are left out.  ``smoothing`` weighs the integrated squared curvature of
+    the recurrent and the terminal baseline; knots are equally spaced.
+    """
+    spark = subjects.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
-    p = len(covariates)
-    data = summaries.select(
-        "n_rec", "dead", "dpiece", *[f"e{j}" for j in range(k)], *[f"c{j}" for j in range(k)],
-        *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(covariates)],
-    ).checkpoint(eager=True)
-    tot = data.agg(F.sum("n_rec").alias("nr"), F.sum("dead").alias("nd"),
-                   *[F.sum(f"e{j}").alias(f"e{j}") for j in range(k)],
-                   *[F.sum(f"c{j}").alias(f"c{j}") for j in range(k)]).collect()[0]
-    P = 2 * k + 2 * p + 2
-    th = np.zeros(P)
-    for j in range(k):
-        ex = max(tot[f"e{j}"] or 0.0, 1e-9)
-        th[j] = math.log(max(tot[f"c{j}"] or 0, 0.5) / ex)
-        th[k + j] = math.log(max((tot["nd"] or 0) / k, 0.5) / ex)
-    th[-2] = math.log(0.5)
-    th[-1] = 1.0
-    out_schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("ll", T.DoubleType())])
-
-    def stencil(center: np.ndarray) -> np.ndarray:
-        pts = [center]
-        for i in range(P):
-            e = np.zeros(P); e[i] = h
-            pts += [center + e, center - e]
-        for i in range(P):
-            for j in range(i + 1, P):
-                e = np.zeros(P); e[i] = h; e[j] = h
-                pts.append(center + e)
-        return np.array(pts)
-
-    def evaluate(points: np.ndarray) -> np.ndarray:
-        def part(batches):
-            acc = np.zeros(len(points))
-            for pdf in batches:
-                if len(pdf):
-                    acc += _loglik_many(pdf, points, k, p)
-            yield pd.DataFrame({"i": np.arange(len(points), dtype=np.int32), "ll": acc})
-
-        res = data.mapInPandas(part, schema=out_schema).groupBy("i").agg(F.sum("ll").alias("ll")).collect()
-        vals = np.zeros(len(points))
-        for r in res:
-            vals[r["i"]] = r["ll"]
-        return vals
-
-    def derivs(vals: np.ndarray):
-        f0 = vals[0]
-        plus = vals[1:1 + 2 * P:2]
-        minus = vals[2:2 + 2 * P:2]
-        grad = (plus - minus) / (2 * h)
-        hess = np.zeros((P, P))
-        for i in range(P):
-            hess[i, i] = (plus[i] - 2 * f0 + minus[i]) / (h * h)
-        pos = 1 + 2 * P
-        for i in range(P):
-            for j in range(i + 1, P):
-                hess[i, j] = hess[j, i] = (vals[pos] - plus[i] - plus[j] + f0) / (h * h)
-                pos += 1
-        return f0, grad, hess
-
-    ll, grad, hess = derivs(evaluate(stencil(th)))
-    converged = False
+    p, q = len(recurrent), len(terminal)
+    columns = [F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(recurrent)]
+    columns += [F.col(c).cast("double").alias(f"z{i}") for i, c in enumerate(terminal)]
+    rows = subjects.select("times", "end", "dead", *columns).dropna().checkpoint(eager=True)
+    names = [c for c in rows.columns if c not in ("times", "end", "dead")]
+    seen = rows.agg(F.max("end"), F.sum("end"), F.sum(F.size("times")), F.sum("dead"), F.count(F.lit(1)),
+                    *[F.avg(c) for c in names]).first()
+    last, exposure, events, deaths, n = seen[:5]
+    if not n or not events or not deaths:
+        raise ValueError("a joint fit needs subjects, recurrent events and terminal events")
+    rows = rows.select("times", "end", "dead", *[(F.col(c) - m).alias(c) for c, m in zip(names, seen[5:])])
+    knots = np.linspace(0.0, last, n_knots)
+    k, bend = n_knots + 2, roughness(knots)
+    P = 2 * k + p + q + 2
+
+    def evaluate(theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def add_up(batches):
+            total = np.zeros(1 + P + P * P)
+            for batch in batches:
+                if len(batch):
+                    with np.errstate(all="ignore"):
+                        loglik, score, info = joint_derivatives(batch, theta, knots, p, q)
+                    total += np.concatenate([[loglik], score, info.ravel()])
+            yield pd.DataFrame({"i": np.arange(len(total)), "v": total})
+
+        sums = np.zeros(1 + P + P * P)
+        for r in rows.mapInPandas(add_up, "i int, v double").groupBy("i").agg(F.sum("v")).collect():
+            sums[r[0]] = r[1]
+        value, score, info = sums[0], sums[1:P + 1], sums[P + 1:].reshape(P, P)
+        for process, kappa in enumerate(smoothing):
+            part = slice(process * k, (process + 1) * k)
+            c = np.exp(theta[part])
+            pull = 2.0 * kappa * c * (bend @ c)
+            value -= kappa * float(c @ bend @ c)
+            score[part] -= pull
+            info[part, part] += np.diag(pull) + 2.0 * kappa * c[:, None] * bend * c
+        return value, score, info
+
+    theta = np.zeros(P)
+    width = constant_weights(knots)
+    theta[:k], theta[k:2 * k] = np.log(events / exposure * width), np.log(deaths / exposure * width)
+    theta[-2:] = math.log(0.5), 1.0
+    value, score, info = evaluate(theta)
+    damping, converged = 1e-3, False
     for _ in range(max_iter):
+        scale = np.maximum(np.abs(np.diag(info)), 1e-6)
         try:
-            step = np.linalg.solve(-hess, grad)
+            np.linalg.cholesky(info + np.diag((damping + 1e-9) * scale))
+            step = np.linalg.solve(info + np.diag((damping + 1e-9) * scale), score)
         except np.linalg.LinAlgError:
-            step = np.linalg.lstsq(-hess, grad, rcond=None)[0]
-        if not np.all(np.isfinite(step)) or grad @ step <= 0:
-            step = grad / max(np.abs(grad).max(), 1.0)   # ascent direction when not concave
-        new = th + step
-        for _half in range(25):
-            nll = evaluate(new[None, :])[0]
-            if np.isfinite(nll) and nll >= ll:
-                break
-            new = (th + new) / 2
-        done = abs(nll - ll) <= tol * (abs(ll) + tol)
-        th = new
-        ll, grad, hess = derivs(evaluate(stencil(th)))
-        if done:
+            damping = max(10 * damping, 1e-3)
+            continue
+        step *= min(1.0, 2.0 / np.abs(step).max())
+        new = evaluate(theta + step)
+        if not np.isfinite(new[0]) or new[0] < value - 1e-9 * abs(value):
+            damping = max(10 * damping, 1e-3)
+            continue
+        gain, theta = new[0] - value, theta + step
+        value, score, info = new
+        damping /= 10
+        if gain < tol * (1 + abs(value)) * 1e-2 and score @ step < 1e-3:
             converged = True
             break
-    cov = np.linalg.pinv(-hess)
-    names = ([f"recurrent_base{j}" for j in range(k)] + [f"death_base{j}" for j in range(k)]
-             + [f"recurrent:{c}" for c in covariates] + [f"death:{c}" for c in covariates]
-             + ["log_theta", "alpha"])
-    return {"names": names, "coef": th, "cov": cov, "loglik": ll, "converged": converged}
+    if not converged:
+        warnings.warn(f"the joint frailty fit did not converge in {max_iter} steps", stacklevel=2)
+    # Spline coefficients that went to zero, and effects of constant covariates, have no information.
+    told = np.diag(info) > 1e-6
+    cov = np.full((P, P), np.nan)
+    cov[np.ix_(told, told)] = np.linalg.pinv(info[np.ix_(told, told)], hermitian=True)
+    labels = [f"recurrent_spline{j}" for j in range(k)] + [f"death_spline{j}" for j in range(k)]
+    labels += [f"recurrent:{c}" for c in recurrent] + [f"death:{c}" for c in terminal] + ["log_theta", "alpha"]
+    return JointFit(labels, theta, cov, float(value), converged, knots)

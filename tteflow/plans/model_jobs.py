@@ -17,11 +17,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tteflow.functions.stats import chisq_sf
+from tteflow.functions.stats import chisq_sf, normal_two_sided
 from tteflow.operators.concordance import concordance, concordance_by_group
 from tteflow.operators.cox import CoxFit, fit_cox, scored_subjects, standardised_risks
 from tteflow.operators.cox import ph_test as score_tests
 from tteflow.operators.finegray import finegray_rows, finegray_subjects
+from tteflow.operators.frailty import JointFit, fit_joint_frailty, subject_rows
 from tteflow.plans.study import Study
 from tteflow.session import configure, write_stage
 
@@ -482,37 +483,77 @@ def flexible_parametric_mortality(spark: SparkSession, folder: str) -> DataFrame
     return spark.createDataFrame(rows, "term string, coef double, se double, loglik double")
 
 
-def joint_frailty_model(spark: SparkSession, folder: str, pieces: int = 4) -> DataFrame:
+def fit_joint_model(study: Study) -> JointFit:
+    """Joint model of heart-failure admissions and death, adjusted for phenotype and all covariates."""
+    rows = subject_rows(study.recurrent_intervals(), "scrssn", "tstop", "chf", "died", unit=365.25)
+    df, terms = with_terms(rows.join(imputed_subjects(study), "scrssn"), ["cohort"] + ADJUSTMENT)
+    return fit_joint_frailty(df.drop("died"), terms, terms)
+
+
+def joint_frailty_model(spark: SparkSession, folder: str) -> DataFrame:
     """Joint gamma-frailty model of recurrent heart-failure admissions and death.
 
-    Recurrences and death share a subject frailty; baselines are piecewise
-    constant on intervals cut at quantiles of event times; covariates are the
-    phenotype dummies in both hazards.  Reports log hazard ratios, baseline
-    log hazards, the frailty variance and ``alpha``, with standard errors.
+    One row per process and term with its log hazard ratio; terms that the data cannot tell
+    apart have nulls.  The process ``frailty`` has the variance of the frailty and the power
+    (``alpha``) to which it acts on death.
     """
-    from tteflow.operators.frailty import fit_joint_frailty, subject_summaries
-
-    study = _study(spark, folder)
-    ivals, dummies = with_terms(study.recurrent_intervals(), ["cohort"])
-    ivals = ivals.withColumn("died", F.coalesce(F.col("died"), F.lit(0)))
-    probs = [i / pieces for i in range(1, pieces)]
-    ends = ivals.groupBy("scrssn").agg(F.max("tstop").alias("end"), F.max("died").alias("d"))
-    times = ivals.where(F.col("chf") == 1).select(F.col("tstop").alias("t")).unionByName(
-        ends.where(F.col("d") == 1).select(F.col("end").alias("t"))
-    )
-    cuts = times.agg(F.percentile(F.col("t").cast("double"), probs).alias("q")).collect()[0]["q"]
-    cuts = sorted(set(float(c) for c in (cuts or [])))
-    summ = subject_summaries(ivals, "scrssn", "tstart", "tstop", "chf", "died", dummies, cuts)
-    fit = fit_joint_frailty(summ, dummies, len(cuts) + 1)
+    fit = fit_joint_model(_study(spark, folder))
     rows = []
-    for i, name in enumerate(fit["names"]):
-        se = math.sqrt(max(fit["cov"][i, i], 0.0))
-        coef = float(fit["coef"][i])
+    for i, name in enumerate(fit.names):
         process, _, term = name.partition(":")
-        if not term:
-            process, term = ("frailty", name) if name in ("log_theta", "alpha") else (name.split("_")[0], name)
-        rows.append((process, term, coef, se, math.exp(coef) if ":" in name else None, float(fit["loglik"])))
-    theta = math.exp(float(fit["coef"][fit["names"].index("log_theta")]))
-    rows.append(("frailty", "theta", theta, None, None, float(fit["loglik"])))
-    return spark.createDataFrame(rows, "process string, term string, coef double, se double, "
-                                       "hazard_ratio double, loglik double")
+        coef, se = float(fit.coef[i]), math.sqrt(max(fit.cov[i, i], 0.0))
+        if term and math.isnan(fit.cov[i, i]):
+            rows.append((process, term) + (None,) * 5 + (fit.loglik,))
+        elif term:
+            rows.append((process, term, coef, se, *[math.exp(coef + z * se) for z in (0.0, -1.96, 1.96)], fit.loglik))
+        elif name == "alpha":
+            rows.append(("frailty", name, coef, se, None, None, None, fit.loglik))
+        elif name == "log_theta":
+            variance = math.exp(coef)
+            rows.append(("frailty", "variance", variance, variance * se, None, None, None, fit.loglik))
+    return spark.createDataFrame(rows, "process string, term string, coef double, se double, hazard_ratio double, "
+                                       "conf_low double, conf_high double, loglik double")
+
+
+def joint_frailty_baseline_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share free of heart-failure admission, and of death, by every half year, from the joint model.
+
+    For a subject of average frailty and covariates, with 95% limits.
+    """
+    fit = fit_joint_model(_study(spark, folder))
+    years = [i / 2 for i in range(int(2 * fit.knots[-1]) + 1)]
+    rows = [(process, t, *limits) for i, process in enumerate(("admission", "death"))
+            for t, limits in zip(years, fit.survival(i, years))]
+    return spark.createDataFrame(rows, "process string, years double, survival double, conf_low double, conf_high double")
+
+
+def hazard_ratios_over_time(spark: SparkSession, folder: str, horizons: Sequence[float] = (1.0, 5.0, 10.0)) -> DataFrame:
+    """Hazard ratios of phenotype and age at several times after surgery.
+
+    The adjusted composite model in which these effects drift with the log of time.
+    """
+    variables = [f"cohort{level}" for level in CATEGORICAL["cohort"][1]] + ["age"]
+    df, terms = with_terms(composite_subjects(_study(spark, folder)), ["cohort"] + ADJUSTMENT)
+    fit = fit_cox(df.where("comp_years > 0"), "comp_years", "event", terms, drift=variables)
+    return drifting_ratios(fit, variables, horizons)
+
+
+def drifting_ratios(fit: CoxFit, variables: Sequence[str], horizons: Sequence[float]) -> DataFrame:
+    """Hazard ratio of each variable at each horizon, from a fit of one group with drift by log time."""
+    model, rows = next(iter(fit.groups.values())), []
+    for name in variables:
+        i, j = model.names.index(name), model.names.index(f"{name}:log")
+        known = model.active[i] and model.active[j]
+        for h in horizons:
+            values = [None] * 5
+            if known:
+                at = np.array([1.0, math.log(h)])
+                effect = float(at @ model.coef[[i, j]])
+                se = math.sqrt(max(at @ model.var[np.ix_([i, j], [i, j])] @ at, 0.0))
+                drift, drift_se = float(model.coef[j]), math.sqrt(max(model.var[j, j], 0.0))
+                values = [*[float(np.exp(effect + z * se)) for z in (0.0, -1.96, 1.96)], drift,
+                          normal_two_sided(drift / drift_se) if drift_se > 0 else None]
+            rows.append((name, float(h), *values, model.n, int(model.events)))
+    return fit.design.spark.createDataFrame(
+        rows, "variable string, horizon double, hazard_ratio double, conf_low double, conf_high double, "
+              "trend double, trend_p double, n bigint, events bigint")
