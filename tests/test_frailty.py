@@ -42,12 +42,12 @@ def test_derivatives_match_finite_differences():
     knots, n = np.linspace(0, 8, 5), 40
     end = rng.uniform(1, 8, n)
     rows = pd.DataFrame({
-        "times": [np.sort(rng.uniform(0, e, rng.integers(0, 5))) for e in end], "end": end, "dead": rng.integers(0, 2, n),
-        "x0": rng.normal(size=n), "x1": rng.integers(0, 2, n), "z0": rng.normal(size=n)})
+        "times": [np.sort(rng.uniform(0, e, rng.integers(0, 5))) for e in end], "end": end, "dead": rng.integers(0, 2, n)})
+    X, Z = np.column_stack([rng.normal(size=n), rng.integers(0, 2, n)]), rng.normal(size=(n, 1))
     theta = np.concatenate([rng.normal(-1, 0.3, 14), [0.4, -0.3, 0.2, math.log(0.7), 1.2]])
 
     def at(t):
-        return joint_derivatives(rows, t, knots, 2, 1)
+        return joint_derivatives(rows, X, Z, t, knots)
 
     _, score, info = at(theta)
     for j in range(len(theta)):
@@ -97,7 +97,6 @@ def test_fit_recovers_simulated_effects(spark):
         j = fit.names.index(name)
         assert abs(fit.coef[j] - value) < 2 * math.sqrt(fit.cov[j, j]), name
     assert math.isnan(fit.cov[fit.names.index("recurrent:same")][0])
-    # Baselines at average covariates: z is 1 for half the subjects.
-    for process, rate in ((0, 0.25 * math.exp(b1[1] * z.mean() + b1[0] * x.mean())), (1, 0.08 * math.exp(b2 * z.mean()))):
+    for process, rate in ((0, 0.25 * math.exp(b1[0] * x.mean())), (1, 0.08)):
         (_, *_), (share, low, high) = fit.survival(process, [0.0, 5.0])
         assert low < math.exp(-5 * rate) < high and low < share < high

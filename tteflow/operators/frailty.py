@@ -19,6 +19,7 @@ import math
 import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -67,19 +68,18 @@ def frailty_moments(c: np.ndarray, B: np.ndarray, D: np.ndarray, alpha: float) -
     return top + np.log(total * sigma * (y[1] - y[0])), mean, cov, square
 
 
-def joint_derivatives(subjects: pd.DataFrame, theta: np.ndarray, knots: np.ndarray, p: int, q: int) -> tuple:
+def joint_derivatives(subjects: pd.DataFrame, X: np.ndarray, Z: np.ndarray, theta: np.ndarray, knots: np.ndarray) -> tuple:
     """Log likelihood, score and information (minus the Hessian) of the subjects.
 
-    ``theta`` holds the logs of both baselines' spline coefficients, ``p`` recurrence and
-    ``q`` death effects, the log of the frailty variance and ``alpha``.  ``subjects`` has
-    ``times`` (arrays of event times), ``end``, ``dead``, ``x0..`` and ``z0..``.
+    ``subjects`` has ``times`` (arrays of event times), ``end`` and ``dead``; ``X`` and ``Z`` are
+    the covariates of recurrence and death.  ``theta`` holds the logs of both baselines'
+    spline coefficients, the effects of ``X`` and ``Z``, the log of the frailty variance and
+    ``alpha``.
     """
-    k, P, n = len(knots) + 2, len(theta), len(subjects)
+    k, P, n, p, q = len(knots) + 2, len(theta), len(subjects), X.shape[1], Z.shape[1]
     rec, death, b1, b2 = slice(0, k), slice(k, 2 * k), slice(2 * k, 2 * k + p), slice(2 * k + p, 2 * k + p + q)
     tau, power = P - 2, P - 1
     a, alpha = math.exp(-theta[tau]), theta[power]
-    X = subjects[[f"x{j}" for j in range(p)]].to_numpy(float)
-    Z = subjects[[f"z{j}" for j in range(q)]].to_numpy(float)
     dead = subjects["dead"].to_numpy(float)
     events = subjects["times"].map(len).to_numpy(float)
     reach = i_splines(subjects["end"].to_numpy(float), knots)
@@ -133,6 +133,42 @@ def joint_derivatives(subjects: pd.DataFrame, theta: np.ndarray, knots: np.ndarr
     return loglik, score, info
 
 
+def penalised(theta: np.ndarray, derivatives: tuple, bend: np.ndarray, smoothing: tuple[float, float]) -> tuple:
+    """Likelihood, score and information less the curvature of both baselines."""
+    value, score, info = derivatives
+    k = len(bend)
+    for process, kappa in enumerate(smoothing):
+        part = slice(process * k, (process + 1) * k)
+        c = np.exp(theta[part])
+        pull = 2.0 * kappa * c * (bend @ c)
+        value -= kappa * float(c @ bend @ c)
+        score[part] -= pull
+        info[part, part] += np.diag(pull) + 2.0 * kappa * c[:, None] * bend * c
+    return value, score, info
+
+
+def maximise(evaluate, theta: np.ndarray, max_iter: int, tol: float) -> tuple:
+    """Damped Newton steps from ``theta``: the maximum, its value and information, and whether it was reached."""
+    value, score, info = evaluate(theta)
+    damping = 1e-3
+    for _ in range(max_iter):
+        scale = np.diag(np.maximum(np.abs(np.diag(info)), 1e-6))
+        while np.linalg.eigvalsh(info + damping * scale)[0] <= 0:
+            damping = max(10 * damping, 1e-3)
+        # Each entry is held back by itself: the effect of a level without events runs off for ever.
+        step = np.clip(np.linalg.solve(info + damping * scale, score), -2.0, 2.0)
+        new = evaluate(theta + step)
+        if not np.isfinite(new[0]) or new[0] < value - 1e-9 * abs(value):
+            damping = max(10 * damping, 1e-3)
+            continue
+        gain, theta = new[0] - value, theta + step
+        value, score, info = new
+        if gain < tol * (1 + abs(value)) and damping <= 1e-3:
+            return theta, value, info, True
+        damping = max(damping / 10, 1e-9)
+    return theta, value, info, False
+
+
 @dataclass
 class JointFit:
     """Estimates with covariance; effects that the data cannot tell apart have a variance of NaN."""
@@ -147,7 +183,7 @@ class JointFit:
     def survival(self, process: int, times: Sequence[float]) -> list[tuple[float, float, float]]:
         """Share without an event of process 0 (recurrent) or 1 (terminal) by each time, with 95% limits.
 
-        For a subject of frailty 1 and average covariates.
+        For a subject of frailty 1 whose 0/1 covariates are 0 and whose other ones are average.
         """
         k = len(self.knots) + 2
         part = slice(process * k, (process + 1) * k)
@@ -171,7 +207,7 @@ def subject_rows(intervals: DataFrame, subject: str, stop: str, event: str, died
 
 
 def fit_joint_frailty(subjects: DataFrame, recurrent: Sequence[str], terminal: Sequence[str], n_knots: int = 12,
-                      smoothing: tuple[float, float] = (1.0, 1.0), max_iter: int = 60, tol: float = 1e-6) -> JointFit:
+                      smoothing: tuple[float, float] = (1.0, 1.0), max_iter: int = 60, tol: float = 1e-8) -> JointFit:
     """Maximise the penalised joint likelihood over ``subject_rows`` with covariates.
 
     ``recurrent`` and ``terminal`` name the covariates of the two hazards.  Subjects with a
@@ -182,15 +218,20 @@ def fit_joint_frailty(subjects: DataFrame, recurrent: Sequence[str], terminal: S
     ship_package(spark)
     checkpoint_root(spark)
     p, q = len(recurrent), len(terminal)
-    columns = [F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(recurrent)]
-    columns += [F.col(c).cast("double").alias(f"z{i}") for i, c in enumerate(terminal)]
-    rows = subjects.select("times", "end", "dead", *columns).dropna().checkpoint(eager=True)
-    names = [c for c in rows.columns if c not in ("times", "end", "dead")]
+    used = list(dict.fromkeys([*recurrent, *terminal]))
+    names = [f"x{i}" for i in range(len(used))]
+    in_recurrent, in_terminal = [[names[used.index(c)] for c in terms] for terms in (recurrent, terminal)]
+    columns = [F.col(c).cast("double").alias(name) for c, name in zip(used, names)]
+    # One condition per column: the optimiser follows a joint one through every mix of old and new names.
+    whole = reduce(lambda kept, c: kept.where(F.col(c).isNotNull()), ["end", *used], subjects)
+    rows = whole.select("times", "end", "dead", *columns).checkpoint(eager=True)
     seen = rows.agg(F.max("end"), F.sum("end"), F.sum(F.size("times")), F.sum("dead"), F.count(F.lit(1)),
-                    *[F.avg(c) for c in names]).first()
+                    *[F.when((F.max(F.abs(F.col(c) * (1 - F.col(c)))) > 0) | (F.min(c) == F.max(c)), F.avg(c)).otherwise(0.0)
+                      for c in names]).first()
     last, exposure, events, deaths, n = seen[:5]
     if not n or not events or not deaths:
         raise ValueError("a joint fit needs subjects, recurrent events and terminal events")
+    # 0/1 covariates stay as they are: the effect of a level without events then leaves the baseline alone.
     rows = rows.select("times", "end", "dead", *[(F.col(c) - m).alias(c) for c, m in zip(names, seen[5:])])
     knots = np.linspace(0.0, last, n_knots)
     k, bend = n_knots + 2, roughness(knots)
@@ -202,48 +243,21 @@ def fit_joint_frailty(subjects: DataFrame, recurrent: Sequence[str], terminal: S
             for batch in batches:
                 if len(batch):
                     with np.errstate(all="ignore"):
-                        loglik, score, info = joint_derivatives(batch, theta, knots, p, q)
+                        loglik, score, info = joint_derivatives(
+                            batch, batch[in_recurrent].to_numpy(float), batch[in_terminal].to_numpy(float), theta, knots)
                     total += np.concatenate([[loglik], score, info.ravel()])
             yield pd.DataFrame({"i": np.arange(len(total)), "v": total})
 
         sums = np.zeros(1 + P + P * P)
         for r in rows.mapInPandas(add_up, "i int, v double").groupBy("i").agg(F.sum("v")).collect():
             sums[r[0]] = r[1]
-        value, score, info = sums[0], sums[1:P + 1], sums[P + 1:].reshape(P, P)
-        for process, kappa in enumerate(smoothing):
-            part = slice(process * k, (process + 1) * k)
-            c = np.exp(theta[part])
-            pull = 2.0 * kappa * c * (bend @ c)
-            value -= kappa * float(c @ bend @ c)
-            score[part] -= pull
-            info[part, part] += np.diag(pull) + 2.0 * kappa * c[:, None] * bend * c
-        return value, score, info
+        return penalised(theta, (sums[0], sums[1:P + 1], sums[P + 1:].reshape(P, P)), bend, smoothing)
 
     theta = np.zeros(P)
     width = constant_weights(knots)
     theta[:k], theta[k:2 * k] = np.log(events / exposure * width), np.log(deaths / exposure * width)
     theta[-2:] = math.log(0.5), 1.0
-    value, score, info = evaluate(theta)
-    damping, converged = 1e-3, False
-    for _ in range(max_iter):
-        scale = np.maximum(np.abs(np.diag(info)), 1e-6)
-        try:
-            np.linalg.cholesky(info + np.diag((damping + 1e-9) * scale))
-            step = np.linalg.solve(info + np.diag((damping + 1e-9) * scale), score)
-        except np.linalg.LinAlgError:
-            damping = max(10 * damping, 1e-3)
-            continue
-        step *= min(1.0, 2.0 / np.abs(step).max())
-        new = evaluate(theta + step)
-        if not np.isfinite(new[0]) or new[0] < value - 1e-9 * abs(value):
-            damping = max(10 * damping, 1e-3)
-            continue
-        gain, theta = new[0] - value, theta + step
-        value, score, info = new
-        damping /= 10
-        if gain < tol * (1 + abs(value)) * 1e-2 and score @ step < 1e-3:
-            converged = True
-            break
+    theta, value, info, converged = maximise(evaluate, theta, max_iter, tol)
     if not converged:
         warnings.warn(f"the joint frailty fit did not converge in {max_iter} steps", stacklevel=2)
     # Spline coefficients that went to zero, and effects of constant covariates, have no information.

@@ -518,7 +518,7 @@ def joint_frailty_model(spark: SparkSession, folder: str) -> DataFrame:
 def joint_frailty_baseline_survival(spark: SparkSession, folder: str) -> DataFrame:
     """Share free of heart-failure admission, and of death, by every half year, from the joint model.
 
-    For a subject of average frailty and covariates, with 95% limits.
+    For a subject of frailty 1, average age and body mass, and reference levels otherwise; with 95% limits.
     """
     fit = fit_joint_model(_study(spark, folder))
     years = [i / 2 for i in range(int(2 * fit.knots[-1]) + 1)]
