@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tteflow.operators import curves
+from tteflow.plans.curve_jobs import state_readings
+from tteflow.plans.stage_jobs import home_days
+from tteflow.sources.extracts import first_stored_rows
 
 # Remission weeks of the classic 21-patient treated arm; negative means censored.
 TREATED = [6, 6, 6, -6, 7, -9, 10, -10, -11, 13, 16, -17, -19, -20, 22, 23, -25, -32, -32, -34, -35]
@@ -140,3 +144,51 @@ def test_curve_at_times_and_median(spark):
     med = {r["cohort"]: r for r in curves.median_times(km, counts).collect()}
     assert med["t"]["median"] == 23.0
     assert med["p"]["median"] == 8.0
+
+
+def six(spark):
+    rows = [("x", float(t), s) for t, s in enumerate([1, 2, 0, 1, 0, 1], start=1)]
+    return spark.createDataFrame(rows, "cohort string, time double, status int")
+
+
+def test_states_at_a_horizon(spark):
+    got = {r["state"]: r for r in state_readings(six(spark), "time", "status", [0.5, 4.0, 7.0]).collect() if r["horizon"] == 4}
+    assert {s: r["n_risk"] for s, r in got.items()} == {"free": 3, "mi": 3, "dead": 3}
+    want = {"free": (4 / 9, 0.222222, 0.166805), "mi": (7 / 18, 0.218722, 0.129145), "dead": (1 / 6, 0.152145, 0.0278482)}
+    for state, values in want.items():
+        assert [got[state][c] for c in ("estimate", "std_error", "conf_low")] == pytest.approx(values, abs=1e-6)
+        assert got[state]["conf_high"] <= 1
+    early = {r["state"]: tuple(r)[4:] for r in state_readings(six(spark), "time", "status", [0.5]).collect()}
+    assert early == {"free": (1.0, 0.0, 1.0, 1.0), "mi": (0.0, None, None, None), "dead": (0.0, None, None, None)}
+
+
+def test_restricted_mean(spark):
+    df = six(spark).withColumn("status", (F.col("status") > 0).cast("int"))
+    curve = curves.kaplan_meier(df, "time", "status", group="cohort", pooled=None)
+    row = curves.restricted_mean(curve, 5.0).first()
+    assert (row["years"], row["se"]) == pytest.approx((3.61111, 0.646691), abs=1e-5)
+    assert curves.restricted_mean(curve, 6.5).count() == 0
+    shifted = curves.kaplan_meier(df.withColumn("time", F.col("time") - 3), "time", "status", group="cohort", pooled=None)
+    assert curves.restricted_mean(shifted, 3.0).first()["years"] == pytest.approx(4 / 6 + 2 * 4 / 9)
+
+
+def test_days_at_home(spark):
+    subjects = spark.createDataFrame(
+        [("a", "x", 400, 0), ("b", "x", 10, 1), ("c", "x", 0, None)], "scrssn string, cohort string, fupdays int, died int")
+    stays = [("a", 0, 8), ("a", 20, 25), ("a", 24, 30), ("a", 24, 30), ("a", 26, 27), ("a", None, 90), ("a", 360, 500),
+             ("b", -5, 2), ("b", 5, None), ("b", 7, 6), ("b", 11, 12), ("c", 0, 3)]
+    got = home_days(subjects, spark.createDataFrame(stays, "scrssn string, first int, last int"), 365).collect()
+    assert {r["scrssn"]: tuple(r)[2:] for r in got} == {"a": (365, 25, 340, 1), "b": (10, 4, 6, 1), "c": (0, 0, 0, 0)}
+
+
+def test_first_stored_rows(spark, tmp_path):
+    shape = "history_id long, scrssn string, hxchf int, entered_on date"
+    folder = tmp_path / "hf_history.parquet"
+    for name, rows in (("b", [(1, "s", 1, None), (2, "t", 1, None)]), ("a", [(9, "s", None, None), (3, "s", 1, None)])):
+        spark.createDataFrame(rows, shape).coalesce(1).write.parquet(str(tmp_path / name))
+        part, = (tmp_path / name).glob("*.parquet")
+        folder.mkdir(exist_ok=True)
+        (folder / f"{name}.parquet").write_bytes(part.read_bytes())
+    got = first_stored_rows(spark, str(tmp_path), "hf_history", "scrssn")
+    assert {tuple(r)[:3] for r in got.collect()} == {(9, "s", None), (2, "t", 1)}
+    assert got.columns == ["history_id", "scrssn", "hxchf", "entered_on"]

@@ -19,6 +19,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: White space that may surround a code.
+BLANK = " \t\n\r\f\v"
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -35,7 +39,7 @@ def in_set(c: str | Column, values: Iterable[Any]) -> Column:
 
 def clean_code(c: str | Column) -> Column:
     """Code text trimmed of surrounding white space and upper-cased."""
-    return F.upper(F.btrim(col(c), F.lit(" \t\n\r\f\v")))
+    return F.upper(F.btrim(col(c), F.lit(BLANK)))
 
 
 def _sql_text(value: str) -> str:
@@ -49,7 +53,8 @@ def any_code(cols: Sequence[str], codes: Iterable[str]) -> Column:
     JVM while the plan is assembled.
     """
     listed = ", ".join(_sql_text(str(x).upper()) for x in codes)
-    slots = ", ".join(f"upper(trim(`{c}`))" for c in cols)
+    blank = _sql_text(BLANK)
+    slots = ", ".join(f"upper(btrim(`{c}`, {blank}))" for c in cols)
     return F.expr(
         f"cast(exists(array({slots}), x -> coalesce(x IN ({listed}), false)) as int)"
     )

@@ -12,10 +12,11 @@ runs in a vectorised UDF over the one-row-per-variable result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tteflow.functions.stats import p_chisq, p_f, p_normal
+from tteflow.operators.ranks import ranked_values
 
 
 def chi_square(cells: DataFrame, key: str = "variable", row: str = "level", col: str = "group",
@@ -44,6 +45,11 @@ def chi_square(cells: DataFrame, key: str = "variable", row: str = "level", col:
     return out.select(key, "chisq", "df", p_chisq(F.col("chisq"), F.col("df")).alias("p"))
 
 
+def _mid_ranks(ranked: DataFrame) -> DataFrame:
+    """Tied rows ``_t`` of every value and their mean rank ``_mid``."""
+    return ranked.withColumnRenamed("n", "_t").withColumn("_mid", F.col("below") + (F.col("_t") + 1) / 2.0)
+
+
 def kruskal_wallis(values: DataFrame, key: str = "variable", value: str = "value",
                    group: str = "group", count: str | None = None) -> DataFrame:
     """Kruskal-Wallis H with tie correction per ``key`` (null values ignored).
@@ -53,11 +59,7 @@ def kruskal_wallis(values: DataFrame, key: str = "variable", value: str = "value
     """
     weight = F.sum(count) if count else F.count(F.lit(1))
     vc = values.where(F.col(value).isNotNull()).groupBy(key, value, group).agg(weight.alias("_c"))
-    per_value = vc.groupBy(key, value).agg(F.sum("_c").alias("_t"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = per_value.select(
-        key, value, "_t", F.coalesce(F.sum("_t").over(w), F.lit(0)).alias("_below")
-    ).withColumn("_mid", F.col("_below") + (F.col("_t") + 1) / 2.0)
+    ranks = _mid_ranks(ranked_values(vc, [key], value, count="_c"))
     rg = vc.join(ranks.select(key, value, "_mid"), [key, value]).groupBy(key, group).agg(
         F.sum(F.col("_mid") * F.col("_c")).alias("_R"), F.sum("_c").alias("_n")
     )
@@ -114,12 +116,8 @@ def rank_sum(values: DataFrame, key: str, value: str, first: str) -> DataFrame:
     normal approximation uses the tie-corrected variance and a continuity
     correction of 0.5 toward zero.
     """
-    vc = values.where(F.col(value).isNotNull()).groupBy(key, value).agg(
-        F.count(F.lit(1)).alias("_t"), F.sum(F.col(first).cast("long")).alias("_c1")
-    )
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = vc.select("*", F.coalesce(F.sum("_t").over(w), F.lit(0)).alias("_below"))
-    ranks = ranks.withColumn("_mid", F.col("_below") + (F.col("_t") + 1) / 2.0)
+    rows = values.select(key, value, F.col(first).cast("long").alias("_c1"))
+    ranks = _mid_ranks(ranked_values(rows, [key], value, sums=["_c1"]))
     red = ranks.groupBy(key).agg(
         F.sum(F.col("_mid") * F.col("_c1")).alias("_R1"),
         F.sum("_c1").alias("n1"),

@@ -137,6 +137,28 @@ def curve_at_times(curve: DataFrame, horizons: Sequence[float], group: str = "co
     return red.select(*cols)
 
 
+def restricted_mean(curve: DataFrame, tau: float, group: str = "cohort") -> DataFrame:
+    """Mean time before ``tau`` spent without the event, per group observed for that long.
+
+    ``years`` is the area under the curve of ``kaplan_meier`` from 0 to ``tau``, and ``se`` its
+    standard error from the areas that lie behind each event time.
+    """
+    later = Window.partitionBy(group).orderBy("time")
+    behind = Window.partitionBy(group).orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, 0)
+
+    def inside(time: Column) -> Column:
+        return F.least(F.greatest(time, F.lit(0.0)), F.lit(float(tau)))
+
+    until = F.coalesce(F.lead("time").over(later), F.lit(float(tau)))
+    steps = curve.withColumn("_piece", F.col("estimate") * (inside(until) - inside(F.col("time"))))
+    steps = steps.withColumn("_area", F.sum("_piece").over(behind))
+    n, d = F.col("n_risk"), F.col("n_event")
+    term = F.when((F.col("time") <= tau) & (n > d), F.pow("_area", 2) * d / (n * (n - d))).otherwise(0.0)
+    return steps.groupBy(group).agg(
+        (F.sum("_piece") + inside(F.min("time"))).alias("years"), F.sqrt(F.sum(term)).alias("se"), F.max("time").alias("_last"),
+    ).where(F.col("_last") >= tau).drop("_last")
+
+
 def median_times(curve: DataFrame, counts: DataFrame, group: str = "cohort") -> DataFrame:
     """Median survival and its limits per group.
 
@@ -182,7 +204,7 @@ def aalen_johansen(df: DataFrame, time: str, status: str, group: str,
     """Cumulative incidence of each cause with all-cause survival, per group.
 
     One row per group and distinct time with an event of any cause:
-    ``n_risk``, all-cause ``surv`` (just after the time), and per cause ``k``
+    ``n_risk``, all-cause ``surv`` (just after the time) with its variance, and per cause ``k``
     ``cif_k``, ``var_k`` (delta-method variance written as running sums) and
     95% limits on the complementary log-log scale.
     """
@@ -245,7 +267,8 @@ def aalen_johansen(df: DataFrame, time: str, status: str, group: str,
             f"high{k}": F.when(ok, 1 - F.pow(1 - ck, F.exp(z * se_g))),
         })
     keep = [F.col("_g").alias(group_name), F.col("time").cast("double").alias("time"),
-            F.col("n").cast("bigint").alias("n_risk"), "surv"]
+            F.col("n").cast("bigint").alias("n_risk"), "surv",
+            (F.col("surv") * F.col("surv") * F.col("_sa")).alias("var_surv")]
     for k in causes:
         keep += [f"cif{k}", f"var{k}", f"low{k}", f"high{k}"]
     return steps.select(*keep)

@@ -1,20 +1,20 @@
 """Descriptive statistics as Spark aggregations.
 
-Quantiles are exact and follow linear interpolation between order
-statistics (position ``(n - 1) p``), which is Spark's ``percentile``; its
-buffer holds counts per distinct value, so memory follows the number of
-distinct values, not rows.  Rank-based summaries (information index, Gini
-mean difference, mid-ranks) start from value counts, so ties collapse before
-any window runs.
+Quantiles are exact and follow linear interpolation between order statistics
+(position ``(n - 1) p``).  They and all rank-based summaries read ranked value counts
+(see ``ranks``), so no task holds a whole column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tteflow.operators.ranks import quantiles, ranked_values, stacked
+
 
 def _stack(df: DataFrame, names: Sequence[str], keys: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
     """Unpivot ``<name>__<value>`` columns into one row per name."""
@@ -58,38 +58,21 @@ def contingency(df: DataFrame, a: str, b: str) -> DataFrame:
 
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: min, quartiles, mean, max, sample sd of non-null values, null count."""
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [
-            F.min(x).alias(f"{c}__min"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.max(x).alias(f"{c}__max"),
-            F.stddev_samp(x).alias(f"{c}__sd"),
-            F.sum(F.col(c).isNull().cast("long")).alias(f"{c}__nulls"),
-        ]
-    wide = df.agg(*aggs)
-    out = _stack(wide, columns, [], ["min", "q", "mean", "max", "sd", "nulls"])
-    return out.select(
-        "variable", "min", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), "mean",
-        F.col("q")[2].alias("q3"), "max", "sd", F.col("nulls").cast("bigint").alias("nulls"),
-    )
+    return grouped_summary(stacked(df, {c: F.col(c) for c in columns}), F.col("value"), "variable").select(
+        "variable", "min", "q1", "median", "mean", "q3", "max", "sd", F.col("missing").cast("bigint").alias("nulls"))
 
 
 def grouped_summary(df: DataFrame, value: Column, group: str) -> DataFrame:
     """Per group: min, q1, median, q3, max, mean, sd, n non-null, missing."""
-    return df.groupBy(group).agg(
-        F.min(value).alias("min"),
-        F.percentile(value, [0.25, 0.5, 0.75]).alias("_q"),
-        F.max(value).alias("max"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("sd"),
-        F.count(value).alias("n"),
-        F.sum(value.isNull().cast("long")).alias("missing"),
-    ).select(
-        group, "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"), "max", "mean", "sd", "n", "missing",
+    rows = df.select(F.col(group).alias("_g"), value.alias("value"))
+    plain = rows.groupBy("_g").agg(
+        F.min("value").alias("min"), F.max("value").alias("max"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("sd"), F.count("value").alias("n"),
+        F.sum(F.col("value").isNull().cast("long")).alias("missing"))
+    q = quantiles(ranked_values(rows, ["_g"]), ["_g"], [0.25, 0.5, 0.75]).select(F.col("_g").alias("_k"), "q")
+    return plain.join(q, F.col("_g").eqNullSafe(F.col("_k")), "left").select(
+        F.col("_g").alias(group), "min", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+        F.col("q")[2].alias("q3"), "max", "mean", "sd", "n", "missing",
     )
 
 
@@ -98,28 +81,15 @@ def date_summary(parts: dict[str, Column], frames: dict[str, DataFrame]) -> Data
 
     ``parts`` maps an output name to a date column of ``frames[name]``.
     """
-    outs = []
-    for name, col in parts.items():
-        d = F.unix_date(col).cast("double")
-        agg = frames[name].agg(
-            F.min(d).alias("min"), F.percentile(d, [0.25, 0.5, 0.75]).alias("q"),
-            F.avg(d).alias("mean"), F.max(d).alias("max"),
-            F.sum(col.isNull().cast("long")).alias("nulls"),
-        )
-
-        def as_date(c: Column) -> Column:
-            return F.date_from_unix_date(F.floor(c).cast("int"))
-
-        outs.append(agg.select(
-            F.lit(name).alias("variable"), as_date(F.col("min")).alias("min"),
-            as_date(F.col("q")[0]).alias("q1"), as_date(F.col("q")[1]).alias("median"),
-            as_date(F.col("mean")).alias("mean"), as_date(F.col("q")[2]).alias("q3"),
-            as_date(F.col("max")).alias("max"), F.col("nulls").cast("bigint").alias("nulls"),
-        ))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
+    days = reduce(DataFrame.unionByName, [
+        stacked(frames[name], {name: F.unix_date(c)}) for name, c in parts.items()])
+    out = grouped_summary(days, F.col("value"), "variable")
+
+    def as_date(c: str) -> Column:
+        return F.date_from_unix_date(F.floor(c).cast("int")).alias(c)
+
+    return out.select("variable", *[as_date(c) for c in ("min", "q1", "median", "mean", "q3", "max")],
+                      F.col("missing").cast("bigint").alias("nulls"))
 
 
 def missingness(df: DataFrame) -> DataFrame:
@@ -139,7 +109,7 @@ def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     """Rows and distinct key values (a null key counting as one value)."""
     return df.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        (F.countDistinct(key) + F.max(F.col(key).isNull().cast("int"))).cast("bigint").alias("distinct"),
+        (F.countDistinct(key) + F.coalesce(F.max(F.col(key).isNull().cast("int")), F.lit(0))).cast("bigint").alias("distinct"),
     )
 
 
@@ -147,39 +117,28 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Profile of numeric columns: counts, information index, mean, Gini mean difference,
     percentiles 5-95 and the five smallest and largest distinct values.
 
-    Everything after the first aggregate works on value counts: the Gini mean
+    Everything after the first aggregate works on ranked value counts: the Gini mean
     difference is ``sum v c (2R + c - n) / (n (n - 1) / 2)`` with ``R`` the number
     of smaller values, so no pairs are formed.
     """
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("v")) for c in columns
-    ])).alias("_x")).select("_x.*")
-    counts = long.where(F.col("v").isNotNull()).groupBy("variable", "v").agg(F.count(F.lit(1)).alias("c"))
-    w_asc = Window.partitionBy("variable").orderBy("v")
-    w_run = w_asc.rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.select(
-        "*",
-        F.coalesce(F.sum("c").over(w_run), F.lit(0)).alias("below"),
-        F.row_number().over(w_asc).alias("up"),
-        F.row_number().over(Window.partitionBy("variable").orderBy(F.col("v").desc())).alias("down"),
-    )
-    tot = long.groupBy("variable").agg(
-        F.count("v").alias("n"), F.sum(F.col("v").isNull().cast("long")).alias("missing"),
-        F.avg("v").alias("mean"),
-        F.percentile("v", [0.05, 0.10, 0.25, 0.5, 0.75, 0.90, 0.95]).alias("q"),
-    )
-    per = ranked.join(tot.select("variable", "n"), "variable").groupBy("variable").agg(
-        F.count(F.lit(1)).alias("distinct"),
-        F.sum(F.pow(F.col("c") / F.col("n"), 3)).alias("_f3"),
-        F.sum(F.col("v") * F.col("c") * (2 * F.col("below") + F.col("c") - F.col("n"))).alias("_gsum"),
-        F.sort_array(F.collect_list(F.when(F.col("up") <= 5, F.col("v")))).alias("lowest"),
-        F.sort_array(F.collect_list(F.when(F.col("down") <= 5, F.col("v")))).alias("highest"),
+    rows = stacked(df, {c: F.col(c) for c in columns})
+    ranked = ranked_values(rows, ["variable"])
+    tot = rows.groupBy("variable").agg(
+        F.count("value").alias("n"), F.sum(F.col("value").isNull().cast("long")).alias("missing"),
+        F.avg("value").alias("mean"))
+    q = quantiles(ranked, ["variable"], [0.05, 0.10, 0.25, 0.5, 0.75, 0.90, 0.95]).drop("n")
+    sizes = ranked.groupBy("variable").agg(F.sum("n").alias("_n"), F.count(F.lit(1)).alias("distinct"))
+    v, c = F.col("value"), F.col("n")
+    per = ranked.join(F.broadcast(sizes), "variable").groupBy("variable").agg(
+        F.max("distinct").alias("distinct"), F.sum(F.pow(c / F.col("_n"), 3)).alias("_f3"),
+        F.sum(v * c * (2 * F.col("below") + c - F.col("_n"))).alias("_gsum"),
+        F.sort_array(F.collect_list(F.when(F.col("place") <= 5, v))).alias("lowest"),
+        F.sort_array(F.collect_list(F.when(F.col("place") > F.col("distinct") - 5, v))).alias("highest"),
     )
-    out = tot.join(per, "variable", "left")
-    n = F.col("n")
+    out = tot.join(per, "variable", "left").join(q, "variable", "left")
+    n, q = F.col("n"), F.col("q")
     info = (1 - F.col("_f3")) / (1 - 1 / (n * n))
     gmd = F.col("_gsum") / (n * (n - 1) / 2)
-    q = F.col("q")
     return out.select(
         "variable", n.cast("bigint").alias("n"), F.col("missing").cast("bigint").alias("missing"),
         F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint").alias("distinct"),

@@ -8,9 +8,9 @@ a large share of all rows is spread over several tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tteflow.session import write_stage
@@ -50,29 +50,35 @@ def ordinal_columns(df: DataFrame, key: str, ordinal: str, value: str, k: int,
     return df.groupBy(key).agg(*aggs)
 
 
-def split_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str,
-                     partitions: int | None = None) -> DataFrame:
-    """Number each key's rows 1, 2, ... in ``order``, splitting large keys over tasks.
-
-    Rows are range-partitioned on ``keys + order``: Spark samples the bounds,
-    so a key with very many rows spans several partitions.  Rows are numbered
-    within (partition, key), and each number is shifted by the rows of the
-    same key in earlier partitions.  That offset table has one row per
-    (partition, key), so its window per key holds at most one row per
-    partition.  The numbered rows are written once before both uses, so the
-    partition ids cannot differ between them.  ``order`` must make rows
-    unique within a key and should not be null.  Without ``keys`` the whole
-    table is numbered.
+def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, Column],
+                 partitions: int | None = None) -> DataFrame:
+    """Add up columns over each key's rows in ``order``, splitting large keys over tasks.
+
+    ``sums`` maps new column names to what they add up, the row itself included.  Rows are
+    range-partitioned on ``keys + order``: Spark samples the bounds, so a key with very many
+    rows spans several partitions.  Sums run within (partition, key), and each is raised by
+    the totals of the same key in earlier partitions.  That table has one row per
+    (partition, key), so its window per key holds at most one row per partition.  The rows
+    are written once before both uses, so partition ids cannot differ between them.
+    ``order`` must make rows unique within a key.  Without ``keys`` the whole table runs on.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_lrn", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order))
-    )
-    local = write_stage(local, "split_row_number")
-    counts = local.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_cnt"))
-    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", *keys, F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off"))
-    out = local.join(offsets, ["_pid", *keys])
-    return out.withColumn(name, F.col("_lrn") + F.col("_off")).drop("_pid", "_lrn", "_off")
+    # Null keys stand together; a plain join would lose them.
+    key = F.struct(F.col("_pid"), *keys)
+    within = Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", key.alias("_key"), *[F.sum(c).over(within).alias(name) for name, c in sums.items()])
+    local = write_stage(local, "running_sums")
+    totals = local.groupBy("_key").agg(*[F.max(F.struct(*order, name))[name].alias(name) for name in sums])
+    earlier = Window.partitionBy(*[F.col("_key")[k] for k in keys]).orderBy("_key._pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select("_key", *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_off_{name}") for name in sums])
+    out = local.join(offsets, "_key")
+    return out.select(*df.columns, *[(F.col(name) + F.col(f"_off_{name}")).alias(name) for name in sums])
+
+
+def split_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str,
+                     partitions: int | None = None) -> DataFrame:
+    """Number each key's rows 1, 2, ... in ``order``, splitting large keys over tasks (see ``running_sums``)."""
+    return running_sums(df, keys, order, {name: F.lit(1)}, partitions)

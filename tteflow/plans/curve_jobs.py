@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tteflow.functions.stats import p_normal
 from tteflow.operators import curves
 from tteflow.plans.model_jobs import new_grouping
 from tteflow.plans.study import ENDPOINT_YEAR, Study
-from tteflow.session import configure, scratch_path
+from tteflow.session import configure, scratch_path, write_stage
 from tteflow.sources.csv_io import write_csv
 
 KM_COLUMNS = ["cohort", "time", "n_risk", "n_event", "n_censor", "estimate", "std_error",
@@ -179,6 +180,56 @@ def _readings_until(curve: DataFrame, last: DataFrame, horizons, values, before)
     return out.select(*cols)
 
 
+STATES = {"free": ("surv", "var_surv", 1.0), "mi": ("cif1", "var1", 0.0), "dead": ("cif2", "var2", 0.0)}
+
+
+def state_probabilities_at_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each state 5 and 10 years after surgery per phenotype, with 95% limits."""
+    study = _study(spark, folder)
+    return state_readings(study.endpoints_full(), "compete_years", "compete_event", [5.0, 10.0])
+
+
+def state_readings(subjects: DataFrame, time: str, status: str, horizons: list[float]) -> DataFrame:
+    """Shares event-free, after the first cause and after the second at each horizon, per ``cohort``.
+
+    Limits are taken on the log scale; a share of 0 has none.  Horizons beyond a cohort's
+    largest time are left out.
+    """
+    seen = subjects.where(F.col(time).isNotNull() & F.col(status).isNotNull())
+    values = [v for name, var, _ in STATES.values() for v in (name, var)]
+    before = {name: start for name, _, start in STATES.values()} | {var: 0.0 for _, var, _ in STATES.values()}
+    last = seen.groupBy("cohort").agg(F.max(time).alias("_tmax"))
+    at = _readings_until(curves.aalen_johansen(seen, time, status, "cohort"), last, horizons, values, before)
+    counts = seen.select("cohort", time, F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizon"))
+    counts = counts.where(F.col(time) >= F.col("horizon")).groupBy("cohort", "horizon").agg(F.count(F.lit(1)).alias("n_risk"))
+    states = F.array(*[F.struct(F.lit(state).alias("state"), F.col(name).alias("estimate"), F.sqrt(var).alias("_se"))
+                       for state, (name, var, _) in STATES.items()])
+    rows = at.join(counts, ["cohort", "horizon"]).select("cohort", "horizon", "n_risk", F.inline(states))
+    p, se = F.col("estimate"), F.when(F.col("estimate") > 0, F.col("_se"))
+    return rows.select(
+        "cohort", "horizon", "state", "n_risk", "estimate", se.alias("std_error"),
+        (p * F.exp(-1.96 * se / p)).alias("conf_low"), F.when(p > 0, F.least(F.lit(1.0), p * F.exp(1.96 * se / p))).alias("conf_high"))
+
+
+def restricted_mean_survival(spark: SparkSession, folder: str, tau: float = 10.0) -> DataFrame:
+    """Mean years lived, and lived free of heart-failure admission, within ``tau`` years of surgery.
+
+    Per phenotype and pooled, with the difference from the normal phenotype.
+    """
+    study = _study(spark, folder)
+    means = curves.restricted_mean(mortality_km(study), tau).withColumn("endpoint", F.lit("mortality")).unionByName(
+        curves.restricted_mean(composite_km(study), tau).withColumn("endpoint", F.lit("composite")))
+    means = write_stage(means, "restricted_means")
+    normal = means.where(F.col("cohort") == "normal").select("endpoint", F.col("years").alias("_years"), F.col("se").alias("_se"))
+    other = F.col("cohort") != "normal"
+    rows = means.join(normal, "endpoint", "left").select(
+        "endpoint", "cohort", "years", "se", F.when(other, F.col("years") - F.col("_years")).alias("diff"),
+        F.when(other, F.sqrt(F.pow("se", 2) + F.pow("_se", 2))).alias("diff_se"))
+    margin = 1.96 * F.col("diff_se")
+    return rows.select("*", (F.col("diff") - margin).alias("conf_low"), (F.col("diff") + margin).alias("conf_high"),
+                       p_normal(F.when(F.col("diff_se") > 0, F.col("diff") / F.col("diff_se"))).alias("p"))
+
+
 def mean_cumulative_function(spark: SparkSession, folder: str) -> DataFrame:
     """Mean cumulative heart-failure admissions per subject by phenotype and pooled."""
     ivals = _study(spark, folder).recurrent_intervals()

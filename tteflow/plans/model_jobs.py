@@ -23,6 +23,7 @@ from tteflow.operators.cox import CoxFit, fit_cox, scored_subjects, standardised
 from tteflow.operators.cox import ph_test as score_tests
 from tteflow.operators.finegray import finegray_rows, finegray_subjects
 from tteflow.operators.frailty import JointFit, fit_joint_frailty, subject_rows
+from tteflow.operators.ranks import quantiles, ranked_values, stacked
 from tteflow.plans.study import Study
 from tteflow.session import configure, write_stage
 
@@ -441,15 +442,12 @@ def with_splines(df: DataFrame, variables: Sequence[str] = SPLINE_VARIABLES, dof
     from tteflow.functions.splines import natural_basis
 
     probs = [i / dof for i in range(1, dof)]
-    aggs = []
-    for v in variables:
-        aggs += [F.min(v).alias(f"{v}_lo"), F.max(v).alias(f"{v}_hi"), F.percentile(v, probs).alias(f"{v}_q")]
-    st = df.agg(*aggs).collect()[0]
+    ranked = ranked_values(stacked(df, {v: F.col(v) for v in variables}), ["variable"])
+    knots_of = {r["variable"]: r["q"] for r in quantiles(ranked, ["variable"], [0.0, *probs, 1.0]).collect()}
     names = []
     cols = {}
     for v in variables:
-        knots = [st[f"{v}_lo"], *st[f"{v}_q"], st[f"{v}_hi"]]
-        for i, c in enumerate(natural_basis(F.col(v).cast("double"), knots), start=1):
+        for i, c in enumerate(natural_basis(F.col(v).cast("double"), knots_of[v]), start=1):
             cols[f"{v}_ns{i}"] = c
             names.append(f"{v}_ns{i}")
     return df.withColumns(cols), names

@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tteflow.functions.columns import clamp_high
 from tteflow.operators import compare, describe
+from tteflow.operators.ranks import quantiles, ranked_values
 from tteflow.plans.study import Study
 from tteflow.session import configure, scratch_path, write_stage
 from tteflow.sources.csv_io import write_csv
@@ -21,7 +23,9 @@ BASELINE_CATEGORICAL = ["cohortname", "diabetes", "mitreg", "priorhs", "priority
                         "cohort", "grafts", "priorstroke", "prior_mi", "priorpci", "obese", "anemia",
                         "race_mod", "ckd", "smoking", "afib"]
 BASELINE_MEDIAN = ["age", "bmi", "cr", "alb", "hgb", "lvedp"]
-BASELINE_MEAN = ["hgba1c", "gfr_cg", "nyha"]
+BASELINE_MEAN = ["hgba1c", "sbil", "gfr_cg", "nyha"]
+# Creatinine above this value is lowered to it.
+HIGHEST_CREATININE = 5.0
 MEDICATION_ROWS = ["spiro", "ace", "betablocker", "antilipid", "antiplatelet", "gdmt"]
 PROFILE_COLUMNS = ["age", "bmi", "gfr_cg", "fupyears"]
 HF_PHENOTYPES = ["hfpef", "hfmef", "hfref"]
@@ -82,23 +86,31 @@ def baseline_table(subjects: DataFrame, strata: str = "cohort") -> DataFrame:
     written to the checkpoint folder; percentages, quantiles, means and the
     chi-square, Kruskal-Wallis and ANOVA tests all read that small table.
     """
-    subjects = subjects.where(F.col(strata).isNotNull())
+    subjects = subjects.where(F.col(strata).isNotNull()).withColumn("cr", clamp_high("cr", HIGHEST_CREATININE))
     counts = grouped_value_counts(subjects, BASELINE_CATEGORICAL, BASELINE_MEDIAN + BASELINE_MEAN, strata)
     counts = write_stage(counts, "baseline_value_counts")
     cells = counts.where(F.col("variable").isin(*BASELINE_CATEGORICAL) & F.col("level").isNotNull())
     cells = cells.select("variable", "level", "group", "n")
+    # Levels and variables have a row in every stratum, those without subjects too.
+    strata_seen = counts.where(F.col("variable") == "n").agg(F.collect_set("group").alias("_groups"), F.lit(1).alias("_one"))
+
+    def in_all_strata(names: DataFrame) -> DataFrame:
+        spread = names.distinct().withColumn("_one", F.lit(1)).join(strata_seen, "_one")
+        return spread.select(*names.columns, F.explode("_groups").alias("group"))
+
+    shown = in_all_strata(cells.select("variable", "level")).join(cells, ["variable", "level", "group"], "left").fillna(0, ["n"])
     denom = cells.groupBy("variable", "group").agg(F.sum("n").alias("_den"))
     chi = compare.chi_square(cells, row="level", col="group")
-    cat_rows = cells.join(denom, ["variable", "group"]).join(chi.select("variable", "p"), "variable", "left").select(
+    cat_rows = shown.join(denom, ["variable", "group"], "left").join(chi.select("variable", "p"), "variable", "left").select(
         "variable", "level", F.col("group").alias("cohort"), F.col("n").cast("bigint").alias("n"),
         (F.col("n") * 100.0 / F.col("_den")).alias("pct"),
         *[F.lit(None).cast("double").alias(c) for c in ["mean", "sd", "median", "q1", "q3"]], "p",
     )
     med = counts.where(F.col("variable").isin(*BASELINE_MEDIAN) & F.col("value").isNotNull())
     med = med.select("variable", "group", "value", "n")
-    med_stats = med.groupBy("variable", "group").agg(
-        F.sum("n").alias("n"), F.percentile("value", [0.25, 0.5, 0.75], F.col("n")).alias("_q")
-    )
+    med_stats = quantiles(ranked_values(med, ["variable", "group"], count="n"), ["variable", "group"], [0.25, 0.5, 0.75])
+    med_stats = in_all_strata(counts.where(F.col("variable").isin(*BASELINE_MEDIAN)).select("variable")).join(
+        med_stats.withColumnRenamed("q", "_q"), ["variable", "group"], "left").fillna(0, ["n"])
     kw = compare.kruskal_wallis(med, count="n")
     med_rows = med_stats.join(kw.select("variable", "p"), "variable", "left").select(
         "variable", F.lit(None).cast("string").alias("level"), F.col("group").alias("cohort"),
@@ -109,6 +121,8 @@ def baseline_table(subjects: DataFrame, strata: str = "cohort") -> DataFrame:
     mean = counts.where(F.col("variable").isin(*BASELINE_MEAN) & F.col("value").isNotNull())
     mean_stats = _weighted_moments(mean.select("variable", "group", "value", "n"))
     av = compare.one_way_anova(mean_stats, summarised=True)
+    mean_stats = in_all_strata(counts.where(F.col("variable").isin(*BASELINE_MEAN)).select("variable")).join(
+        mean_stats, ["variable", "group"], "left").fillna(0, ["n"])
     mean_rows = mean_stats.join(av.select("variable", "p"), "variable", "left").select(
         "variable", F.lit(None).cast("string").alias("level"), F.col("group").alias("cohort"),
         F.col("n").cast("bigint").alias("n"), F.lit(None).cast("double").alias("pct"), "mean", "sd",

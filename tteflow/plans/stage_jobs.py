@@ -15,7 +15,7 @@ from tteflow.functions import clinical as C
 from tteflow.operators.windows import ordinal_columns
 from tteflow.plans.study import Study
 from tteflow.session import configure, write_stage
-from tteflow.sources.extracts import Extracts
+from tteflow.sources.extracts import Extracts, first_stored_rows
 
 # Number of heart-failure admissions spread into columns of the wide table.
 WIDE_EVENTS = 17
@@ -98,6 +98,46 @@ def hf_admissions_without_transfers(spark: SparkSession, folder: str) -> DataFra
     return _study(spark, folder).hf_admission_sequence()
 
 
+def hf_history_first_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Heart-failure history with one row per subject, the one stored first."""
+    return first_stored_rows(configure(spark), folder, "hf_history", "scrssn")
+
+
+def days_alive_out_of_hospital(spark: SparkSession, folder: str, horizon: int = 365) -> DataFrame:
+    """Days each subject spends alive and out of hospital in the first year after surgery."""
+    study = _study(spark, folder)
+    subjects = study.subjects_full().where(F.col("fupdays") >= 0)
+    keys = study.subject_keys(["surgdate"])
+    stays = study.x.admissions.select("patientsid", "admitdatetime", "dischargedatetime").join(keys, "patientsid")
+    stays = stays.select("scrssn", F.datediff(F.to_date("admitdatetime"), "surgdate").alias("first"),
+                         F.datediff(F.to_date("dischargedatetime"), "surgdate").alias("last"))
+    stays = stays.union(subjects.select("scrssn", F.lit(0), F.datediff("disd", "surgdate")))
+    return home_days(subjects, stays, horizon)
+
+
+def home_days(subjects: DataFrame, stays: DataFrame, horizon: int) -> DataFrame:
+    """Days 1 to ``horizon`` of each subject's follow-up, less those on which it is in hospital.
+
+    ``stays`` has ``scrssn`` and the ``first`` and ``last`` day of a stay, both included.  A stay
+    without an end, or with one before its start, takes its first day only.  A day in
+    several stays counts once.
+    """
+    rows = subjects.select("scrssn", "cohort", F.least(F.lit(horizon), "fupdays").cast("int").alias("observed_days"),
+                           (F.coalesce(F.col("died") == 1, F.lit(False)) | (F.col("fupdays") >= horizon)).cast("int").alias("complete"))
+    last = F.greatest(F.coalesce("last", "first"), "first")
+    inside = stays.where("first is not null").join(rows.select("scrssn", "observed_days"), "scrssn").select(
+        "scrssn", F.greatest("first", F.lit(1)).alias("first"), F.least(last, "observed_days").alias("last"))
+    # One stay per first day is left, so a subject has no more rows than days.
+    inside = inside.where("last >= first").groupBy("scrssn", "first").agg(F.max("last").alias("last"))
+    earlier = Window.partitionBy("scrssn").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max("last").over(earlier), F.lit(0))
+    new_days = F.greatest(F.col("last") - F.greatest(reached, F.col("first") - 1), F.lit(0))
+    spent = inside.select("scrssn", new_days.alias("days")).groupBy("scrssn").agg(F.sum("days").cast("int").alias("hospital_days"))
+    out = rows.join(spent, "scrssn", "left").fillna(0, ["hospital_days"])
+    return out.select("scrssn", "cohort", "observed_days", "hospital_days",
+                      (F.col("observed_days") - F.col("hospital_days")).alias("home_days"), "complete")
+
+
 def hf_events_wide(spark: SparkSession, folder: str) -> DataFrame:
     """One row per admitted subject: admission count and days of the first 17 admissions."""
     seq = _study(spark, folder).hf_admission_sequence()

@@ -70,6 +70,20 @@ def read_extract(spark: SparkSession, folder: str, name: str, keep_others: bool
     return conform(spark.read.parquet(extract_path(folder, name)), schema, keep_others)
 
 
+def first_stored_rows(spark: SparkSession, folder: str, name: str, key: str) -> DataFrame:
+    """One row of extract ``name`` per ``key``: the one that is stored first.
+
+    Files count in the order of their names, rows by their place in the file, however the
+    reading is divided among tasks.
+    """
+    stored = F.struct("_metadata.file_name", "_metadata.file_path", "_metadata.row_index")
+    rows = spark.read.parquet(extract_path(folder, name)).select("*", stored.alias("stored_at"))
+    rows = conform(rows, EXTRACTS[name], keep_others=True)
+    columns = EXTRACTS[name].names
+    first = rows.groupBy(F.col(key).alias("_key")).agg(F.min_by(F.struct(*columns), F.col("stored_at")).alias("row"))
+    return first.select("row.*")
+
+
 class Extracts:
     """Lazy, typed access to the study's input tables in one folder."""
 
