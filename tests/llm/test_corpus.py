@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tteflow.llm import (
     chat, components, decontamination, language_model, mixing, pages, sharding, simhash, substrings, topk, toxicity)
+from tteflow.llm.text import text_key
 
 SHAPE = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -145,6 +146,38 @@ def test_equal_texts_share_a_shard(spark):
     assert len(shards) == len(set(texts)) and all(len(s) == 1 for s in shards.values())
 
 
+def test_links_between_shards_fall_in_every_round(spark):
+    rng = random.Random(13)
+    texts = [f"text {rng.randrange(1, 60) ** 2 // 40}" for _ in range(900)] + [f"single {i}" for i in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    held = docs.groupBy(text_key(F.col("text")).alias("text_key"), (F.col("doc_id") % 8).cast("int").alias("shard")).agg(
+        F.count(F.lit(1)).alias("n"))
+
+    def cut(held):
+        groups = {}
+        for r in held.collect():
+            groups.setdefault(r["text_key"], []).append(r["n"])
+        return sum(sum(n) ** 2 - sum(x * x for x in n) for n in groups.values()) // 2
+
+    links, room = [cut(held)], [150] * 8
+    while (moves := sharding.propagate(held, room).collect()):
+        for r in moves:
+            room[r["shard"]] -= r["size"]
+        gone = [r["text_key"]["a"] for r in moves]
+        held = held.where(~F.col("text_key.a").isin(gone))
+        links.append(cut(held))  # groups that moved have none left
+        assert min(room) >= 0
+    assert all(b <= a for a, b in zip(links, links[1:])) and links[0] > 0 == links[-1]
+
+
+def test_columns_of_the_user_are_not_overwritten(spark):
+    docs = spark.createDataFrame([(1, "a", 2)], "doc_id long, text string, size int")
+    with pytest.raises(ValueError, match="size"):
+        sharding.assign_shards(docs)
+    with pytest.raises(ValueError, match="leaks"):
+        decontamination.drop_leaks(docs.withColumnRenamed("size", "leaks"), docs)
+
+
 def test_mix_meets_targets(spark):
     docs, rows = corpus(spark, 5, 400)
     got = mixing.plan_mix(docs).collect()
@@ -166,6 +199,11 @@ def test_chat_round_trip(spark):
     whole, loss, _ = chat.format_turns(turns)
     assert chat.read_turns(whole) == [(t["role"], t["parts"][0]["text"]) for t in turns]
     assert [chat.unescape(whole[a:b]) for a, b in loss] == texts
+    for cut in range(1, 10):
+        pieces = [{"type": "text", "text": chat.END[:cut]}, {"type": "text", "text": chat.END[cut:]}]
+        whole, loss, _ = chat.format_turns([{"role": "user", "parts": pieces}, {"role": "assistant", "parts": pieces}])
+        assert chat.read_turns(whole) == [("user", chat.END), ("assistant", chat.END)]
+        assert [chat.unescape(whole[a:b]) for a, b in loss] == [chat.END]
     none = {"text": None, "ref": None, "width": None, "height": None, "seconds": None, "pages": None}
     parts = [none | {"type": "text", "text": "see"}, none | {"type": "image", "ref": "i", "width": 57, "height": 28},
              none | {"type": "audio", "ref": "s", "seconds": 2.0}, none | {"type": "document", "ref": "d", "pages": 2}]

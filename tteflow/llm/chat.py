@@ -11,6 +11,7 @@ import hashlib
 import math
 import re
 from collections.abc import Iterable
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,10 @@ FORMATTED = (
 )
 
 
+#: Part types that become placeholders; all others are text.
+ATTACHMENTS = ("image", "audio", "document")
+
+
 def escape(text: str) -> str:
     """Make control strings in ``text`` harmless: ``<|`` gets one more backslash inside."""
     return re.sub(r"<(\\*)\|", r"<\1\\|", text)
@@ -83,6 +88,12 @@ class PartVisitor:
         self.add(f"<|{kind}|>")
 
 
+def _joined_texts(parts: Iterable) -> Iterable:
+    """Parts with neighbouring texts in one, so that no control string can hide between two of them."""
+    for is_text, run in groupby(parts, lambda part: part["type"] not in ATTACHMENTS):
+        yield from [{"type": "text", "text": "".join(part["text"] or "" for part in run)}] if is_text else run
+
+
 def format_turns(turns: Iterable, trained: str = "assistant", **sizes) -> tuple[str, list, list]:
     """One conversation as text, with the spans to train on and its attachments.
 
@@ -94,7 +105,7 @@ def format_turns(turns: Iterable, trained: str = "assistant", **sizes) -> tuple[
         role = turn["role"] or ""
         out.add(f"{START}{_escape_role(role)}\n")
         begin = out.length
-        for part in turn["parts"] if turn["parts"] is not None else ():
+        for part in _joined_texts(turn["parts"] if turn["parts"] is not None else ()):
             out.visit(part)
         if role == trained:
             loss.append((begin, out.length))

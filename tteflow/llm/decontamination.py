@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tteflow.llm.text import text_bytes
+from tteflow.llm.text import refuse_taken, text_bytes
 
 #: Items per index; a larger benchmark is searched in several passes.
 INDEX_ITEMS = 20_000
@@ -199,6 +199,7 @@ def with_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     answer's words must stand in one passage, whatever their case and marks.  Null and empty texts contain
     nothing; items without words are never found.
     """
+    refuse_taken(docs, "leaks")
     found = [_search_column(index) for index in _indexes(items)]
     return docs.withColumn("leaks", F.concat(*found))
 

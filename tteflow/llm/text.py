@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A word is a run of characters other than ASCII white space.  ``bytes.split()``
@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def refuse_taken(docs: DataFrame, *names: str) -> None:
+    """Raise an error if ``docs`` has columns with names that an operator is about to add."""
+    taken = [name for name in names if name in docs.columns]
+    if taken:
+        raise ValueError(f"the table already has columns named {taken}; rename them first")
+
+
 def word_count(text: Column) -> Column:
     """Number of words in ``text``; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
