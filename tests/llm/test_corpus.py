@@ -125,6 +125,34 @@ def test_top_k_matches_brute_force_with_ties_and_odd_vectors(spark):
         assert [(r["vec_id"], r["score"]) for r in mine] == [(i, scores[i]) for i in order]
 
 
+def test_top_k_with_repeated_ids_and_large_values(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-40, 41, (300, 5))
+    vectors[7] = vectors[9] = 10**7 * np.sign(vectors[7] + 0.5)
+    rows = [(i, v.astype(float).tolist()) for i, v in enumerate(vectors)]
+    rows += [rows[7]] * 7 + [rows[20]] * 3  # made-up copies, of a query and of another row
+    table = topk.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = topk.top_k(table, table.where("vec_id in (7, 30, 60)"), 5, block=50).collect()
+    assert len(got) == 15
+    for q in (7, 30, 60):
+        # The score of the two longest vectors does not fit in a long and is cut to it.
+        scores = sorted((-min(2**63 - 1, 2**16 * int(np.dot(v, vectors[q]))), i) for i, v in rows if i != q)[:5]
+        mine = sorted((r["rank"], r["vec_id"], r["score"]) for r in got if r["query_id"] == q)
+        assert mine == [(n, i, -s) for n, (s, i) in enumerate(scores, 1)]
+
+
+def test_reading_stops_early_when_the_bar_is_high():
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(0, 32, (2000, 16)).astype(np.int64)
+    lists = topk.SortedLists(np.arange(2000), vectors)
+    query = vectors[0]
+    scores = vectors @ query
+    bar = np.sort(scores[1:])[-3]
+    rows, found = lists.top(0, query, 3, bar)
+    assert set(np.flatnonzero(scores >= bar)) - {0} <= set(rows) and (found == scores[rows]).all() and len(rows) < 1999
+    assert not len(lists.top(0, query, 3, 10.0**9)[0])
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     docs, rows = corpus(spark, 4)
     got = sharding.assign_shards(docs, 4).collect()
@@ -325,3 +353,8 @@ def test_empty_tables(spark):
         language_model.score_texts(docs, F.lit(False), F.lit(False)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_pages_full_of_unclosed_tags_are_read_in_linear_time():
+    page = pages.Page("<b>" * 100_000 + "<p>one" * 100_000 + "</i></p>")
+    assert len(page.tags) == 200_001 and sum(text == "one" for _, text in page.order) == 100_000

@@ -62,6 +62,8 @@ class Page(HTMLParser):
         self.tags, self.parents, self.tokens, self.keep = ["html"], [-1], [frozenset()], [None]
         self.order: list[tuple[int, str | None]] = []
         self.stack = [0]
+        #: Places in the stack of the open elements of each name.
+        self.open: dict[str, list[int]] = {}
         self.feed(html if isinstance(html, str) else "")
         self.close()
 
@@ -83,29 +85,30 @@ class Page(HTMLParser):
         elif tag not in INLINE:
             self.order.append((node, None))
         if tag not in VOID:
+            self.open.setdefault(tag, []).append(len(self.stack))
             self.stack.append(node)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.stack) - 1, 0, -1):
-            if self.tags[self.stack[depth]] == tag:
-                self._close(depth)
-                return
+        if self.open.get(tag):
+            self._close(self.open[tag][-1])
 
     def handle_data(self, data: str) -> None:
         self.order.append((self.stack[-1], data))
 
+    def _innermost(self, tags: set[str] | frozenset) -> int:
+        return max((self.open[tag][-1] for tag in tags if self.open.get(tag)), default=0)
+
     def _end_open(self, tags: set[str], fences: frozenset) -> None:
-        for depth in range(len(self.stack) - 1, 0, -1):
-            name = self.tags[self.stack[depth]]
-            if name in tags:
-                self._close(depth)
-                return
-            if name in fences:
-                return
+        depth = self._innermost(tags)
+        if depth and depth >= self._innermost(fences):
+            self._close(depth)
 
     def _close(self, depth: int) -> None:
-        if any(self.tags[n] not in INLINE for n in self.stack[depth:]):
+        ended = [self.tags[n] for n in self.stack[depth:]]
+        if any(tag not in INLINE for tag in ended):
             self.order.append((self.stack[depth], None))
+        for tag in ended:
+            self.open[tag].pop()
         del self.stack[depth:]
 
     def text(self, kept: np.ndarray) -> str:
@@ -246,7 +249,7 @@ def train(pages: list[str], seed: int = 7) -> BoostedTrees:
             continue
         x.append(node_features(page))
         y.append(labels)
-        paragraphs = [t for t in page.text(labels.astype(bool)).split("\n") if t][:30]
+        paragraphs = [t for t in page.text(labels.astype(bool)).split("\n") if t]
         for _ in range(2 if paragraphs else 0):
             other = Page(_laid_out(paragraphs, rng))
             x.append(node_features(other))

@@ -18,63 +18,79 @@ from tteflow.session import write_stage
 
 #: Vectors per block: of the searched table, and of the queries.
 BLOCK, QUERY_BLOCK = 16384, 2048
+#: Vectors whose lists are read together; what one piece finds sets the bar for the next.
+PIECE = 2048
 
 
 class SortedLists:
-    """The vectors of one block with each dimension's values in sorted order."""
+    """The vectors of one piece with each dimension's values in sorted order."""
 
-    def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors.astype(np.float64)
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.ids, self.vectors = ids, vectors
         rising = np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32)
         self.order = np.stack([rising, rising[:, ::-1]])
-        self.values = np.take_along_axis(self.vectors.T[None], self.order, axis=2)
+        self.values = np.take_along_axis(vectors.T[None], self.order, axis=2).astype(np.float64)
+        self.reach = np.abs(self.values[0][:, [0, -1]]).max(axis=1)
 
-    def top(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows that can be among the ``k`` best for ``query``, ties included, and their scores.
+    def top(self, query_id: int, query: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
+        """Rows other than ``query_id`` that can be among the ``k`` best, ties included, and their scores.
 
-        Integer inputs below 2**20 give exact scores, as doubles hold the sums.
+        Rows that cannot reach a score of ``floor`` are left out.  All bounds come from
+        values read in order; vectors are looked up for the final scores only.
         """
         n, dims = self.vectors.shape
         side, lists = (query > 0).astype(int), np.arange(dims)
-        met, depth, step, floor = np.zeros(n), 0, max(1, n // 32), -np.inf
-        while depth < n:
-            end = min(n, depth + step)
-            rows = self.order[side, lists, depth:end]
-            gains = self.values[side, lists, depth:end] * query[:, None]
-            met += np.bincount(rows.ravel(), gains.ravel(), n)
-            depth, step = end, end
-            leaders = np.argpartition(-met, min(n - 1, 4 * k))[:4 * k] if n > 4 * k else np.arange(n)
-            scores = np.sort(self.vectors[leaders] @ query)
-            if len(scores) >= k:
-                floor = max(floor, scores[-k])
-            last = gains[:, -1]
-            if last.sum() < floor:
-                break
-        if depth < n:
-            read = self.order[side, lists, :depth]
-            known = np.bincount(read.ravel(), np.repeat(last, depth), n)
-            rows = np.flatnonzero(met + last.sum() - known >= floor - 1e-6)
-        else:
-            rows = np.flatnonzero(met >= floor - 1e-6)
-        return rows, self.vectors[rows] @ query
+        weight = query.astype(np.float64)
+        last, worst = (self.values[side, lists, end] * weight for end in (0, -1))
+        size = float(np.abs(weight) @ self.reach)
+        slack = 1e-12 * size  # rounding of the bounds
+        other = self.ids != query_id
+        # What the values read add to each vector's least possible score.
+        raised, depth = np.zeros(n), 0
+        while depth < n and last.sum() >= floor - slack:
+            end = min(n, depth + max(1, n // 16))
+            gains = self.values[side, lists, depth:end] * weight[:, None]
+            raised += np.bincount(self.order[side, lists, depth:end].ravel(), (gains - worst[:, None]).ravel(), n)
+            last, depth = gains[:, -1], end
+            lower = raised[other]
+            if len(lower) >= k:
+                floor = max(floor, np.partition(lower, -k)[-k] + worst.sum())
+        if not depth:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        read = self.order[side, lists, :depth].ravel()
+        upper = last.sum() + raised - np.bincount(read, np.repeat(last - worst, depth), n)
+        rows = np.flatnonzero(other & (upper >= floor - 4 * slack))
+        if size < 2**62:
+            return rows, self.vectors[rows] @ query
+        longs = np.iinfo(np.int64)
+        exact = [sum(int(a) * int(b) for a, b in zip(self.vectors[r], query)) for r in rows]
+        return rows, np.array([min(max(e, longs.min), longs.max) for e in exact], np.int64)
 
 
 def _search(k: int):
     """Function for one pair of blocks: the k best of the searched block per query."""
 
     def run(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(queries) and len(block):
-            ids = block["vec_id"].to_numpy()
-            lists = SortedLists(np.stack(block["vector"].to_numpy()))
-            for query_id, vector in zip(queries["vec_id"], queries["vector"]):
-                rows, scores = lists.top(np.asarray(vector, np.float64), k + 1)
-                other = ids[rows] != query_id
-                rows, scores = rows[other], scores[other]
-                best = np.lexsort((ids[rows], -scores))[:k]
-                found.append(pd.DataFrame({
-                    "query_id": query_id, "vec_id": ids[rows[best]], "score": scores[best].astype(np.int64)}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+        if not len(queries) or not len(block):
+            return pd.DataFrame({"query_id": [], "query": [], "vec_id": [], "score": []}, dtype="int64")
+        ids, vectors = block["vec_id"].to_numpy(), np.stack(block["vector"].to_numpy())
+        # Long vectors come first: they can have the highest scores.
+        order = np.argsort(-np.square(vectors.astype(np.float64)).sum(axis=1), kind="stable")
+        asked = [(i, np.asarray(v)) for i, v in zip(queries["vec_id"], queries["vector"])]
+        best = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in asked]
+        for start in range(0, len(order), PIECE):
+            piece = order[start:start + PIECE]
+            lists = SortedLists(ids[piece], vectors[piece])
+            for i, (query_id, query) in enumerate(asked):
+                found, scores = best[i]
+                rows, new = lists.top(query_id, query, k, scores[-1] if len(scores) == k else -np.inf)
+                found, scores = np.append(found, lists.ids[rows]), np.append(scores, new)
+                first = np.lexsort((found, ~scores))[:k]
+                best[i] = found[first], scores[first]
+        sizes = [len(found) for found, _ in best]
+        return pd.DataFrame({
+            "query_id": np.repeat(queries["vec_id"].to_numpy(), sizes), "query": np.repeat(queries["query"].to_numpy(), sizes),
+            "vec_id": np.concatenate([found for found, _ in best]), "score": np.concatenate([s for _, s in best])})
 
     return run
 
@@ -87,30 +103,34 @@ def quantised(vectors: DataFrame, levels: int = 256) -> DataFrame:
     """
     x = F.col("embedding").cast("array<double>")
     bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    whole = F.transform(x, lambda v: F.floor(v * levels).cast("int"))
+    whole = F.transform(x, lambda v: F.floor(v * levels))
     return vectors.where(F.col("vec_id").isNotNull() & (F.size(x) > 0) & ~bad).select("vec_id", whole.alias("vector"))
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = BLOCK) -> DataFrame:
     """The ``k`` highest inner products of every query with all other vectors.
 
-    Both tables have ``vec_id`` and an integer ``vector``; only vectors of equal
+    Both tables have ``vec_id`` and a ``vector`` of long integers; only vectors of equal
     length are compared, and never a vector with its own id.  Ties go to the
     smaller id.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
-    ``score``.  Repeated rows count each; an empty table gives an empty result.
+    ``score``; scores beyond the range of a long are cut to it.  Repeated rows of
+    ``vectors`` count each, repeated queries are answered once, and an empty table
+    gives an empty result.
     """
-    vectors = write_stage(vectors.withColumn("dims", F.size("vector")), "search_vectors")
-    queries = write_stage(queries.withColumn("dims", F.size("vector")), "search_queries")
+    vectors = write_stage(vectors.select("vec_id", "vector", F.size("vector").alias("dims")), "search_vectors")
+    queries = queries.select("vec_id", "vector", F.size("vector").alias("dims"), F.xxhash64("vector").alias("query"))
+    queries = write_stage(queries.distinct(), "search_queries")
     blocks = max(1, -(-vectors.count() // block))
     query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    block_of = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    # Copies of one id are dealt over all blocks by their place in the table.
+    block_of = F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), F.lit(blocks)).cast("int")
     query_block_of = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int")
     asked = queries.withColumns({
         "q": query_block_of, "b": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))})
-    searched = vectors.withColumns({
-        "b": block_of, "q": F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))})
+    searched = vectors.withColumn("b", block_of).withColumn(
+        "q", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
     pairs = asked.groupBy("dims", "q", "b").cogroup(searched.groupBy("dims", "q", "b"))
-    found = pairs.applyInPandas(_search(k), "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = pairs.applyInPandas(_search(k), "query_id long, query long, vec_id long, score long")
+    best = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
