@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tteflow.operators.concordance import concordance, concordance_by_group
-from tteflow.operators.cox import _tie_sums, fit_cox, ph_test, standardised_risks
+from tteflow.operators.cox import _tie_sums, fit_cox, ph_test, risk_by, standardised_risks
 from tteflow.operators.finegray import finegray_rows, finegray_subjects
 from tteflow.plans.model_jobs import drifting_ratios, split_episodes
 
@@ -128,6 +128,9 @@ def test_risk_if_all_had_one_treatment(spark):
     got = {r["level"]: r for r in standardised_risks(fit, {"treated": None, "placebo": "x"}, [10.0]).collect()}
     assert got["treated"]["risk_pct"] == pytest.approx(19.7382, abs=1e-4)
     assert got["placebo"]["risk_pct"] == pytest.approx(65.3238, abs=1e-4)
+    # The only term decides the risk, so new rows have the same ones.
+    new = spark.createDataFrame([(0.0,), (1.0,)], "x double").select(100 * risk_by(fit, 10.0)).collect()
+    assert [r[0] for r in new] == pytest.approx([19.7382, 65.3238], abs=1e-4)
 
 
 def _brute_cox(start, stop, event, weight, X, cluster):

@@ -43,7 +43,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -786,6 +786,15 @@ def baseline_hazard(fit: CoxFit) -> DataFrame:
     return per_time.groupBy("g").applyInPandas(increments, schema="g string, t double, h double")
 
 
+def risk_by(fit: CoxFit, horizon: float) -> Column:
+    """Risk by ``horizon`` for any rows that have the fit's term columns; for fits of one group."""
+    (_, coef), = _estimates(fit).items()
+    hazard = baseline_hazard(fit).where(F.col("t") <= horizon).agg(F.sum("h")).first()[0] or 0.0
+    terms = zip(fit.design.terms, coef, fit.design.means)
+    score = sum(((F.col(name).cast("double") - float(mean)) * float(b) for name, b, mean in terms), F.lit(0.0))
+    return -F.expm1(-F.lit(hazard) * F.exp(score))
+
+
 def standardised_risks(fit: CoxFit, levels: dict[str, str | None], horizons: Sequence[float]) -> DataFrame:
     """Mean risk by each horizon if every row had the given level of one variable.
 

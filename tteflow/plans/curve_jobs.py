@@ -151,7 +151,11 @@ def state_probabilities_mi(spark: SparkSession, folder: str) -> DataFrame:
 
 def cif_at_times(spark: SparkSession, folder: str) -> DataFrame:
     """Incidence of infarction admission and death read at yearly horizons."""
-    study = _study(spark, folder)
+    return incidence_at(_study(spark, folder), CIF_HORIZONS)
+
+
+def incidence_at(study: Study, horizons: list[float]) -> DataFrame:
+    """Incidence of infarction admission with limits, and state shares, at each horizon per phenotype."""
     aj = competing_curves(study).select(
         "cohort", "time", F.col("cif1").alias("cif"), F.col("low1").alias("conf_low"),
         F.col("high1").alias("conf_high"), F.col("surv").alias("p_free"),
@@ -162,11 +166,11 @@ def cif_at_times(spark: SparkSession, folder: str) -> DataFrame:
               "p_dead": 0.0}
     # A horizon is reported while the cohort is still observed, by its largest time.
     last = study.endpoints_full().groupBy("cohort").agg(F.max("compete_years").alias("_tmax"))
-    at = _readings_until(aj, last, CIF_HORIZONS, values, before)
+    at = readings_until(aj, last, horizons, values, before)
     return at.select("cohort", "horizon", *values)
 
 
-def _readings_until(curve: DataFrame, last: DataFrame, horizons, values, before):
+def readings_until(curve: DataFrame, last: DataFrame, horizons, values, before):
     """Horizons up to each group's largest observed time, even past its last event."""
     grid = last.select("cohort", "_tmax", F.explode(F.array(*[F.lit(float(h)) for h in horizons])).alias("horizon"))
     grid = grid.where(F.col("horizon") <= F.col("_tmax")).drop("_tmax")
@@ -199,7 +203,7 @@ def state_readings(subjects: DataFrame, time: str, status: str, horizons: list[f
     values = [v for name, var, _ in STATES.values() for v in (name, var)]
     before = {name: start for name, _, start in STATES.values()} | {var: 0.0 for _, var, _ in STATES.values()}
     last = seen.groupBy("cohort").agg(F.max(time).alias("_tmax"))
-    at = _readings_until(curves.aalen_johansen(seen, time, status, "cohort"), last, horizons, values, before)
+    at = readings_until(curves.aalen_johansen(seen, time, status, "cohort"), last, horizons, values, before)
     counts = seen.select("cohort", time, F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizon"))
     counts = counts.where(F.col(time) >= F.col("horizon")).groupBy("cohort", "horizon").agg(F.count(F.lit(1)).alias("n_risk"))
     states = F.array(*[F.struct(F.lit(state).alias("state"), F.col(name).alias("estimate"), F.sqrt(var).alias("_se"))

@@ -343,13 +343,16 @@ def finegray_weights(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def finegray_subdistribution_hr(spark: SparkSession, folder: str) -> DataFrame:
-    """Subdistribution hazard ratios of infarction admission by phenotype (Fine-Gray)."""
-    study = _study(spark, folder)
+def fit_finegray(study: Study) -> CoxFit:
     rows = finegray_subjects(study.endpoints_full(), "scrssn", "compete_years", "compete_event", keep=["cohort"])
     df, terms = with_terms(rows, ["cohort"])
-    fit = fit_cox(df, "fgstop", "fgstatus", terms, start="fgstart", weight="fgwt", cluster="scrssn",
-                  faded="faded", fade="fade")
+    return fit_cox(df, "fgstop", "fgstatus", terms, start="fgstart", weight="fgwt", cluster="scrssn",
+                   faded="faded", fade="fade")
+
+
+def finegray_subdistribution_hr(spark: SparkSession, folder: str) -> DataFrame:
+    """Subdistribution hazard ratios of infarction admission by phenotype (Fine-Gray)."""
+    fit = fit_finegray(_study(spark, folder))
     subjects = fit.design.rows.agg(F.countDistinct("cl").alias("n")).collect()[0]["n"]
     tab = fit.table(spark, robust=True)
     return tab.select(

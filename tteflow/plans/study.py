@@ -106,6 +106,11 @@ class Study:
         self.x = Extracts(spark, folder)
         self._built: dict = {}
 
+    def write_stages(self, *names: str) -> None:
+        """Write the named stage tables, in order; later stages read them back."""
+        for name in names:
+            self._built[(name, (), ())] = write_stage(getattr(self, name)(), name)
+
     # ------------------------------------------------------------------ cohort
     @_memo
     def labelled_operations(self) -> DataFrame:
@@ -228,7 +233,7 @@ class Study:
     def classified_admissions(self, closed: bool = False) -> DataFrame:
         """Linked admissions with ``is_hf`` and ``is_mi`` by principal diagnosis."""
         out = classify_by_codes(
-            self.linked_admissions(closed), self.x.dx_codes,
+            self.linked_admissions(closed) if closed else self.linked_admissions(), self.x.dx_codes,
             {"ICD9": "principaldiagnosisicd9sid", "ICD10": "principaldiagnosisicd10sid"},
         )
         return write_stage(out, "classified_admissions")
