@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tteflow.operators.concordance import concordance, concordance_by_group
 from tteflow.operators.cox import _tie_sums, fit_cox, ph_test, risk_by, standardised_risks
 from tteflow.operators.finegray import finegray_rows, finegray_subjects
-from tteflow.plans.model_jobs import drifting_ratios, split_episodes
+from tteflow.plans.model_jobs import drifting_ratios, fit_by_period, split_episodes
 
 # Remission weeks of the classic 21-patient treated arm; negative means censored.
 TREATED = [6, 6, 6, -6, 7, -9, 10, -10, -11, 13, 16, -17, -19, -20, 22, 23, -25, -32, -32, -34, -35]
@@ -56,6 +56,24 @@ def test_episode_split_leaves_fit_unchanged(spark):
     assert got == pytest.approx(base, abs=1e-8)
 
 
+def with_early_deaths(spark):
+    """The leukaemia data with made-up deaths dated at and before the start of follow-up."""
+    early = spark.createDataFrame([("e1", -3.0, 1, 0.0, 1.0), ("e2", 0.0, 1, 1.0, 0.0)], leukaemia(spark).schema)
+    return leukaemia(spark).union(early)
+
+
+def test_first_period_takes_deaths_before_the_start(spark):
+    df = with_early_deaths(spark)
+    got = fit_by_period(df, "time", "event", ["x"], 10.0).groups
+    until = df.withColumn("event", F.expr("if(time <= 10, event, 0)")).withColumn("time", F.expr("least(time, 10D)"))
+    want = fit_cox(until, "time", "event", ["x"]).groups["all"]
+    assert (got["1"].n, got["1"].events) == (44, want.events)
+    assert got["1"].coef[0] == pytest.approx(want.coef[0], abs=1e-8)
+    assert got["1"].var[0, 0] == pytest.approx(want.var[0, 0], abs=1e-8)
+    later = fit_cox(df.where("time > 10"), "time", "event", ["x"]).groups["all"]
+    assert got["2"].coef[0] == pytest.approx(later.coef[0], abs=1e-8)
+
+
 def test_constant_weight_scales_information(spark):
     df = leukaemia(spark)
     a = fit_cox(df, "time", "event", ["x"]).groups["all"]
