@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tteflow.operators.concordance import concordance, concordance_by_group
-from tteflow.operators.cox import _tie_sums, fit_cox, ph_test, risk_by, standardised_risks
+from tteflow.operators.cox import _tie_sums, fit_cox, ph_test, risk_by, scored_subjects, standardised_risks
 from tteflow.operators.finegray import finegray_rows, finegray_subjects
 from tteflow.plans.model_jobs import drifting_ratios, fit_by_period, split_episodes
 
@@ -74,6 +74,16 @@ def test_first_period_takes_deaths_before_the_start(spark):
     assert got["2"].coef[0] == pytest.approx(later.coef[0], abs=1e-8)
 
 
+def test_concordance_of_first_period_with_deaths_before_the_start(spark):
+    scored = scored_subjects(fit_by_period(with_early_deaths(spark), "time", "event", ["x"], 10.0))
+    rows = [(r["time"], r["event"], r["lp"]) for r in scored.where("g = '1'").collect()]
+    got = concordance_by_group(scored, "time", "event", "lp", "g").where("g = '1'").first()
+    pairs = [(a[2] > b[2]) - (a[2] < b[2]) for a in rows for b in rows
+             if a[1] and (a[0] < b[0] or (a[0] == b[0] and not b[1]))]
+    assert (got["n"], got["events"]) == (44, sum(r[1] for r in rows))
+    assert (got["concordant"], got["discordant"], got["tied"]) == tuple(pairs.count(sign) for sign in (1, -1, 0))
+
+
 def test_constant_weight_scales_information(spark):
     df = leukaemia(spark)
     a = fit_cox(df, "time", "event", ["x"]).groups["all"]
