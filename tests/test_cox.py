@@ -84,6 +84,16 @@ def test_concordance_of_first_period_with_deaths_before_the_start(spark):
     assert (got["concordant"], got["discordant"], got["tied"]) == tuple(pairs.count(sign) for sign in (1, -1, 0))
 
 
+@pytest.mark.parametrize("transform", ["km", "identity"])
+def test_proportional_hazards_of_first_period_with_deaths_before_the_start(spark, transform):
+    df = with_early_deaths(spark)
+    until = df.withColumn("event", F.expr("if(time <= 10, event, 0)")).withColumn("time", F.expr("least(time, 10D)"))
+    want = ph_test(fit_cox(until, "time", "event", ["x"]), {"x": ["x"]}, transform)[0]
+    got = ph_test(fit_by_period(df, "time", "event", ["x"], 10.0), {"x": ["x"]}, transform)[0]
+    assert got[0] == "1" and got[3] == want[3] == 1
+    assert got[2] == pytest.approx(want[2], abs=1e-8)
+
+
 def test_constant_weight_scales_information(spark):
     df = leukaemia(spark)
     a = fit_cox(df, "time", "event", ["x"]).groups["all"]
