@@ -49,7 +49,8 @@ def _partners(cells: DataFrame) -> DataFrame:
             (F.sum(f"n{side}").over(whole) - F.sum(f"n{side}").over(so_far)
              + F.col(f"n{side}") - F.col(f"e{side}")).alias(f"later{side}"),
             (F.sum(f"e{side}").over(so_far) - F.col(f"e{side}")).alias(f"before{side}"))])
-    met = spread.join(partners, [*node, "t"])
+    # One row per level for each cell, which Spark takes for as few as the cells: merge, never broadcast.
+    met = spread.join(partners.hint("merge"), [*node, "t"])
 
     def beaten(side: int):
         """Partners on ``side`` that outlast this row's event, and events there that this row outlasts."""
@@ -80,8 +81,8 @@ def concordance_by_group(df: DataFrame, time: str, event: str, score: str, group
     ).dropna()
     cells = write_stage(rows.groupBy("g", "s", "t", "d").agg(F.count(F.lit(1)).alias("c")), "concordance_cells")
     ranks = split_row_number(cells.select("g", "s").distinct(), ["g"], ["s"], "rank")
-    ranked = write_stage(cells.join(ranks, ["g", "s"]).select("g", F.col("rank").cast("long").alias("rank"),
-                                                               "t", "d", "c"), "concordance_ranks")
+    ranked = cells.join(ranks.hint("merge"), ["g", "s"]).select("g", F.col("rank").cast("long").alias("rank"), "t", "d", "c")
+    ranked = write_stage(ranked, "concordance_ranks")
     agree = F.col("conc") + F.col("tied") / 2
     pairs = (F.col("conc") + F.col("disc") + F.col("tied")).cast("double")
     # Every pair is seen from both of its rows.
