@@ -364,3 +364,9 @@ def test_grouped_fits_equal_separate_fits(spark):
         one = both.groups[arm]
         assert (one.n, one.events) == (alone.n, alone.events)
         assert [one.coef[0], one.var[0, 0], one.loglik] == pytest.approx([alone.coef[0], alone.var[0, 0], alone.loglik], rel=1e-8)
+
+
+def test_pair_counts_are_not_broadcast(spark):
+    found = concordance_by_group(leukaemia(spark), "time", "event", "x", "y")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
