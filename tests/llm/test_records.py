@@ -99,6 +99,13 @@ def test_every_order_of_filters_matches_brute_force(spark):
     assert filter_audit.audit(ids.limit(0), tables, marks).count() == 0
 
 
+def test_lists_of_failing_documents_are_not_broadcast(spark):
+    tables = {name: spark.createDataFrame([(1, "en"), (2, "en")], "id long, part string") for name in "AB"}
+    losses = filter_audit._losses(tables, spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int"))
+    plan = losses._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

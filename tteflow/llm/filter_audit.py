@@ -53,7 +53,7 @@ def failing_ids(docs: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     tables = {name: ids.where(name).select("id", "part") for name in rules}
     # The smallest id of a text passes; every other row with that text fails.
     first = ids.groupBy("text").agg(F.min("id").alias("id"))
-    tables["E"] = ids.join(first, ["text", "id"], "left_anti").where("id is not null").select("id", "part")
+    tables["E"] = ids.join(first.hint("merge"), ["text", "id"], "left_anti").where("id is not null").select("id", "part")
     return ids.select("id", "part"), {name: write_stage(t, f"fails_{name}") for name, t in tables.items()}
 
 
@@ -67,14 +67,15 @@ def _losses(tables: Mapping[str, DataFrame], labels: DataFrame) -> DataFrame:
     marked = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(
         F.max((F.col("quality") == 1).cast("long")).alias("good"), F.max((F.col("toxic") == 1).cast("long")).alias("toxic"))
 
-    def spread(table: DataFrame, name: str, inside: bool) -> DataFrame:
-        sets = F.array(*[F.lit(s) for s in _sets(names) if (name in s) == inside])
-        return table.withColumn("before", F.explode(sets))
+    def sets(name: str, inside: bool) -> Column:
+        return F.array(*[F.lit(s) for s in _sets(names) if (name in s) == inside])
 
-    failing = reduce(DataFrame.union, [
-        spread(t.join(marked, "id", "left").fillna(0, ["good", "toxic"]).withColumn("filter", F.lit(name)), name, False)
-        for name, t in tables.items()])
-    earlier = reduce(DataFrame.union, [spread(t.select("id"), name, True) for name, t in tables.items()])
+    # Lists of ids grow with the corpus, and Spark takes exploded ones for small: merge, never broadcast.
+    failing = reduce(DataFrame.union, [t.withColumn("filter", F.lit(name)) for name, t in tables.items()])
+    failing = failing.join(marked.hint("merge"), "id", "left").fillna(0, ["good", "toxic"]).withColumn(
+        "before", F.explode(F.coalesce(*[F.when(F.col("filter") == name, sets(name, False)) for name in names])))
+    earlier = reduce(DataFrame.union, [
+        t.select("id", F.explode(sets(name, True)).alias("before")) for name, t in tables.items()]).hint("merge")
     failing, none = write_stage(failing, "filter_failures"), F.lit(0).cast("long")
     removed = failing.join(earlier, ["id", "before"], "left_anti").select(
         "part", "filter", "before", F.lit(1).alias("removed"), none.alias("redundant"),
