@@ -370,3 +370,10 @@ def test_pair_counts_are_not_broadcast(spark):
     found = concordance_by_group(leukaemia(spark), "time", "event", "x", "y")
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_weighted_rows_stand_in_order_of_failure(spark):
+    rows = [(f"s{i:02}", float(1 + i * 7 % 5), 2) for i in range(20)] + [(f"c{i}", i + 0.5, 0) for i in range(7)]
+    found = finegray_rows(spark.createDataFrame(rows, "id string, t double, s int"), "id", "t", "s").collect()
+    seen = list(dict.fromkeys(r["id"] for r in found if r["id"].startswith("s")))
+    assert seen == [name for _, name in sorted((t, name) for name, t, s in rows if s == 2)]

@@ -82,6 +82,9 @@ def finegray_rows(df: DataFrame, id_col: str, time: str, status: str, keep: list
     top = base.agg(F.max("_t").alias("_tmax")).collect()[0]
     last_k = int(bounds["_m"] or 0)
     dead = dead.withColumns({"_m": F.lit(last_k), "_tmax": F.lit(float(top["_tmax"] or 0.0))})
+    # Subjects who fail at one time have the same weights: side by side, these take little room on disk.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dead = dead.repartitionByRange(parts, "_t", id_col).sortWithinPartitions("_t", id_col)
     idx = F.explode(F.sequence(F.col("_k0"), F.greatest(F.col("_k0"), F.coalesce(F.col("_m"), F.col("_k0")))))
     exp = dead.select(id_col, *keep, "_t", "_k0", "_gT", "_tmax", idx.alias("_j"))
     exp = exp.join(F.broadcast(cens_idx), "_j", "left")
