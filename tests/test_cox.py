@@ -94,6 +94,14 @@ def test_proportional_hazards_of_first_period_with_deaths_before_the_start(spark
     assert got[2] == pytest.approx(want[2], abs=1e-8)
 
 
+def test_proportional_hazards_of_period_without_events(spark):
+    df = leukaemia(spark)
+    want = ph_test(fit_cox(df, "time", "event", ["x"]), {"x": ["x"]})[0]
+    first, later = ph_test(fit_by_period(df, "time", "event", ["x"], 23.0), {"x": ["x"]})
+    assert first == ("1", "x", pytest.approx(want[2], abs=1e-8), 1)
+    assert later == ("2", "x", None, 0)
+
+
 def test_constant_weight_scales_information(spark):
     df = leukaemia(spark)
     a = fit_cox(df, "time", "event", ["x"]).groups["all"]
