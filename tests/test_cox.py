@@ -84,6 +84,13 @@ def test_concordance_of_first_period_with_deaths_before_the_start(spark):
     assert (got["concordant"], got["discordant"], got["tied"]) == tuple(pairs.count(sign) for sign in (1, -1, 0))
 
 
+def test_concordance_of_period_without_events(spark):
+    scored = scored_subjects(fit_by_period(leukaemia(spark), "time", "event", ["x"], 23.0))
+    first, later = concordance_by_group(scored, "time", "event", "lp", "g").orderBy("g").collect()
+    assert (first["concordant"], first["discordant"], first["tied"]) == (335, 64, 314)
+    assert tuple(later)[1:] == (5, 0, 0, 0, 0, None, None)
+
+
 @pytest.mark.parametrize("transform", ["km", "identity"])
 def test_proportional_hazards_of_first_period_with_deaths_before_the_start(spark, transform):
     df = with_early_deaths(spark)

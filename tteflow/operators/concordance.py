@@ -99,7 +99,7 @@ def concordance_by_group(df: DataFrame, time: str, event: str, score: str, group
     spread = F.col("_aa") - 2 * F.col("concordance") * F.col("_ab") + F.col("concordance") ** 2 * F.col("_bb")
     return sums.select(
         F.col("g").alias(group), "n", "events", "concordant", "discordant", "tied", "concordance",
-        (F.sqrt(F.greatest(spread, F.lit(0.0))) / F.col("_total")).alias("se"),
+        F.when(F.col("_total") > 0, F.sqrt(F.greatest(spread, F.lit(0.0))) / F.col("_total")).alias("se"),
     )
 
 
